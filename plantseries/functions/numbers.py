@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXPORT_DECIMALS = 4
+# The median distance between two draws of normal noise, in standard deviations.
+MEDIAN_STEP = 0.954
 
 
 def column(name: Column | str) -> Column:

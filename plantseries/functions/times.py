@@ -35,8 +35,9 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 def epoch_seconds(time: Column | str) -> Column:
     """Whole Unix seconds, rounded down, reading the clock time as UTC."""
-    elapsed = column(time) - clock_time(datetime(1970, 1, 1))
-    return F.floor(elapsed.cast("decimal(18, 6)")).cast("long")
+    # The cast rounds towards zero, so count from a time before any other.
+    since_year_one = (column(time) - clock_time(datetime.min)).cast("long")
+    return since_year_one - (datetime(1970, 1, 1) - datetime.min).days * DAY
 
 
 def bucket_start(time: Column | str, seconds: int) -> Column:

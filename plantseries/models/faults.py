@@ -7,22 +7,20 @@ against the other members of its feature, so that a real change in the plant is
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import sorted_median
+from plantseries.functions.numbers import MEDIAN_STEP, sorted_median
 from plantseries.functions.times import HOUR, bucket_start, duration
 from plantseries.operators.bounds import breaks_bounds, with_bounds
 from plantseries.operators.catalog import distinct_members
 from plantseries.operators.health import READING_ORDER
 from plantseries.operators.lookup import Dimension, lookup
-from plantseries.operators.ordered import in_bounded_blocks, previous, whole, with_running
+from plantseries.operators.ordered import in_bounded_blocks, previous, with_running
 from plantseries.operators.runs import find_runs, merge_intervals
 from plantseries.workspace import checkpoint
 
 _MEMBER = ("feature_id", "point")
-# The median distance between two draws of normal noise, in standard deviations.
-_MEDIAN_STEP = 0.954
 
 
 @dataclass(frozen=True)
@@ -32,18 +30,18 @@ class FaultLimits:
     Attributes:
         frozen_rows, frozen_chance: A frozen run has at least so many equal readings, and at most
             this chance of occurring anywhere in the sensor's history by its usual repeating.
-        noise_factor: A noisy hour jumps this many times more than is usual for the sensor.
-        drift_sigmas: A drift takes the offset to the partners this many deviations from its baseline.
-        baseline_hours: The hours at the start of a history that set this baseline.
-        min_hours: Noise and drift must last this long.
+        noise_factor, noise_hours: A noisy sensor jumps this many times more than it usually does,
+            for at least this long.
+        drift_sigmas, drift_hours: A drifting sensor's offset from its group has moved this many
+            deviations, for at least this long. Its first ``drift_hours`` give the normal offset.
     """
 
     frozen_rows: int = 6
     frozen_chance: float = 1e-4
     noise_factor: float = 4.0
+    noise_hours: int = 3
     drift_sigmas: float = 3.0
-    baseline_hours: int = 12
-    min_hours: int = 3
+    drift_hours: int = 12
 
 
 def detect_faults(
@@ -60,15 +58,22 @@ def detect_faults(
     plausible = with_bounds(lookup(readings, members, ["point"], "left_semi"), point_bounds).where(~breaks_bounds())
     rows = in_bounded_blocks(plausible.select("point", *READING_ORDER), ["point"], READING_ORDER)
     hours = checkpoint(_hourly_behaviour(rows))
-    compared = checkpoint(_against_partners(hours, members))
 
     frozen = _frozen_periods(rows, hours, limits).join(members.rows.select(*_MEMBER), "point")
-    periods = frozen.unionByName(_periods(_noise(compared, limits).unionByName(_drift(compared, limits)), limits))
+    periods = frozen.unionByName(_periods(_against_partners(hours, members, limits), limits))
     return periods.join(members.rows, list(_MEMBER)).select(
         "feature_id", "unit_id", "feature", "point", "fault", "start_at", "end_at", "n_readings", "severity"
     )
 
 
+def _group() -> WindowSpec:
+    return Window.partitionBy("feature_id", "hour")
+
+
+def _history() -> WindowSpec:
+    return Window.partitionBy(*_MEMBER)
+
+
 def _at_rest(value: Column) -> Column:
     """Stopped equipment reads a steady zero, which is no fault and says nothing about noise."""
     return value == 0
@@ -107,51 +112,51 @@ def _frozen_periods(rows: DataFrame, hours: DataFrame, limits: FaultLimits) -> D
     )
 
 
-def _against_partners(hours: DataFrame, members: Dimension) -> DataFrame:
-    """Add each member's ``unrest`` (its jump over its usual one), and what its partners did in that hour."""
-    jump = F.when((F.col("n_jumps") >= 2) & (F.col("jump") > 0), F.col("jump"))
-    own = hours.withColumn("unrest", jump / F.median(jump).over(Window.partitionBy("point")))
-    partners = F.filter("group", lambda member: member.point != F.col("point"))
-
-    def typical(name: str) -> Column:
-        return sorted_median(F.sort_array(F.array_compact(f"partners.{name}")))
+def _against_partners(hours: DataFrame, members: Dimension, limits: FaultLimits) -> DataFrame:
+    """One row per member, hour and kind of ``fault``, with its ``severity``.
 
-    return (
-        lookup(own, members, ["point"], spread="hour")
-        .groupBy("feature_id", "hour")
-        .agg(F.collect_list(F.struct("point", "n_readings", "level", "unrest")).alias("group"))
-        .select("*", F.inline("group"))
-        .withColumn("partners", partners)
-        .withColumns(
-            {
-                "n_partners": F.size("partners"),
-                "offset": F.col("level") - typical("level"),
-                "partner_unrest": typical("unrest"),
-            }
-        )
-        .drop("group", "partners")
+    A feature's hours share a task; there is at most one row per member and hour of the time range.
+    """
+    rows = lookup(hours, members, ["point"], spread="hour").repartition("feature_id")
+    rows = rows.withColumn("n_members", F.count("*").over(_group()))
+    drift = F.when(F.max("n_members").over(_history()) > 2, "drifting").otherwise("diverging")
+    scored = _with_drift(_with_noise(rows, limits), limits).withColumn("drift_fault", drift)
+    return scored.selectExpr(
+        *_MEMBER, "hour", "n_readings", "stack(2, 'noisy', noise, drift_fault, drift) AS (fault, severity)"
     )
 
 
-def _noise(compared: DataFrame, limits: FaultLimits) -> DataFrame:
-    severity = F.col("unrest") / F.greatest("partner_unrest", F.lit(1.0)) / limits.noise_factor
-    return compared.select(*_MEMBER, "hour", "n_readings", F.lit("noisy").alias("fault"), severity.alias("severity"))
+def _with_noise(rows: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Score how much more a member jumps than usual, beyond what its group does."""
+    jump = F.when((F.col("n_jumps") >= 2) & (F.col("jump") > 0), F.col("jump"))
+    # The lower median, so that of two sensors the calmer one speaks for the plant.
+    shared = F.when(F.count("unrest").over(_group()) > 1, F.percentile_approx("unrest", 0.5).over(_group()))
+    rows = rows.withColumn("unrest", jump / F.median(jump).over(_history()))
+    return rows.withColumn("noise", F.col("unrest") / F.greatest(shared, F.lit(1.0)) / limits.noise_factor)
+
 
+def _with_drift(rows: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Score how far a member has moved from its group since the start, against its hourly scatter.
 
-def _drift(compared: DataFrame, limits: FaultLimits) -> DataFrame:
-    """How far a member's smoothed offset has moved from where it began, against its hourly scatter."""
-    history = Window.partitionBy(*_MEMBER).orderBy("hour")
-    offset = F.col("offset")
-    nearby = F.collect_list(offset).over(history.rowsBetween(-limits.min_hours, limits.min_hours))
-    early = F.when(F.row_number().over(history) <= limits.baseline_hours, offset)
-    step = F.nullif(F.abs(offset - F.lag(offset).over(history)), F.lit(0.0))
-    baseline, scatter = (F.percentile(name, 0.5).over(Window.partitionBy(*_MEMBER)) for name in ("early", "step"))
-    severity = F.abs(sorted_median(F.sort_array("nearby")) - baseline) / (scatter / _MEDIAN_STEP) / limits.drift_sigmas
-    fault = F.when(F.max("n_partners").over(whole(history)) > 1, "drifting").otherwise("diverging")
+    Each member's initial offset is taken out first. Otherwise a drifting member would shift the
+    group's median as it passes the others, and they would seem to drift too.
+    """
+    in_order = _history().orderBy("hour")
+    level, offset = F.col("level"), F.col("offset")
+    from_group = F.when(F.col("n_members") > 1, level - F.median(level).over(_group()))
+    early = F.when(F.count(offset).over(in_order) <= limits.drift_hours, offset)
+    reach = limits.drift_hours // 2
+    nearby = F.collect_list(offset).over(in_order.rowsBetween(-reach, reach))
+    step = F.nullif(F.abs(offset - F.lag(offset).over(in_order)), F.lit(0.0))
+    scatter = F.median("step").over(_history()) / MEDIAN_STEP
+    drift = F.abs(sorted_median(F.sort_array("nearby"))) / scatter / limits.drift_sigmas
     return (
-        compared.where(offset.isNotNull())
-        .withColumns({"nearby": nearby, "early": early, "step": step, "fault": fault})
-        .select(*_MEMBER, "hour", "n_readings", "fault", severity.alias("severity"))
+        rows.withColumn("offset", from_group)
+        .withColumn("early", early)
+        .withColumn("level", level - F.median("early").over(_history()))
+        .withColumn("offset", from_group)
+        .withColumns({"nearby": nearby, "step": step})
+        .withColumn("drift", F.when(offset.isNotNull(), drift))
     )
 
 
@@ -162,4 +167,5 @@ def _periods(hours: DataFrame, limits: FaultLimits) -> DataFrame:
     )
     measures = {"n_readings": F.sum, "severity": F.max, "n_hours": F.sum}
     periods = merge_intervals(faulty, [*_MEMBER, "fault"], HOUR, measures)
-    return periods.where(F.col("n_hours") >= limits.min_hours).drop("n_hours")
+    needed = F.when(F.col("fault") == "noisy", limits.noise_hours).otherwise(limits.drift_hours)
+    return periods.where(F.col("n_hours") >= needed).drop("n_hours")

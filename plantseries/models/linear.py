@@ -26,16 +26,15 @@ class Spread:
     def measure(cls, rows: DataFrame, names: Sequence[str]) -> "Spread | None":
         """Measure in two passes, with nulls standing at their column's mean. ``None`` without rows."""
         size = len(names)
-        rows = rows.select(*(column(name).alias(f"c{i}") for i, name in enumerate(names)))
         n_rows, means, varying = rows.agg(
             F.count("*"),
-            F.array(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in rows.columns)),
-            F.array(*map(varies, rows.columns)),
+            F.array(*(F.coalesce(F.avg(column(name)), F.lit(0.0)) for name in names)),
+            F.array(*map(varies, names)),
         ).first()
         if n_rows == 0:
             return None
 
-        centred = rows.select(*(_centred(name, mean).alias(name) for name, mean in zip(rows.columns, means)))
+        centred = rows.select(_centred(names, means))
         upper = np.triu_indices(size)
         covariances = np.zeros((size, size))
         covariances[upper] = centred.selectExpr(*(f"sum(c{i} * c{j})" for i, j in zip(*upper))).first()
@@ -44,16 +43,16 @@ class Spread:
         scales = _reciprocal(deviations)
         return cls(tuple(names), np.array(means), deviations, covariances * np.outer(scales, scales))
 
-    def distance_from_main_axes(self, n_axes: int) -> Column:
-        """The squared distance of a standardised row from the span of the first principal components.
+    def distances_from_main_axes(self, rows: DataFrame, keys: Sequence[str], n_axes: int) -> DataFrame:
+        """Each standardised row's squared distance (``score``) from the span of the first principal components.
 
         That is its squared length along the remaining components, so it is never negative.
         """
         _, axes = np.linalg.eigh(self.correlations)
         minor_axes = axes.T[: max(len(self.names) - n_axes, 0)] * _reciprocal(self.deviations)
-        centred = [_centred(name, mean) for name, mean in zip(self.names, self.means.tolist())]
-        along = [total(value * weight for value, weight in zip(centred, axis.tolist())) for axis in minor_axes]
-        return total([F.lit(0.0), *(F.pow(length, 2) for length in along)])
+        lengths = [" + ".join(f"c{i} * {weight!r}D" for i, weight in enumerate(axis)) for axis in minor_axes.tolist()]
+        score = total([F.lit(0.0), *(F.pow(F.expr(length), 2) for length in lengths)])
+        return rows.select(*keys, *_centred(self.names, self.means.tolist())).select(*keys, score.alias("score"))
 
 
 @dataclass(frozen=True)
@@ -107,8 +106,9 @@ class LinearModel:
         return cls(intercept, {row.term: row.coefficient for row in inputs}, {row.term: row.mean for row in inputs})
 
 
-def _centred(name: str, mean: float) -> Column:
-    return F.coalesce(column(name) - mean, F.lit(0.0))
+def _centred(names: Sequence[str], means: Sequence[float]) -> list[Column]:
+    """The columns less their means, as ``c0``, ``c1`` and so on."""
+    return [F.coalesce(column(name) - means[i], F.lit(0.0)).alias(f"c{i}") for i, name in enumerate(names)]
 
 
 def _reciprocal(values: np.ndarray) -> np.ndarray:

@@ -1,19 +1,23 @@
 """Lasting shifts in how much coal a mill grinds per ampere.
 
 The ratio also moves with the mill's loading and with the coal. Those effects are learned across
-the fleet from hour-to-hour changes, in which slow wear plays no part, and are taken out before
-looking for shifts.
+the fleet from hour-to-hour changes, in which slow wear plays no part, and are taken out. What is
+left still wanders for hours at a time, so the size of that wander is learned too, and a shift has
+to stand out against it.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import all_known, column, finite, total
+from plantseries.functions.numbers import MEDIAN_STEP, all_known, column, finite, total
 from plantseries.functions.times import HOUR, bucket_start
 from plantseries.models.linear import LinearModel
-from plantseries.operators.lab import with_latest_samples
+from plantseries.operators.lab import SLIP_FACTOR, with_latest_samples
 from plantseries.operators.mills import is_running, per_mill, quotient
 from plantseries.settings import DEFAULTS, Mill, Settings
 from plantseries.workspace import checkpoint
@@ -22,8 +26,6 @@ COAL_QUALITY = ("moisture", "ash", "volatiles", "heat_value")
 
 _INFLUENCES = ("log_feed", "load", *COAL_QUALITY)
 _MIN_SHARE_OF_HOUR = 0.25
-# A lab value this many times above or below the fleet's median has a slipped decimal point.
-_SLIP_FACTOR = 4.0
 
 
 @dataclass(frozen=True)
@@ -31,15 +33,16 @@ class ShiftLimits:
     """When a change in the adjusted ratio counts as a shift.
 
     Attributes:
-        window_hours, min_hours: The running hours compared on each side, at most and at least.
+        lasting_hours: The levels before and after must each hold for so many running hours.
+        wander_hours: Means over so many running hours are taken as independent of each other.
         min_change: The smallest relative change that is reported.
         min_score: The change must be this many standard errors.
     """
 
-    window_hours: int = 48
-    min_hours: int = 12
+    lasting_hours: int = 36
+    wander_hours: int = 12
     min_change: float = 0.01
-    min_score: float = 5.0
+    min_score: float = 3.0
 
 
 def find_shifts(
@@ -53,7 +56,18 @@ def find_shifts(
         loading and coal; their relative ``change``; and ``score``, its size in standard errors.
     """
     hours = with_latest_samples(checkpoint(_mill_hours(frames, settings)), _plausible(lab_results), COAL_QUALITY)
-    return _level_shifts(_adjusted(checkpoint(hours)), limits)
+    levels = checkpoint(_adjusted(checkpoint(hours)).select("unit_id", "mill", "date", "level"))
+    shift = F.col("after") - F.col("before")
+    return _level_shifts(levels, _wander(levels, limits.wander_hours), limits).select(
+        "unit_id",
+        "mill",
+        F.col("date").alias("changed_at"),
+        F.when(shift < 0, "wear").otherwise("overhaul").alias("cause"),
+        F.exp("before").alias("ratio_before"),
+        F.exp("after").alias("ratio_after"),
+        F.expm1(shift).alias("change"),
+        "score",
+    )
 
 
 def _mill_hours(frames: DataFrame, settings: Settings) -> DataFrame:
@@ -78,10 +92,11 @@ def _mill_hours(frames: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _plausible(lab_results: DataFrame) -> DataFrame:
+    """Blank the lab values whose decimal point has slipped, judged by the fleet's median."""
     medians = lab_results.agg(*(F.percentile_approx(finite(name), 0.5) for name in COAL_QUALITY)).first()
     return lab_results.withColumns(
         {
-            name: F.when(F.col(name).between(median / _SLIP_FACTOR, median * _SLIP_FACTOR), F.col(name))
+            name: F.when(F.col(name).between(median / SLIP_FACTOR, median * SLIP_FACTOR), F.col(name))
             for name, median in zip(COAL_QUALITY, medians)
             if median is not None
         }
@@ -102,43 +117,55 @@ def _adjusted(hours: DataFrame) -> DataFrame:
     return hours.withColumn("level", F.col("log_ratio") - total([F.lit(0.0), *effects]))
 
 
-def _level_shifts(hours: DataFrame, limits: ShiftLimits) -> DataFrame:
-    """Compare the windows before and after every hour, and keep the clearest hour of each lasting change."""
-    history = Window.partitionBy("unit_id", "mill").orderBy("date")
-    span = limits.window_hours
-    windows = {
-        "long_before": (-2 * span, -span - 1),
-        "before": (-span, -1),
-        "after": (0, span - 1),
-        "long_after": (span, 2 * span - 1),
-    }
-    statistics = {name: F.avg("level").over(history.rowsBetween(*rows)) for name, rows in windows.items()}
-    for side in ("before", "after"):
-        statistics[f"n_{side}"] = F.count("level").over(history.rowsBetween(*windows[side]))
-        statistics[f"variance_{side}"] = F.var_samp("level").over(history.rowsBetween(*windows[side]))
-
-    before, after = F.col("before"), F.col("after")
-    shift = after - before
-    error = F.sqrt(F.try_divide("variance_before", "n_before") + F.try_divide("variance_after", "n_after"))
-    score = F.when(F.least("n_before", "n_after") >= limits.min_hours, F.abs(shift) / (error + 1e-12))
-    # Neither the start nor the end of a passing excursion keeps half its size one window further out.
-    stays = F.try_divide(F.coalesce("long_after", after) - before, shift) >= 0.5
-    is_new = F.try_divide(after - F.coalesce("long_before", before), shift) >= 0.5
-    clearest = F.max_by("date", "score").over(history.rowsBetween(-span, span))
-    return (
-        hours.withColumns(statistics)
-        .withColumns({"score": score, "change": F.expm1(shift)})
-        .withColumn("is_clearest", F.col("date") == clearest)
-        .where(F.col("is_clearest") & stays & is_new)
-        .where((F.col("score") >= limits.min_score) & (F.abs("change") >= limits.min_change))
-        .select(
-            "unit_id",
-            "mill",
-            F.col("date").alias("changed_at"),
-            F.when(shift < 0, "wear").otherwise("overhaul").alias("cause"),
-            F.exp(before).alias("ratio_before"),
-            F.exp(after).alias("ratio_after"),
-            "change",
-            "score",
-        )
+def _wander(levels: DataFrame, hours: int) -> float:
+    """The fleet's noise in ``level``, scaled so that a mean of ``n`` hours has the error ``wander / sqrt(n)``."""
+    mill = Window.partitionBy("unit_id", "mill")
+    step = (
+        levels.withColumn("stretch", F.ceil(F.row_number().over(mill.orderBy("date")) / hours))
+        .groupBy("unit_id", "mill", "stretch")
+        .agg(F.avg("level").alias("level"))
+        .select(F.abs(F.col("level") - F.lag("level").over(mill.orderBy("stretch"))).alias("step"))
+        .agg(F.percentile_approx("step", 0.5))
+        .first()[0]
     )
+    return (step or np.finfo(float).eps) / MEDIAN_STEP * hours**0.5
+
+
+def _level_shifts(levels: DataFrame, wander: float, limits: ShiftLimits) -> DataFrame:
+    """Cut each mill's hours into stretches of one level by binary segmentation, and compare the lasting ones.
+
+    A task sees one row per running hour of a mill, under 9,000 for a year.
+    """
+    lasting_hours, min_change, min_score = limits.lasting_hours, limits.min_change, limits.min_score
+
+    def segment(rows: pa.Table) -> pa.Table:
+        """Nested, so that it is sent by value and executors need not have this package."""
+        rows = rows.sort_by("date")
+        sums = np.append(0.0, np.cumsum(rows["level"].to_numpy()))
+
+        def compare(first: tuple, second: tuple) -> tuple:
+            """The means of two ranges of hours, and the score of their difference if that is large enough."""
+            before, after = ((sums[end] - sums[start]) / (end - start) for start, end in (first, second))
+            error = wander * np.sqrt(sum(1 / (end - start) for start, end in (first, second)))
+            return before, after, np.abs(after - before) / error * (np.abs(after - before) >= min_change)
+
+        stretches, pending = [], [(0, len(rows))]
+        while pending:
+            start, end = pending.pop()
+            if end - start < max(lasting_hours, 2):
+                continue
+            cuts = np.arange(start + 1, end)
+            scores = compare((start, cuts), (cuts, end))[2]
+            if scores.max() >= min_score:
+                cut = cuts[scores.argmax()]
+                pending += [(cut, end), (start, cut)]
+            else:
+                stretches.append((start, end))
+
+        found = np.array([(second[0], *compare(first, second)) for first, second in pairwise(stretches)]).reshape(-1, 4)
+        starts, *measures = found[found[:, 3] >= min_score].T
+        shifts = rows.drop_columns("level").take(starts.astype(int))
+        return pa.table([*shifts.columns, *measures], names=[*shifts.column_names, "before", "after", "score"])
+
+    schema = "unit_id BIGINT, mill STRING, date TIMESTAMP_NTZ, before DOUBLE, after DOUBLE, score DOUBLE"
+    return levels.groupBy("unit_id", "mill").applyInArrow(segment, schema)

@@ -103,7 +103,8 @@ def with_running(
         .agg(*(summary.alias(name) for name, summary in summaries.items()))
         .select(*keys, BLOCK, *(start.alias(name) for name, start in inherited.items()))
     )
-    return rows.join(starts, [*keys, BLOCK]).withColumns(results).drop(BLOCK, *inherited)
+    # The join shares the window's shuffle. A broadcast would widen the rows before they are shuffled.
+    return rows.join(starts.hint("shuffle_hash"), [*keys, BLOCK]).withColumns(results).drop(BLOCK, *inherited)
 
 
 def earlier(window: WindowSpec) -> WindowSpec:

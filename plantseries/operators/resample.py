@@ -1,15 +1,13 @@
 """Reducing irregular readings to regular time buckets."""
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite
-from plantseries.functions.times import DAY, HOUR, bucket_start, clock_time
-from plantseries.operators.bounds import apply_bounds
+from plantseries.functions.times import DAY, HOUR, bucket_start, calendar_day, clock_time
+from plantseries.operators.bounds import apply_bounds, blanked, breaks_bounds, clamped, with_bounds
 from plantseries.operators.ordered import whole
 from plantseries.settings import DEFAULTS, Settings
 
@@ -44,39 +42,70 @@ def clean_series(readings: DataFrame, point_bounds: DataFrame, settings: Setting
     return bucket_means(clean(readings, point_bounds, settings), settings.step_seconds)
 
 
-def bucket_medians(readings: DataFrame, step_seconds: int = HOUR) -> DataFrame:
-    """The exact median ``value`` per point and bucket, of readings that all have a value.
+def exact_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The median ``value`` per key, of rows that all have a value.
 
     Spark's ``median`` holds a group's values in memory. Counting equal values first and ranking
     the counts shuffles less and can spill, however busy the sensor.
     """
-    ascending = Window.partitionBy("point", "date").orderBy("value")
+    ascending = Window.partitionBy(*keys).orderBy("value")
     up_to, half = F.sum("count").over(ascending), F.sum("count").over(whole(ascending)) / 2
     return (
-        readings.withColumn("date", bucket_start("date", step_seconds))
-        .groupBy("point", "date", "value")
+        rows.groupBy(*keys, "value")
         .count()
         .withColumn("in_middle", half.between(up_to - F.col("count"), up_to))
         .where("in_middle")
-        .groupBy("point", "date")
+        .groupBy(*keys)
         .agg(F.avg("value").alias("value"))
     )
 
 
-def roll_up(series: DataFrame, steps: Sequence[int] = (60, HOUR, DAY)) -> DataFrame:
-    """Count, mean, minimum and maximum of a series at several steps, each built from the one before."""
-    if any(coarse % fine for fine, coarse in pairwise(steps)):
-        raise ValueError(f"Each step must be a multiple of the one before: {steps}")
-    value = F.col("value")
-    level = series.where(value.isNotNull()).withColumns(
-        {"n_buckets": F.lit(1), "sum": value, "min": value, "max": value}
+def bucket_medians(readings: DataFrame, step_seconds: int = HOUR) -> DataFrame:
+    """The :func:`exact_medians` per point and bucket."""
+    return exact_medians(readings.withColumn("date", bucket_start("date", step_seconds)), ["point", "date"])
+
+
+def compare_bounds_modes(readings: DataFrame, point_bounds: DataFrame, step_seconds: int) -> DataFrame:
+    """Per point that breaks a bound, how its bucket means depend on the treatment of such readings.
+
+    Returns:
+        ``n_buckets``; ``n_affected``, those with a reading out of bounds; ``n_emptied``, those that
+        have no value left if such readings are blanked or dropped; and over the other affected ones,
+        the ``mean_shift`` and ``max_shift`` between clamping and blanking.
+    """
+    buckets = by_bucket(with_bounds(readings, point_bounds), step_seconds).agg(
+        F.bool_or(breaks_bounds()).alias("affected"), F.abs(F.avg(clamped()) - F.avg(blanked())).alias("shift")
     )
-    measures = {"n_buckets": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
-    levels = []
+    affected, shift = F.col("affected"), F.col("shift")
+    return (
+        buckets.groupBy("point")
+        .agg(
+            F.count("*").alias("n_buckets"),
+            F.count_if(affected).alias("n_affected"),
+            F.count_if(affected & shift.isNull()).alias("n_emptied"),
+            F.avg(F.when(affected, shift)).alias("mean_shift"),
+            F.max(F.when(affected, shift)).alias("max_shift"),
+        )
+        .where(F.col("n_affected") > 0)
+    )
+
+
+def roll_up(series: DataFrame, steps: Sequence[int] = (60, HOUR, DAY)) -> DataFrame:
+    """Count, mean, minimum and maximum of a series' values at several steps, after one shuffle by point and day."""
+    if any(DAY % step for step in steps):
+        raise ValueError(f"Every step must divide a day: {steps}")
+    rows = series.where(F.col("value").isNotNull()).withColumn("day", calendar_day("date")).repartition("point", "day")
     for step in steps:
-        level = by_bucket(level, step).agg(*(combine(name).alias(name) for name, combine in measures.items()))
-        levels.append(level.withColumn("step_seconds", F.lit(step)))
-    mean = (F.col("sum") / F.col("n_buckets")).alias("avg")
-    return reduce(DataFrame.unionByName, levels).select(
-        "point", "step_seconds", "date", "n_buckets", mean, "min", "max"
+        period = F.struct(F.lit(step).alias("step_seconds"), bucket_start("date", step).alias("date"))
+        rows = rows.withColumn(f"period_{step}", period)
+    return (
+        rows.select("point", "day", F.inline(F.array(*(f"period_{step}" for step in steps))), "value")
+        .groupBy("point", "day", "step_seconds", "date")
+        .agg(
+            F.count("*").alias("n_buckets"),
+            F.avg("value").alias("avg"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
+        .drop("day")
     )

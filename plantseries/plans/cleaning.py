@@ -13,7 +13,15 @@ from plantseries.operators.bounds import blanked, clamped, count_violations, ver
 from plantseries.operators.increments import merge_increment, mergeable_series
 from plantseries.operators.lookup import Dimension, lookup
 from plantseries.operators.outages import outside_outages
-from plantseries.operators.resample import bucket_means, clean, clean_series, in_time_range, roll_up, usable
+from plantseries.operators.resample import (
+    bucket_means,
+    clean,
+    clean_series,
+    compare_bounds_modes,
+    in_time_range,
+    roll_up,
+    usable,
+)
 from plantseries.operators.rules import filter_by_rules, rule_impact, rule_per_point
 from plantseries.settings import DEFAULTS, Settings
 from plantseries.sources.outputs import new_output, write_parquet
@@ -50,6 +58,12 @@ def bounds_violation_report(spark: SparkSession, data_dir: str, *, settings: Set
     return count_violations(readings.where(usable(settings)), bounds)
 
 
+def bounds_mode_impact(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show per sensor how its series would differ if out-of-bounds readings were blanked, not clamped."""
+    readings, bounds = read_tables(spark, data_dir, "readings", "point_bounds")
+    return compare_bounds_modes(readings.where(in_time_range(settings)), bounds, settings.step_seconds)
+
+
 def apply_range_rules(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -30,6 +30,20 @@ SELECT point, lo, hi, count(*) AS n_values, count(*) FILTER (value < lo) AS n_be
     count(*) FILTER (value > hi) AS n_above, avg(value) AS raw_avg, avg({CLAMPED}) AS bounded_avg
 FROM ({USABLE}) LEFT JOIN ({BOUNDS}) USING (point) GROUP BY point, lo, hi"""
 
+BOUNDS_MODE_IMPACT = f"""
+WITH buckets AS (
+    SELECT point, bool_or(outside) AS affected, avg({CLAMPED}) AS clamped, avg(value) FILTER (NOT outside) AS blanked
+    FROM (
+        SELECT *, coalesce(value < lo OR value > hi, false) AS outside
+        FROM ({READINGS}) LEFT JOIN ({BOUNDS}) USING (point) WHERE {IN_RANGE})
+    GROUP BY point, {BUCKET}
+)
+SELECT point, count(*) AS n_buckets, count(*) FILTER (affected) AS n_affected,
+    count(*) FILTER (affected AND blanked IS NULL) AS n_emptied,
+    avg(abs(clamped - blanked)) FILTER (affected) AS mean_shift,
+    max(abs(clamped - blanked)) FILTER (affected) AS max_shift
+FROM buckets GROUP BY point HAVING bool_or(affected)"""
+
 RULED_SERIES = f"SELECT point, date, value FROM ({CLEAN_SERIES}) JOIN ({RULES}) USING (point) WHERE {PASSES_RULE}"
 
 RULE_IMPACT = f"""

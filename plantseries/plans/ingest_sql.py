@@ -1,6 +1,6 @@
 """The results of the ingest jobs, stated in DuckDB SQL."""
 
-from plantseries.plans.common_sql import LAB_VALUES, READINGS, finite, resampled
+from plantseries.plans.common_sql import LAB_CELLS, LAB_VALUES, READINGS, finite, resampled
 
 LINES = """
 SELECT *, replace(translate(split_part(file_name, '_20', 1), '/-', '__'), '.csv', '') AS point
@@ -65,3 +65,15 @@ LEFT JOIN (SELECT * FROM fresh FULL JOIN stored USING (point, date)) USING (poin
 GROUP BY point"""
 
 LAB_READINGS = f"SELECT lab_id, feature_id, date, value, '0' AS status, point FROM ({LAB_VALUES})"
+
+LAB_ISSUES = f"""
+WITH cells AS (
+    SELECT lab_id, unit_id, feature, date, value, median(value) OVER (PARTITION BY unit_id, feature) AS typical,
+        date IS NOT NULL AND row_number() OVER entries > 1 AS outdated, first_value(value) OVER entries AS last_value
+    FROM ({LAB_CELLS}) WHERE value IS NOT NULL
+    WINDOW entries AS (PARTITION BY unit_id, feature, date ORDER BY lab_id DESC)
+)
+SELECT * EXCLUDE (outdated, last_value) FROM (
+    SELECT *, 'undated' AS issue FROM cells WHERE date IS NULL
+    UNION ALL SELECT *, if(value = last_value, 'repeated', 'superseded') FROM cells WHERE outdated
+    UNION ALL SELECT *, 'slipped_decimal' FROM cells WHERE typical > 0 AND (value > 4 * typical OR 4 * value < typical))"""

@@ -83,8 +83,9 @@ def frame_anomalies(
     """Score complete frame rows under load by how badly the main principal components describe them."""
     rows = _under_load(spark, data_dir, settings).where(all_known(MEASUREMENTS))
     spread = Spread.measure(rows, MEASUREMENTS)
-    score = F.lit(0.0) if spread is None else spread.distance_from_main_axes(n_components)
-    return rows.select(*FRAME_KEY, score.alias("score"))
+    if spread is None:
+        return rows.select(*FRAME_KEY, F.lit(0.0).alias("score"))
+    return spread.distances_from_main_axes(rows, FRAME_KEY, n_components)
 
 
 def mill_condition_changes(

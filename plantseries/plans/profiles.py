@@ -7,10 +7,12 @@ from plantseries.functions.numbers import with_rounded
 from plantseries.operators.catalog import distinct_members
 from plantseries.operators.health import spread_and_repeats
 from plantseries.operators.lab import with_lab_readings
+from plantseries.operators.outages import outside_outages
 from plantseries.operators.profile import (
     distinct_counts,
     percentiles,
     pooled_tails,
+    running_profile,
     sigma_clipped,
     trailing_quartiles,
     value_ranges,
@@ -46,6 +48,14 @@ def profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentiles(read_table(spark, data_dir, "readings"), "point", {"low_quartile": 0.25, "high_quartile": 0.75})
 
 
+def profile_outside_outages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Profile every sensor without the readings of listed outages, and report it rounded under the job's name."""
+    tables = read_tables(spark, data_dir, "readings", "feature_catalog", "outage_periods")
+    profile = checkpoint(running_profile(outside_outages(*tables)))
+    report(with_rounded(profile).orderBy("point"), output_dir, "profile_outside_outages")
+    return profile
+
+
 def profile_while_running(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile each catalog sensor apart for running and stopped times, so shutdowns do not blur its range."""
     readings, catalog = read_tables(spark, data_dir, "readings", "feature_catalog")

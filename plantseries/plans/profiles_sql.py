@@ -1,10 +1,15 @@
 """The results of the exact profile jobs, stated in DuckDB SQL."""
 
+from plantseries.plans.cleaning_sql import READINGS_OUTSIDE_OUTAGES
 from plantseries.plans.common_sql import ALL_READINGS, MEMBERS, READING_ORDER, READINGS, USABLE
 
 VALUE_RANGES = f"""
 SELECT point, max(value) AS max, min(value) AS min, avg(value) AS avg FROM ({ALL_READINGS}) GROUP BY point"""
 
+PROFILE_OUTSIDE_OUTAGES = f"""
+SELECT point, count(*) AS n_rows, max(value) AS max, min(value) AS min, avg(value) AS avg, stddev_samp(value) AS stddev
+FROM ({READINGS_OUTSIDE_OUTAGES}) GROUP BY point"""
+
 SPREAD_AND_REPEATS = f"""
 SELECT point, count(*) AS n_rows, stddev_samp(value) AS stddev, count(*) FILTER (value = earlier) AS n_repeats
 FROM (SELECT *, lag(value) OVER (PARTITION BY point ORDER BY {READING_ORDER}) AS earlier FROM ({READINGS}))

@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from plantseries.errors import DataError, fail_on
 from plantseries.functions.numbers import column
@@ -38,15 +38,13 @@ def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     rows.withColumns(times).write.options(sep=separator, **_CSV_OPTIONS).csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType, separator: str = ",", multi_line: bool = False
-) -> DataFrame:
-    """Read CSV with a header by column position, and fail on a malformed row.
-
-    ``multi_line`` allows line breaks in quoted text, at the price of reading each file in one task.
-    """
-    options = {"sep": separator, "multiLine": multi_line, "mode": "FAILFAST", **_CSV_OPTIONS}
-    return spark.read.schema(schema).options(**options).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
+    """Read CSV with a header by column position, and fail on a malformed row."""
+    reader = spark.read.schema(schema).options(sep=separator, mode="FAILFAST", **_CSV_OPTIONS)
+    if any(isinstance(field.dataType, StringType) for field in schema):
+        # Quoted text may hold line breaks, and "" is an empty text while an empty field is null.
+        reader = reader.options(multiLine=True, nullValue="\0")
+    return reader.csv(path)
 
 
 def report(findings: DataFrame, output_dir: str | None, name: str, strict: bool = False) -> None:

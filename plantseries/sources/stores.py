@@ -175,7 +175,7 @@ class UpsertTable(_Layers):
         path: str,
         schema: str | StructType,
         key: Sequence[str],
-        rank: Sequence[str] = ("_version",),
+        rank: Sequence[str] = (),
         max_layers: int = MAX_LAYERS,
     ) -> None:
         super().__init__(spark, path, schema, max_layers)
@@ -196,14 +196,24 @@ class UpsertTable(_Layers):
         layers = [self._scan(version, "day DATE") for version in self._layers()]
         if not layers:
             return self._no_rows()
-        rows = reduce(DataFrame.union, layers)
         if days is not None:
-            rows = rows.where(days)
-        if len(layers) > 1:
-            rank = F.struct(*self._rank) if len(self._rank) > 1 else F.col(self._rank[0])
-            values = [F.max_by(name, rank).alias(name) for name in self.schema.names if name not in self.key]
-            rows = rows.groupBy(self.key).agg(*values)
-        return rows.select(self.schema.names)
+            layers = [layer.where(days) for layer in layers]
+        if len(layers) == 1:
+            return layers[0].select(self.schema.names)
+        return (self._best_ranked(layers) if self._rank else self._last_written(layers)).select(self.schema.names)
+
+    def _last_written(self, layers: list[DataFrame]) -> DataFrame:
+        """An anti join, which leaves the bulk of the table unshuffled while the updates are small."""
+        older = reduce(DataFrame.union, layers[:-1]).alias("older")
+        newer = reduce(DataFrame.union, layers[1:]).select(*self.key, "_version").alias("newer")
+        same_key = [F.col(f"older.{name}") == F.col(f"newer.{name}") for name in self.key]
+        replaced = [*same_key, F.col("older._version") < F.col("newer._version")]
+        return older.join(newer, replaced, "left_anti").union(layers[-1])
+
+    def _best_ranked(self, layers: list[DataFrame]) -> DataFrame:
+        rank = F.struct(*self._rank) if len(self._rank) > 1 else F.col(self._rank[0])
+        values = [F.max_by(name, rank).alias(name) for name in self.schema.names if name not in self.key]
+        return reduce(DataFrame.union, layers).groupBy(self.key).agg(*values)
 
     def _write(self, rows: DataFrame, label: str) -> None:
         if "date" in self.key:
