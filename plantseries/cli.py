@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     staged.add_argument("config", help="TOML file with paths, schemas and settings")
     staged.add_argument("--all", action="store_true", help="choose every stage whose sources are configured")
     staged.add_argument("--redo", action="store_true", help="also run stages that are finished")
+    staged.add_argument("--stop-after", choices=stages.STAGES, metavar="STAGE", help="end the run with this stage")
     for name, stage in stages.STAGES.items():
         switch = "--" + name.replace("_", "-")
         staged.add_argument(switch, dest="chosen", action="append_const", const=name, help=_summary(stage.run))
@@ -65,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("output_dir", help="folder for the job's files and its result")
     single.add_argument("--config", help="TOML file with a [settings] table")
     single.add_argument("--strict", action="store_true", help="fail on the problems that the job reports")
+    single.add_argument("--delivery-dir", help="folder of export files, instead of the split_lines table")
+    single.add_argument("--lab-csv", help="the lab's CSV file, instead of the lab_results table")
+    single.add_argument("--lists-dir", help="folder with the hand-kept lists as text, instead of their tables")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
@@ -75,7 +79,7 @@ def _run_stages(options: argparse.Namespace) -> None:
     chosen = stages.configured_stages(config) if options.all else options.chosen
     if not chosen:
         raise argparse.ArgumentError(None, "choose at least one stage, or --all")
-    stages.run_stages(session_builder().getOrCreate(), config, chosen, redo=options.redo)
+    stages.run_stages(session_builder().getOrCreate(), config, chosen, redo=options.redo, stop_after=options.stop_after)
 
 
 def _run_job(options: argparse.Namespace) -> None:
@@ -84,10 +88,11 @@ def _run_job(options: argparse.Namespace) -> None:
     keywords = {"output_dir": options.output_dir} if "output_dir" in accepted else {}
     if options.config and "settings" in accepted:
         keywords["settings"] = load_settings(options.config)
-    if options.strict:
-        if "strict" not in accepted:
-            raise argparse.ArgumentError(None, f"{options.job} has no strict mode")
-        keywords["strict"] = True
+    for name in ("strict", "delivery_dir", "lab_csv", "lists_dir"):
+        if value := getattr(options, name):
+            if name not in accepted:
+                raise argparse.ArgumentError(None, f"{options.job} does not take --{name.replace('_', '-')}")
+            keywords[name] = value
 
     spark = session_builder().getOrCreate()
     result = job(spark, options.data_dir, **keywords)

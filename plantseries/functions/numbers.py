@@ -8,16 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantseries.functions.columns import column
+
 EXPORT_DECIMALS = 4
 # The median distance between two draws of normal noise, in standard deviations.
 MEDIAN_STEP = 0.954
 
 
-def column(name: Column | str) -> Column:
-    """The column of exactly this name; dots and brackets, common in tags, mean nothing special."""
-    return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name
-
-
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite."""
     value = column(value)
@@ -34,11 +31,6 @@ def total(values: Iterable[Column | str]) -> Column:
     return reduce(operator.add, map(column, values))
 
 
-def all_known(values: Iterable[Column | str]) -> Column:
-    """Whether none of the values is null."""
-    return reduce(operator.and_, (column(value).isNotNull() for value in values))
-
-
 def varies(value: Column | str) -> Column:
     """Aggregate: whether a group has more than one distinct non-null value."""
     value = column(value)

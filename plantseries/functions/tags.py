@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import column
+from plantseries.functions.columns import column
 from plantseries.functions.times import parse_compact_time
 
 # Export files are named <tag>_<yyyyMMddHHmmss>-<yyyyMMddHHmmss>.csv.

@@ -4,12 +4,12 @@
 session's zone, which shifts results and breaks them around daylight-saving changes.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import column
+from plantseries.functions.columns import column
 
 HOUR = 3_600
 DAY = 86_400
@@ -35,7 +35,7 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 def epoch_seconds(time: Column | str) -> Column:
     """Whole Unix seconds, rounded down, reading the clock time as UTC."""
-    # The cast rounds towards zero, so count from a time before any other.
+    # The cast cuts towards zero, so count from a time before any other.
     since_year_one = (column(time) - clock_time(datetime.min)).cast("long")
     return since_year_one - (datetime(1970, 1, 1) - datetime.min).days * DAY
 
@@ -53,6 +53,11 @@ def calendar_day(time: Column | str) -> Column:
     return column(time).cast("date")
 
 
+def first_day(rows: DataFrame, time: Column | str = "date") -> date | None:
+    """The day of the earliest time in ``rows``. This runs a job."""
+    return rows.agg(calendar_day(F.min(column(time)))).first()[0]
+
+
 def parse_compact_time(digits: Column) -> Column:
     """Read ``yyyyMMddHHmmss``; null unless the digits name a time that exists."""
     text = F.regexp_replace(digits, r"\A(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z", "$1-$2-$3 $4:$5:$6")

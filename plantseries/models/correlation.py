@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import column
+from plantseries.functions.columns import column
 from plantseries.schemas import doubles
 
 _MOMENTS = ("mean_x", "mean_y", "sum_xx", "sum_yy", "sum_xy", "min_x", "max_x", "min_y", "max_y")

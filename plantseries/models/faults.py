@@ -16,7 +16,7 @@ from plantseries.operators.bounds import breaks_bounds, with_bounds
 from plantseries.operators.catalog import distinct_members
 from plantseries.operators.health import READING_ORDER
 from plantseries.operators.lookup import Dimension, lookup
-from plantseries.operators.ordered import in_bounded_blocks, previous, with_running
+from plantseries.operators.ordered import BLOCK, in_bounded_blocks
 from plantseries.operators.runs import find_runs, merge_intervals
 from plantseries.workspace import checkpoint
 
@@ -82,9 +82,10 @@ def _at_rest(value: Column) -> Column:
 def _hourly_behaviour(rows: DataFrame) -> DataFrame:
     """Per point and hour: its level, its typical jump between readings, and how often it repeats."""
     value, before = F.col("value"), F.col("before")
+    in_block = Window.partitionBy("point", BLOCK).orderBy(*READING_ORDER)
     jump = F.when(~_at_rest(value) & ~_at_rest(before), F.abs(value - before))
     return (
-        with_running(rows, ["point"], {"before": previous("value")}, READING_ORDER)
+        rows.withColumn("before", F.lag(value).over(in_block))
         .withColumn("hour", bucket_start("date", HOUR))
         .groupBy("point", "hour")
         .agg(

@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import column, total, varies
+from plantseries.functions.columns import column
+from plantseries.functions.numbers import total, varies
 
 # Directions with a smaller share of the largest variance are taken as exact collinearity.
 _RANK_TOLERANCE = 1e-12

@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import column, total
-from plantseries.operators.ordered import BLOCK, position, with_running
+from plantseries.functions.columns import column
+from plantseries.functions.numbers import total
 from plantseries.workspace import checkpoint
 
 Centres = dict[int, list[float]]
@@ -31,21 +31,20 @@ def find_regimes(
     axes = [f"x{index}" for index in range(len(names))]
     vectors = frames.select("unit_id", "date", *(column(name).alias(axis) for name, axis in zip(names, axes)))
     ranked = vectors.orderBy(total(axes), "unit_id", "date")
-    rows = checkpoint(ranked.withColumns({BLOCK: F.spark_partition_id(), "order": F.monotonically_increasing_id()}))
-    n_rows = rows.count()
-    if n_rows == 0:
+    rows = checkpoint(ranked.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    if rows.isEmpty():
         return rows.select("unit_id", "date", F.lit(0).alias("regime"), F.lit(0.0).alias("distance"))
 
-    banded = with_running(rows, [], {"rank": position()}, ["order"]).withColumn("band", _band(n_rows, n_regimes))
+    band = _band(rows, n_regimes)
     # Rows are labelled by their nearest anchor, and ``means`` are the means of the rows so labelled.
-    anchors, means = None, _means(_tally(banded, axes, F.col("band"), F.col("band")))
+    anchors, means = None, _means(_tally(rows, axes, band, band))
     for _ in range(max_passes):
         centres = means
         if anchors is not None and len(means) < n_regimes:
             centres = _with_one_more(means, rows, axes, n_regimes)
         tallies = _tally(rows, axes, _nearest(anchors or centres, axes), _nearest(centres, axes))
-        n_moved = sum(tally.n_rows for tally in tallies if tally.moved)
-        if anchors is not None and len(centres) == len(means) and n_moved <= tolerance * n_rows:
+        moved = sum(tally.n_rows for tally in tallies if tally.moved) / sum(tally.n_rows for tally in tallies)
+        if anchors is not None and len(centres) == len(means) and moved <= tolerance:
             break
         anchors, means = centres, _means(tallies)
     else:
@@ -58,11 +57,17 @@ def find_regimes(
     )
 
 
-def _band(n_rows: int, n_bands: int) -> Column:
-    """Cut the ranks from 1 to ``n_rows`` into equal bands, the earlier ones taking the spare rows."""
-    size, spare = divmod(n_rows, n_bands)
-    ends = [(band + 1) * size + min(band + 1, spare) for band in range(n_bands)]
-    return total((F.col("rank") > end).cast("int") for end in ends)
+def _band(rows: DataFrame, n_bands: int) -> Column:
+    """Cut sorted rows into equal bands, the earlier ones taking the spare rows.
+
+    Places are consecutive within a partition, so the partitions' sizes tell where each band ends.
+    """
+    _, last_places, sizes = zip(*sorted(rows.groupBy("part").agg(F.max("place"), F.count("*")).collect()))
+    passed = np.cumsum(sizes)
+    size, spare = divmod(sum(sizes), n_bands)
+    ends = [number * size + min(number, spare) for number in range(1, n_bands + 1)]
+    limits = [last_places[part] - int(passed[part] - end) for part, end in zip(passed.searchsorted(ends), ends)]
+    return total((F.col("place") > limit).cast("int") for limit in limits)
 
 
 def _squared_distance(centre: Sequence[float], axes: Sequence[str]) -> str:

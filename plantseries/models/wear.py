@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import MEDIAN_STEP, all_known, column, finite, total
+from plantseries.functions.columns import all_known, column
+from plantseries.functions.numbers import MEDIAN_STEP, finite, total
 from plantseries.functions.times import HOUR, bucket_start
 from plantseries.models.linear import LinearModel
 from plantseries.operators.lab import SLIP_FACTOR, with_latest_samples
@@ -92,7 +93,7 @@ def _mill_hours(frames: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _plausible(lab_results: DataFrame) -> DataFrame:
-    """Blank the lab values whose decimal point has slipped, judged by the fleet's median."""
+    """Blank the lab values whose decimal point has slipped, going by the fleet's median."""
     medians = lab_results.agg(*(F.percentile_approx(finite(name), 0.5) for name in COAL_QUALITY)).first()
     return lab_results.withColumns(
         {

@@ -1,29 +1,30 @@
 """A stored table of bucket means that takes in new and late readings without being rebuilt."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantseries import schemas
-from plantseries.functions.times import calendar_day
+from plantseries.functions.times import clock_time, first_day
 from plantseries.operators.resample import by_bucket
 from plantseries.sources.stores import UpsertTable
 from plantseries.workspace import checkpoint
 
 _KEY = ["point", "date"]
 _TOTALS = ("n_readings", "n_values", "total")
-_MAX_PUSHED_DAYS = 1_000
 
 
 def mergeable_series(spark: SparkSession, path: str) -> UpsertTable:
     """Bucket means with the totals behind them, and the increments that made and last changed them."""
     schema = f"{schemas.RESAMPLED_SERIES}, n_values BIGINT, total DOUBLE, made_by STRING, changed_by STRING"
-    return UpsertTable(spark, path, schema, _KEY)
+    return UpsertTable(spark, path, schema, _KEY, time="date")
 
 
 def merge_increment(table: UpsertTable, readings: DataFrame, step_seconds: int, label: str) -> bool:
     """Add cleaned ``readings`` to their buckets, unless the increment ``label`` was merged before.
 
-    Only the days that the increment touches are read, and only its buckets are written.
+    The table is read from the increment's first day on, and only the increment's buckets are written.
 
     Returns:
         Whether the increment was new.
@@ -36,9 +37,9 @@ def merge_increment(table: UpsertTable, readings: DataFrame, step_seconds: int,
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"),
         F.lit(label).alias("made_by"),
     )
-    if table.versions.latest() is not None:
+    if table.exists():
         buckets = checkpoint(buckets)
-        stored = table.read(_on_days_of(buckets)).select(*_KEY, F.struct(*_TOTALS, "made_by").alias("stored"))
+        stored = table.read(since=first_day(buckets)).select(*_KEY, F.struct(*_TOTALS, "made_by").alias("stored"))
         sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in _TOTALS}
         made_by = F.coalesce("stored.made_by", "made_by")
         buckets = buckets.join(stored, _KEY, "left").withColumns({**sums, "made_by": made_by})
@@ -46,6 +47,19 @@ def merge_increment(table: UpsertTable, readings: DataFrame, step_seconds: int,
     return True
 
 
-def _on_days_of(rows: DataFrame) -> Column | None:
-    days = rows.select(calendar_day("date")).distinct().take(_MAX_PUSHED_DAYS + 1)
-    return F.col("day").isin([day for (day,) in days]) if len(days) <= _MAX_PUSHED_DAYS else None
+def merge_arrivals(table: UpsertTable, readings: DataFrame, step_seconds: int, before: datetime) -> None:
+    """Merge the readings that arrived ``before`` a time and are not in the table yet.
+
+    That time is the increment's label, so the table itself records where the next one starts.
+    """
+    arrived, merged_until = F.col("arrived_at"), table.last_label()
+    if merged_until is not None:
+        if merged_until >= arrival_label(before):
+            return
+        readings = readings.where(arrived >= clock_time(datetime.fromisoformat(merged_until)))
+    merge_increment(table, readings.where(arrived < clock_time(before)), step_seconds, arrival_label(before))
+
+
+def arrival_label(before: datetime) -> str:
+    """The label of the increment that ends at an arrival time. Such labels sort by time."""
+    return before.isoformat(timespec="microseconds").replace("-", "").replace(":", "")

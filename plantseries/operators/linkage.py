@@ -9,8 +9,7 @@ from plantseries.functions.numbers import varies
 from plantseries.functions.tags import split_tags
 from plantseries.operators.bounds import tightest_bounds
 from plantseries.operators.lookup import lookup
-from plantseries.sources.outputs import write_parquet
-from plantseries.workspace import checkpoint, scratch_folder
+from plantseries.workspace import checkpoint, stash
 
 
 def connected_sets(lists: DataFrame) -> DataFrame:
@@ -21,11 +20,10 @@ def connected_sets(lists: DataFrame) -> DataFrame:
     constant factor, so the number of passes is logarithmic, and no set is ever gathered in one task
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    folder = scratch_folder(lists.sparkSession, "linkage")
     lists = checkpoint(lists.select(F.monotonically_increasing_id().alias("list_id"), "points"))
     passes = []
     for number in count():
-        leaders = write_parquet(_elect(lists, number), f"{folder}/{number}")
+        leaders = stash(_elect(lists, number))
         passes.append(leaders)
         lists = checkpoint(
             lists.select("list_id", F.explode("points").alias("point"))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from plantseries.functions.numbers import column, total
+from plantseries.functions.columns import column
+from plantseries.functions.numbers import total
 from plantseries.workspace import checkpoint
 
 SALTS = 16

@@ -12,55 +12,52 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import column
-from plantseries.functions.times import calendar_day
+from plantseries.functions.columns import column
+from plantseries.functions.times import HOUR, epoch_seconds
 from plantseries.operators.lookup import Dimension, lookup
 from plantseries.workspace import checkpoint
 
 BLOCK = "_block"
+BLOCK_SECONDS = 6 * HOUR
 MAX_BLOCK_ROWS = 1_000_000
 
 _UNDATED = -(2**31)
 
 
-def day_block(time: str = "date") -> Column:
-    """One block per calendar day, with undated rows in a block before all others."""
-    return F.coalesce(F.unix_date(calendar_day(time)), F.lit(_UNDATED))
+def time_block(time: str = "date") -> Column:
+    """The number of the ``BLOCK_SECONDS`` that a row lies in; undated rows come before all others."""
+    return F.coalesce(F.floor(epoch_seconds(time) / BLOCK_SECONDS), F.lit(_UNDATED))
 
 
 def in_blocks(rows: DataFrame) -> DataFrame:
-    """Cut rows into days, unless they already have a ``BLOCK`` column.
+    """Cut rows into blocks of time, unless they already have a ``BLOCK`` column.
 
-    That is enough for rows on a time grid, of which a day can only hold so many.
+    That is enough for rows on a time grid, of which a block can only hold so many.
     """
-    return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, day_block())
+    return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, time_block())
 
 
 def in_bounded_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int = MAX_BLOCK_ROWS
 ) -> DataFrame:
-    """Cut raw rows into days, and days with more than ``max_rows`` rows into slices of about that size.
+    """Cut raw rows into blocks of time, and those with over ``max_rows`` rows into slices of about that size.
 
     ``order`` must start with ``date``. Slices are ranges of it, so even rows that all share one
     moment, or are all copies of one row, are spread out.
     """
-    days = rows.withColumn(BLOCK, F.shiftleft(day_block().cast("long"), 32))
-    sizes = days.groupBy(*keys, BLOCK).agg(F.count("*").alias("_size"))
+    # The lower half of a block's number is left free for the number of its slice.
+    blocks = rows.withColumn(BLOCK, F.shiftleft(time_block(), 32))
+    sizes = blocks.groupBy(*keys, BLOCK).agg(F.count("*").alias("_size"))
     crowded = Dimension(sizes.where(F.col("_size") > max_rows))
     if crowded.is_empty:
-        return days
+        return blocks
 
     n_slices = crowded.rows.agg(F.sum("_size")).first()[0] // max_rows + 1
-    # Range boundaries come from a sample; the checkpoint makes every later branch see the same ones.
-    slices = checkpoint(
-        lookup(days, crowded, [*keys, BLOCK], "left_semi")
-        .withColumn("_copy", F.monotonically_increasing_id())
-        .transform(checkpoint)
-        .repartitionByRange(n_slices, *keys, *order, "_copy")
-        .withColumn(BLOCK, F.col(BLOCK) + F.spark_partition_id())
-        .drop("_copy")
-    )
-    return lookup(days, crowded, [*keys, BLOCK], "left_anti").unionByName(slices)
+    # Neither the ids nor the sampled range boundaries would come out the same twice, so both are kept.
+    numbered = lookup(blocks, crowded, [*keys, BLOCK], "left_semi").withColumn("_copy", F.monotonically_increasing_id())
+    ranges = checkpoint(numbered).repartitionByRange(n_slices, *keys, *order, "_copy")
+    slices = checkpoint(ranges.withColumn(BLOCK, F.col(BLOCK) + F.spark_partition_id()).drop("_copy"))
+    return lookup(blocks, crowded, [*keys, BLOCK], "left_anti").unionByName(slices)
 
 
 @dataclass(frozen=True)
@@ -175,7 +172,7 @@ def as_of(rows: DataFrame, samples: DataFrame, keys: Sequence[str], *, on_grid:
     """Give each row the latest non-null value, at or before its date, of every column of ``samples``.
 
     ``samples`` must have at most one row per key and date. Pass ``on_grid=False`` for raw rows,
-    which can crowd into one day.
+    which can crowd into one block.
     """
     carried = {name: last_known(name) for name in samples.columns if name not in (*keys, "date")}
     both = rows.withColumn("_wanted", F.lit(True)).unionByName(samples, allowMissingColumns=True)

@@ -1,16 +1,14 @@
 """Jobs that bound, resample, filter and fill sensor series."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantseries.errors import DataError
 from plantseries.functions.numbers import with_finite
-from plantseries.functions.times import clock_time
 from plantseries.operators import grid
 from plantseries.operators.bounds import blanked, clamped, count_violations, verdict, with_bounds
-from plantseries.operators.increments import merge_increment, mergeable_series
+from plantseries.operators.increments import arrival_label, merge_arrivals, mergeable_series
 from plantseries.operators.lookup import Dimension, lookup
 from plantseries.operators.outages import outside_outages
 from plantseries.operators.resample import (
@@ -27,9 +25,9 @@ from plantseries.settings import DEFAULTS, Settings
 from plantseries.sources.outputs import new_output, write_parquet
 from plantseries.sources.stores import resampled_store, ruled_store
 from plantseries.sources.tables import read_table, read_tables
-from plantseries.workspace import checkpoint, output_folder
+from plantseries.workspace import output_folder, stash
 
-INCREMENT_START = datetime(2019, 12, 19, 18)
+HISTORY_UNTIL = datetime(2019, 12, 19, 18)
 
 
 def clean_and_resample(
@@ -85,12 +83,12 @@ def range_rule_impact(spark: SparkSession, data_dir: str, *, settings: Settings
 def dense_grid(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Put every sensor's unbounded means on a complete grid, with a row for each empty step too."""
     readings = with_finite(read_table(spark, data_dir, "readings").where(in_time_range(settings)), ["value"])
-    return grid.dense_grid(checkpoint(bucket_means(readings, settings.step_seconds)), settings.step_seconds)
+    return grid.dense_grid(stash(bucket_means(readings, settings.step_seconds)), settings.step_seconds)
 
 
 def fill_series_gaps(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Make each cleaned series gap-free, and say for every step which step supplied its value."""
-    return grid.fill_gaps(checkpoint(_series(spark, data_dir, settings).drop("n_readings")), settings.step_seconds)
+    return grid.fill_gaps(stash(_series(spark, data_dir, settings).drop("n_readings")), settings.step_seconds)
 
 
 def multi_step_rollup(
@@ -107,26 +105,27 @@ def merge_late_readings(
     *,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    arrived_since: datetime = INCREMENT_START,
+    history_until: datetime = HISTORY_UNTIL,
 ) -> DataFrame:
-    """Merge the readings that ``arrived_since`` a time into the stored means of those that came before.
+    """Merge new and late readings into the stored means, without rebuilding their history.
 
-    Each of the two loads is applied once, however often the job runs. Returns the table, with the
-    ``outcome`` of the increment for every bucket: ``inserted``, ``updated`` or ``unchanged``.
+    A new table is first built from the readings that arrived before ``history_until``. Everything
+    that has arrived since the table's last update is then one increment, so running the job again
+    adds nothing twice. Returns the table, with the ``outcome`` of the last increment for every
+    bucket: ``inserted``, ``updated`` or ``unchanged``.
     """
-    readings = clean(*read_tables(spark, data_dir, "readings", "point_bounds"), settings)
+    raw, bounds = read_tables(spark, data_dir, "readings", "point_bounds")
+    readings = clean(raw, bounds, settings)
     table = mergeable_series(spark, f"{output_folder(spark, output_dir)}/mergeable_series")
-    is_new = F.col("arrived_at") >= clock_time(arrived_since)
-    history, increment = (f"{side}-{arrived_since:%Y%m%dT%H%M%S}" for side in ("before", "since"))
-    if table.versions.latest() is not None and not table.has(history):
-        raise DataError(f"The stored series were not cut at {arrived_since}, so readings would count twice")
-    merge_increment(table, readings.where(~is_new), settings.step_seconds, history)
-    merge_increment(table, readings.where(is_new), settings.step_seconds, increment)
+    merge_arrivals(table, readings, settings.step_seconds, history_until)
+    if last_arrival := raw.agg(F.max("arrived_at")).first()[0]:
+        merge_arrivals(table, readings, settings.step_seconds, last_arrival + timedelta.resolution)
 
+    changed_by = F.col("changed_by")
     outcome = (
-        F.when(F.col("made_by") == increment, "inserted")
-        .when(F.col("changed_by") == increment, "updated")
-        .otherwise("unchanged")
+        F.when((changed_by != table.last_label()) | (changed_by == arrival_label(history_until)), "unchanged")
+        .when(F.col("made_by") == changed_by, "inserted")
+        .otherwise("updated")
     )
     return table.read().select("point", "date", "value", "n_readings", outcome.alias("outcome"))
 

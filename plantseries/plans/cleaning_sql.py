@@ -47,11 +47,11 @@ FROM buckets GROUP BY point HAVING bool_or(affected)"""
 RULED_SERIES = f"SELECT point, date, value FROM ({CLEAN_SERIES}) JOIN ({RULES}) USING (point) WHERE {PASSES_RULE}"
 
 RULE_IMPACT = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT point, rule_id, date, {PASSES_RULE} AS kept FROM ({RULES}) LEFT JOIN ({CLEAN_SERIES}) USING (point)
 ), spans AS (
     SELECT *, min(date) FILTER (kept) OVER p AS first_kept, max(date) FILTER (kept) OVER p AS last_kept
-    FROM judged WINDOW p AS (PARTITION BY point)
+    FROM marked WINDOW p AS (PARTITION BY point)
 )
 SELECT point, rule_id, count(date) AS n_buckets, count(date) FILTER (kept) AS n_kept, first_kept, last_kept,
     count(*) FILTER (NOT kept AND date > first_kept AND date < last_kept) AS n_interior

@@ -32,7 +32,8 @@ def _all_filled(names: Sequence[str]) -> str:
 
 
 def _after_rules(readings: str) -> str:
-    return f"SELECT point, date, value FROM ({resampled(readings)}) LEFT JOIN ({RULES}) USING (point) WHERE {PASSES_RULE}"
+    return f"""
+SELECT point, date, value FROM ({resampled(readings)}) LEFT JOIN ({RULES}) USING (point) WHERE {PASSES_RULE}"""
 
 
 def _fused(readings: str) -> str:

@@ -6,7 +6,7 @@ LINES = """
 SELECT *, replace(translate(split_part(file_name, '_20', 1), '/-', '__'), '.csv', '') AS point
 FROM split_lines WHERE contains(file_name, '_')"""
 
-JUDGED_LINES = rf"""
+CHECKED_LINES = rf"""
 SELECT *, coalesce(
     len(f) = 4
     AND regexp_full_match(f[1], '\d{{0,18}}')
@@ -22,7 +22,7 @@ CONVERTED_READINGS = f"""
 SELECT * REPLACE ({finite('value')}) FROM (
     SELECT try_cast(f[1] AS BIGINT) AS row_number, try_cast(f[2] AS TIMESTAMP) AS date,
         try_cast(f[3] AS DOUBLE) AS value, nullif(f[4], '') AS status, point
-    FROM ({JUDGED_LINES}) WHERE good)"""
+    FROM ({CHECKED_LINES}) WHERE good)"""
 
 DELIVERED_SERIES = resampled(CONVERTED_READINGS)
 
@@ -40,7 +40,7 @@ FILE_AUDIT = rf"""
 WITH files AS (
     SELECT file_name, point, count(*) FILTER (good) AS n_good, count(*) FILTER (NOT good AND line <> '') AS n_bad,
         regexp_extract(file_name, '_(\d{{14}})-(\d{{14}})\.csv$', ['a', 'b']) AS digits
-    FROM ({JUDGED_LINES}) GROUP BY ALL
+    FROM ({CHECKED_LINES}) GROUP BY ALL
 ), parsed AS (
     SELECT *, try_strptime(digits.a, '%Y%m%d%H%M%S') AS a, try_strptime(digits.b, '%Y%m%d%H%M%S') AS b FROM files
 ), slices AS (
@@ -76,4 +76,5 @@ WITH cells AS (
 SELECT * EXCLUDE (outdated, last_value) FROM (
     SELECT *, 'undated' AS issue FROM cells WHERE date IS NULL
     UNION ALL SELECT *, if(value = last_value, 'repeated', 'superseded') FROM cells WHERE outdated
-    UNION ALL SELECT *, 'slipped_decimal' FROM cells WHERE typical > 0 AND (value > 4 * typical OR 4 * value < typical))"""
+    UNION ALL SELECT *, 'slipped_decimal' FROM cells
+    WHERE typical > 0 AND (value > 4 * typical OR 4 * value < typical))"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import all_known, column, total
+from plantseries.functions.columns import all_known, column
+from plantseries.functions.numbers import total
 from plantseries.models.huber import fit_huber_lines
 from plantseries.models.linear import LinearModel, Spread
 from plantseries.models.regimes import find_regimes

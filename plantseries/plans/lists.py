@@ -14,8 +14,9 @@ from plantseries.operators.linkage import linked_sets
 from plantseries.operators.metadata import metadata_issues, mistyped_bounds, unusable_members
 from plantseries.settings import DEFAULTS, Settings
 from plantseries.sources.lists import read_list, write_list
-from plantseries.sources.outputs import new_output, report
+from plantseries.sources.outputs import report
 from plantseries.sources.tables import read_table, read_tables
+from plantseries.workspace import scratch_folder
 
 
 def list_member_points(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -26,14 +27,19 @@ def list_member_points(spark: SparkSession, data_dir: str, *, output_dir: str |
     return members
 
 
-def load_metadata_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the four lists as the text files that people edit, and read from those every point they name."""
+def load_metadata_files(spark: SparkSession, data_dir: str, *, lists_dir: str | None = None) -> DataFrame:
+    """Read catalog, bounds, rules and groups from their text files into one list of the points they name.
+
+    ``lists_dir`` holds a file or folder named after each list. Without it, the files are first
+    restored from the archived tables.
+    """
     names = ("feature_catalog", "point_bounds", "range_rules", "sensor_groups")
-    with new_output(spark, output_dir, "lists") as folder:
+    if lists_dir is None:
+        lists_dir = scratch_folder(spark, "lists")
         for name in names:
-            write_list(read_table(spark, data_dir, name), f"{folder}/{name}", name)
+            write_list(read_table(spark, data_dir, name), f"{lists_dir}/{name}", name)
     catalog, bounds, rules, groups = (
-        read_list(spark, f"{folder}/{name}", name).withColumn("origin", F.lit(name)) for name in names
+        read_list(spark, f"{lists_dir}/{name}", name).withColumn("origin", F.lit(name)) for name in names
     )
     entries = [
         listed_points(catalog, "members", " ").withColumnRenamed("feature_id", "entry_id"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantseries.functions.numbers import column
+from plantseries.functions.columns import column
 from plantseries.models.correlation import correlate_columns
 from plantseries.operators.coal import daily_balance, fit_coal_lines
 from plantseries.operators.gates import count_by_gate, running_periods

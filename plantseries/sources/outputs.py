@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from plantseries.errors import DataError, fail_on
-from plantseries.functions.numbers import column
+from plantseries.functions.columns import column
 from plantseries.sources.versions import Versions
 from plantseries.workspace import output_folder
 

@@ -4,8 +4,10 @@ Overwriting partitions in place would rewrite the untouched rows that share them
 rows if the job stopped halfway. Here newer folders take precedence when the table is read.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +21,13 @@ from plantseries.sources.versions import Version, Versions
 
 MAX_LAYERS = 32
 
-_SNAPSHOT = "snapshot"
+_MAX_SHARDS = 256
+_WRITERS_PER_SHARD = 6
 _MAX_PUSHED_KEYS = 1_000
 
 
-class _Layers(ABC):
-    """The versions of a table since its last snapshot."""
+class _LayeredTable(ABC):
+    """The folders that make up a table, oldest first. Once there are too many, the smaller ones are merged."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, max_layers: int) -> None:
         self.spark = spark
@@ -32,34 +35,48 @@ class _Layers(ABC):
         self.versions = Versions(spark, path)
         self._max_layers = max_layers
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows."""
-
-    @abstractmethod
-    def _write(self, rows: DataFrame, label: str) -> None: ...
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return self.last_label() is not None
 
     def has(self, label: str) -> bool:
         """Whether an update with this label has been applied."""
         return self.versions.has(label)
 
-    def compact(self) -> None:
-        """Write the current rows as one snapshot. Older folders are no longer read afterwards."""
-        self._write(self.read(), _SNAPSHOT)
+    def last_label(self) -> str | None:
+        """The label of the newest update."""
+        latest = self.versions.latest()
+        return latest and latest.label
+
+    def superseded(self) -> list[str]:
+        """The folders that have been merged into newer ones, and may be removed once no query reads them."""
+        live = self._layers()
+        return [version.folder for version in self.versions.finished() if version not in live]
+
+    @abstractmethod
+    def _resolve(self, layers: list[Version]) -> DataFrame:
+        """The rows of some successive layers that none of these layers replaces."""
 
-    def _add(self, rows: DataFrame, label: str) -> None:
-        if label == _SNAPSHOT:
-            raise ValueError(f"The label {_SNAPSHOT!r} is reserved")
-        self._write(rows, label)
-        if len(self._layers()) > self._max_layers:
-            self.compact()
+    @abstractmethod
+    def _write(self, rows: DataFrame, label: str, note: dict) -> None:
+        """Add a layer."""
+
+    def _add(self, rows: DataFrame, label: str) -> Version:
+        self._write(rows, label, {})
+        layers = self._layers()
+        if len(layers) > self._max_layers:
+            # A layer that outweighs all newer ones stays, so small updates do not rewrite a large history.
+            sizes = [self.versions.size(layer) for layer in layers]
+            first = next((n for n in range(len(layers) - 1) if sizes[n] <= sum(sizes[n + 1 :])), len(layers) - 2)
+            self._write(self._resolve(layers[first:]), label, {"follows": layers[first - 1].number if first else 0})
+        return layers[-1]
 
     def _layers(self) -> list[Version]:
-        layers = []
-        for version in self.versions.finished():
-            layers.insert(0, version)
-            if version.label == _SNAPSHOT:
-                break
+        layers, wanted = [], math.inf
+        for version in self.versions.started():
+            if version.number <= wanted and self.versions.is_finished(version):
+                layers.insert(0, version)
+                wanted = self.versions.note(version).get("follows", version.number)
         return layers
 
     def _scan(self, version: Version, extra_columns: str) -> DataFrame:
@@ -70,7 +87,7 @@ class _Layers(ABC):
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
 
 
-class SeriesStore(_Layers):
+class SeriesStore(_LayeredTable):
     """Series that are replaced whole and can be read one by one, such as the readings of a point.
 
     A folder per series would mean millions of tiny files. Series are hashed to ``shard`` folders
@@ -78,8 +95,8 @@ class SeriesStore(_Layers):
     rows. A long series is spread over several files.
 
     Args:
-        n_shards: For new writes; by default one per core. With 1, rows are written as they come,
-            which saves a shuffle when they are already clustered by series.
+        n_shards: For new writes; by default one per core, up to 256. With 1, rows are written as
+            they come, which saves a shuffle when they are already clustered by series.
     """
 
     def __init__(
@@ -93,30 +110,24 @@ class SeriesStore(_Layers):
     ) -> None:
         super().__init__(spark, path, schema, max_layers)
         self.key = key
-        self._n_shards = n_shards or spark.sparkContext.defaultParallelism
+        self._n_shards = n_shards or min(spark.sparkContext.defaultParallelism, _MAX_SHARDS)
+
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Replace the series that occur in ``rows`` or ``keys``; those only in ``keys`` become empty.
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, label: str = "") -> None:
-        """Replace the series that occur in ``rows`` or ``keys``. Those only in ``keys`` become empty."""
+        Returns:
+            The new rows, as read back.
+        """
         rows = rows.select(self.schema.names)
         if keys is not None:
             placeholders = keys.select(self.key, F.lit(True).alias("_placeholder"))
             rows = rows.unionByName(placeholders, allowMissingColumns=True)
-        self._add(rows, label)
+        return self._visible(self._scan_shards(self._add(rows, "")))
 
     def read(self, keys: Sequence[str | int] | None = None) -> DataFrame:
         """The current rows, of all series or of the given ones."""
-        layers = [self._scan_shards(version, keys) for version in self._layers()]
-        if not layers:
-            return self._no_rows()
-        *older, rows = layers
-        if older:
-            newest = reduce(DataFrame.union, layers[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
-            replaced = F.col("_version") < F.col("_newest")
-            kept = lookup(
-                reduce(DataFrame.union, older), newest, [self.key], "left_anti", where=replaced, spread=self._time
-            )
-            rows = rows.union(kept)
-        return rows.where(F.col("_placeholder").isNull()).select(self.schema.names)
+        layers = self._layers()
+        return self._visible(self._resolve(layers, keys)) if layers else self._no_rows()
 
     def read_listed(self, listed: DataFrame) -> DataFrame:
         """The series whose key occurs in ``listed``. A short list is pushed down to the files."""
@@ -124,49 +135,64 @@ class SeriesStore(_Layers):
         head = keys.take(_MAX_PUSHED_KEYS + 1)
         if len(head) <= _MAX_PUSHED_KEYS:
             return self.read([key for (key,) in head])
-        return lookup(self.read(), keys, [self.key], "left_semi", spread=self._time)
+        return lookup(self.read(), keys, [self.key], "left_semi")
 
     def keys(self) -> DataFrame:
-        """The key of every series written since the last snapshot, including the empty ones."""
+        """The key of every series ever written, including the empty ones."""
         layers = [self._scan_shards(version).select(self.key) for version in self._layers()]
         return reduce(DataFrame.union, layers, self._no_rows().select(self.key)).distinct()
 
     def laid_over(self, base: DataFrame) -> DataFrame:
         """``base``, with every series that this store has, even an empty one, taken from here instead."""
-        others = lookup(base.select(self.schema.names), self.keys(), [self.key], "left_anti", spread=self._time)
-        return others.union(self.read())
+        return lookup(base.select(self.schema.names), self.keys(), [self.key], "left_anti").union(self.read())
 
-    @property
-    def _time(self) -> str:
-        return next(field.name for field in self.schema if field.dataType.simpleString() == "timestamp_ntz")
+    def _resolve(self, layers: list[Version], keys: Sequence[str | int] | None = None) -> DataFrame:
+        scans = [self._scan_shards(layer, keys) for layer in layers]
+        *older, rows = scans
+        if older:
+            newest = reduce(DataFrame.union, scans[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
+            replaced = F.col("_version") < F.col("_newest")
+            rows = rows.union(lookup(reduce(DataFrame.union, older), newest, [self.key], "left_anti", where=replaced))
+        return rows.drop("shard", "_version")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("_placeholder").isNull()).select(self.schema.names)
 
     def _shard(self, key: Column, n_shards: int) -> Column:
         return F.pmod(F.hash(key.cast(self.schema[self.key].dataType)), F.lit(n_shards))
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self.versions.writing(label, {"shards": self._n_shards}) as folder:
-            if self._n_shards == 1:
-                rows.write.parquet(f"{folder}/shard=0")
-            else:
-                sharded = rows.withColumn("shard", self._shard(F.col(self.key), self._n_shards))
-                clustered = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", self.key, self._time)
-                clustered.write.partitionBy("shard").parquet(folder)
-
     def _scan_shards(self, version: Version, keys: Sequence[str | int] | None = None) -> DataFrame:
         rows = self._scan(version, "_placeholder BOOLEAN, shard INT")
         if keys is None:
             return rows
         n_shards = self.versions.note(version)["shards"]
-        shards = [self._shard(F.lit(key), n_shards) for key in keys]
-        return rows.where(F.col("shard").isin(shards) & F.col(self.key).isin(list(keys)))
+        if len(keys) < n_shards:
+            rows = rows.where(F.col("shard").isin([self._shard(F.lit(key), n_shards) for key in keys]))
+        return rows.where(F.col(self.key).isin(list(keys)))
 
+    def _write(self, rows: DataFrame, label: str, note: dict) -> None:
+        with self.versions.writing(label, {**note, "shards": self._n_shards}) as folder:
+            if self._n_shards == 1:
+                rows.write.parquet(f"{folder}/shard=0")
+            else:
+                writer = F.pmod(F.hash("date"), F.lit(_WRITERS_PER_SHARD))
+                (
+                    rows.withColumns({"shard": self._shard(F.col(self.key), self._n_shards), "_writer": writer})
+                    .hint("rebalance", "shard", "_writer")
+                    .drop("_writer")
+                    .sortWithinPartitions("shard", self.key, "date")
+                    .write.partitionBy("shard")
+                    .parquet(folder)
+                )
 
-class UpsertTable(_Layers):
-    """Rows that are inserted or updated one by one, by a unique key.
+
+class UpsertTable(_LayeredTable):
+    """Rows that are inserted or updated one by one, by a unique key without nulls.
 
     Args:
         rank: The columns that decide which row of a key stands; the largest does. By default it is
             the one written last.
+        time: The timestamp by whose day reads can skip data. An update may only move it forward.
     """
 
     def __init__(
@@ -176,49 +202,49 @@ class UpsertTable(_Layers):
         schema: str | StructType,
         key: Sequence[str],
         rank: Sequence[str] = (),
+        time: str | None = None,
         max_layers: int = MAX_LAYERS,
     ) -> None:
         super().__init__(spark, path, schema, max_layers)
         self.key = list(key)
         self._rank = list(rank)
+        self._time = time
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update ``rows``, of which there must be one per key."""
         self._add(rows.select(self.schema.names), label)
 
-    def read(self, days: Column | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, since: date | None = None) -> DataFrame:
+        """The current rows, or those whose ``time`` lies on or after a day."""
+        layers = self._layers()
+        return self._resolve(layers, since) if layers else self._no_rows()
 
-        Args:
-            days: A condition on ``day``, the calendar day of a ``date`` in the key. Unlike one on a
-                zoneless timestamp, it lets the Parquet reader skip data.
-        """
-        layers = [self._scan(version, "day DATE") for version in self._layers()]
-        if not layers:
-            return self._no_rows()
-        if days is not None:
-            layers = [layer.where(days) for layer in layers]
-        if len(layers) == 1:
-            return layers[0].select(self.schema.names)
-        return (self._best_ranked(layers) if self._rank else self._last_written(layers)).select(self.schema.names)
-
-    def _last_written(self, layers: list[DataFrame]) -> DataFrame:
+    def _resolve(self, layers: list[Version], since: date | None = None) -> DataFrame:
+        scans = [self._scan(layer, "_day DATE") for layer in layers]
+        if since is not None:
+            scans = [scan.where(F.col("_day") >= since) for scan in scans]
+        if len(scans) == 1:
+            return scans[0].select(self.schema.names)
+        return (self._best_ranked(scans) if self._rank else self._last_written(scans)).select(self.schema.names)
+
+    def _last_written(self, scans: list[DataFrame]) -> DataFrame:
         """An anti join, which leaves the bulk of the table unshuffled while the updates are small."""
-        older = reduce(DataFrame.union, layers[:-1]).alias("older")
-        newer = reduce(DataFrame.union, layers[1:]).select(*self.key, "_version").alias("newer")
+        older = reduce(DataFrame.union, scans[:-1]).alias("older")
+        newer = reduce(DataFrame.union, scans[1:]).select(*self.key, "_version").alias("newer")
         same_key = [F.col(f"older.{name}") == F.col(f"newer.{name}") for name in self.key]
         replaced = [*same_key, F.col("older._version") < F.col("newer._version")]
-        return older.join(newer, replaced, "left_anti").union(layers[-1])
+        return older.join(newer, replaced, "left_anti").union(scans[-1])
 
-    def _best_ranked(self, layers: list[DataFrame]) -> DataFrame:
+    def _best_ranked(self, scans: list[DataFrame]) -> DataFrame:
         rank = F.struct(*self._rank) if len(self._rank) > 1 else F.col(self._rank[0])
         values = [F.max_by(name, rank).alias(name) for name in self.schema.names if name not in self.key]
-        return reduce(DataFrame.union, layers).groupBy(self.key).agg(*values)
+        return reduce(DataFrame.union, scans).groupBy(self.key).agg(*values)
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        if "date" in self.key:
-            rows = rows.withColumn("day", calendar_day("date")).sortWithinPartitions("day")
-        with self.versions.writing(label) as folder:
+    def _write(self, rows: DataFrame, label: str, note: dict) -> None:
+        if self._time is not None:
+            # The Parquet reader skips data by a date, but not by a zoneless timestamp.
+            rows = rows.withColumn("_day", calendar_day(self._time)).sortWithinPartitions("_day")
+        with self.versions.writing(label, note) as folder:
             rows.write.parquet(folder)
 
 

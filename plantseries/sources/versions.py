@@ -13,8 +13,11 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote, unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from plantseries.workspace import hadoop_path
+
 MARKER = "_FINISHED"
 
 _FOLDER_NAME = re.compile(r"(\d{6,})(?:-(.+))?")
@@ -34,27 +37,27 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._root = hadoop_path(spark, self.path)
 
     @contextmanager
     def writing(self, label: str = "", note: Any = None) -> Iterator[str]:
         """Yield the next folder, and mark it as finished, with a JSON ``note``, if no error occurs."""
-        number = max((version.number for version in self._started()), default=0) + 1
+        number = max((version.number for version in self.started()), default=0) + 1
         folder = f"{self.path}/{number:06d}" + (f"-{quote(label, safe='')}" if label else "")
         yield folder
-        draft = self._to_path(f"{folder}/{MARKER}.draft")
+        marker = self._marker_of(folder)
+        draft = marker.suffix(".draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(note).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._to_path(f"{folder}/{MARKER}")):
+        if not self._files.rename(draft, marker):
             raise OSError(f"Could not mark {folder} as finished")
 
     def finished(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        return filter(self._is_finished, sorted(self._started(), reverse=True))
+        return filter(self.is_finished, self.started())
 
     def latest(self) -> Version | None:
         """The newest finished version."""
@@ -62,21 +65,30 @@ class Versions:
 
     def has(self, label: str) -> bool:
         """Whether a version with this label was ever finished."""
-        return any(version.label == label and self._is_finished(version) for version in self._started())
+        return any(version.label == label and self.is_finished(version) for version in self.started())
 
     def note(self, version: Version) -> Any:
         """What the writer of a finished version noted about it."""
-        stream = self._files.open(self._to_path(f"{version.folder}/{MARKER}"))
+        stream = self._files.open(self._marker_of(version.folder))
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def _started(self) -> list[Version]:
-        root = self._to_path(self.path)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
-        names = (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
-        return [Version(int(name[1]), unquote(name[2] or ""), f"{self.path}/{name[0]}") for name in names if name]
+    def size(self, version: Version) -> int:
+        """The bytes in a version's folder."""
+        return self._files.getContentSummary(self._marker_of(version.folder).getParent()).getLength()
+
+    def started(self) -> list[Version]:
+        """All versions, finished or not, newest first."""
+        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        names = filter(None, (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
+        versions = (Version(int(name[1]), unquote(name[2] or ""), f"{self.path}/{name[0]}") for name in names)
+        return sorted(versions, reverse=True)
+
+    def is_finished(self, version: Version) -> bool:
+        """Whether the version's writer got to its end."""
+        return self._files.exists(self._marker_of(version.folder))
 
-    def _is_finished(self, version: Version) -> bool:
-        return self._files.exists(self._to_path(f"{version.folder}/{MARKER}"))
+    def _marker_of(self, folder: str) -> JavaObject:
+        return self._root.suffix(f"{folder.removeprefix(self.path)}/{MARKER}")

@@ -8,10 +8,10 @@ task, this lets a unit with a long backlog be worked on by many tasks.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plantseries.functions.numbers import column, with_finite
+from plantseries.functions.columns import column, measurements_of
+from plantseries.functions.numbers import with_finite
 from plantseries.functions.times import HOUR, bucket_start
 from plantseries.operators.coal import load_and_coal
-from plantseries.operators.derive import measurements_of
 from plantseries.operators.gates import running_rows
 from plantseries.operators.lines import Moments
 from plantseries.operators.ordered import earlier, last_known, whole, with_running

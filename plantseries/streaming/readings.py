@@ -9,26 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantseries import schemas
-from plantseries.functions.numbers import all_known, finite, with_finite
-from plantseries.functions.times import HOUR, bucket_start, duration, epoch_seconds
+from plantseries.functions.numbers import with_finite
+from plantseries.functions.times import HOUR, bucket_start, duration, epoch_seconds, first_day
 from plantseries.operators.delivery import bad_lines, good_readings, parse_lines
 from plantseries.operators.health import reporting_spans
-from plantseries.operators.lookup import Dimension, lookup
-from plantseries.operators.ordered import previous, with_running
 from plantseries.operators.profile import running_profile
 from plantseries.operators.resample import clean, in_time_range, usable
 from plantseries.operators.rules import rule_breaches
 from plantseries.operators.runs import merge_intervals
 from plantseries.settings import DEFAULTS, Settings
 from plantseries.sources.split_files import read_split_files
-from plantseries.sources.stores import SeriesStore, UpsertTable
+from plantseries.sources.stores import UpsertTable
 from plantseries.streaming.live import LiveTable, appended, per_batch
 from plantseries.workspace import checkpoint
 
 
 def converted_files(spark: SparkSession, delivery_dir: str, folder: str, schema: str = schemas.SPLIT_LINE) -> LiveTable:
     """Watch ``delivery_dir``, and append each new file's lines to ``readings`` or to ``quarantine``."""
-    parsed = parse_lines(read_split_files(spark.readStream, delivery_dir), schema)
+    # By default Spark would pass over a file that is copied in with a time stamp more than a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    parsed = parse_lines(read_split_files(reader, delivery_dir), schema)
     good, bad = appended(good_readings(parsed), folder, "readings"), appended(bad_lines(parsed), folder, "quarantine")
     return LiveTable([*good.writers, *bad.writers], good.read)
 
@@ -104,66 +104,24 @@ def reporting_sessions(
     A late reading can unite two stored sessions, which a session window would have closed for good.
     """
     schema = "point STRING, start_at TIMESTAMP_NTZ, end_at TIMESTAMP_NTZ, n_readings BIGINT"
-    store = SeriesStore(readings.sparkSession, f"{folder}/sessions", schema, n_shards=1)
+    key = ["point", "start_at"]
+    table = UpsertTable(readings.sparkSession, f"{folder}/sessions", schema, key, time="end_at")
+    reach = F.col("start_at") - duration(max_gap_seconds)
 
     def apply(batch: DataFrame, label: str) -> None:
-        if store.has(label):
+        if table.has(label):
             return
         spans = checkpoint(reporting_spans(batch, max_gap_seconds))
-        known = store.read().join(spans.select("point").distinct(), "point", "left_semi")
-        sessions = merge_intervals(spans.unionByName(known), ["point"], max_gap_seconds, {"n_readings": F.sum})
-        store.replace(sessions, label=label)
+        reached = (
+            table.read(since=first_day(spans, reach))
+            .join(spans.groupBy("point").agg(F.min(reach).alias("reach")), "point")
+            .where(F.col("end_at") >= F.col("reach"))
+            .drop("reach")
+        )
+        sessions = merge_intervals(spans.unionByName(reached), ["point"], max_gap_seconds, {"n_readings": F.sum})
+        # A stored session that now starts earlier leaves a row without readings under its old key.
+        rows = sessions.unionByName(reached.withColumn("n_readings", F.lit(0)))
+        table.upsert(rows.groupBy(key).agg(*(F.max(name).alias(name) for name in ("end_at", "n_readings"))), label)
 
     heard = readings.where(usable(settings)).select("point", "date")
-    return LiveTable([per_batch(heard, folder, "sessions", apply)], store.read)
-
-
-def latest_values(readings: DataFrame, folder: str) -> LiveTable:
-    """Keep in ``latest`` each point's newest value, and since when it has had that value.
-
-    Usually a point's stored row and its new readings settle that. Only if a late reading falls into
-    its current run of equal values, or onto the change before it, is its ``history`` read again.
-    """
-    spark = readings.sparkSession
-    history = UpsertTable(spark, f"{folder}/history", schemas.SERIES, ["point", "date"], rank=["value"])
-    schema = f"{schemas.SERIES}, unchanged_since TIMESTAMP_NTZ, differed_at TIMESTAMP_NTZ"
-    latest = UpsertTable(spark, f"{folder}/latest", schema, ["point"])
-
-    def apply(batch: DataFrame, label: str) -> None:
-        if latest.has(label):
-            return
-        moments = checkpoint(batch.groupBy("point", "date").agg(F.max("value").alias("value")))
-        history.upsert(moments, label)
-        known = Dimension(latest.read().join(moments.select("point").distinct(), "point", "left_semi"))
-        if not known.is_empty:
-            moments = _with_their_past(moments, known, history)
-        latest.upsert(_last_run(moments), label)
-
-    measured = readings.select("point", "date", finite("value").alias("value")).where(all_known(["date", "value"]))
-    return LiveTable([per_batch(measured, folder, "latest", apply)], lambda: latest.read().drop("differed_at"))
-
-
-def _with_their_past(moments: DataFrame, known: Dimension, history: UpsertTable) -> DataFrame:
-    """Add to new moments an outline of each point's last run, or its whole history if that run is disturbed."""
-    runs = known.rows.select("point", "differed_at", F.col("date").alias("until"))
-    in_last_run = F.col("date").between(F.coalesce("differed_at", "date"), F.col("until"))
-    disturbed = Dimension(lookup(moments, runs, ["point"], where=in_last_run).select("point").distinct())
-    outline = known.rows.selectExpr(
-        "point", "stack(3, differed_at, double(NULL), unchanged_since, value, date, value) AS (date, value)"
-    )
-    moments = moments.unionByName(outline.where(F.col("date").isNotNull()))
-    if disturbed.is_empty:
-        return moments
-    others = lookup(moments, disturbed, ["point"], "left_anti")
-    return others.unionByName(checkpoint(lookup(history.read(), disturbed, ["point"], "left_semi")))
-
-
-def _last_run(moments: DataFrame) -> DataFrame:
-    steps = with_running(moments, ["point"], {"before": previous("value"), "before_at": previous("date")})
-    changed = ~F.col("value").eqNullSafe(F.col("before"))
-    return steps.groupBy("point").agg(
-        F.max("date").alias("date"),
-        F.max_by("value", "date").alias("value"),
-        F.max(F.when(changed, F.col("date"))).alias("unchanged_since"),
-        F.max(F.when(changed, F.col("before_at"))).alias("differed_at"),
-    )
+    return LiveTable([per_batch(heard, folder, "sessions", apply)], lambda: table.read().where("n_readings > 0"))

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,3 +35,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that several branches read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stash(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table that lasts until the application ends.
+
+    Long narrow results are much smaller and quicker to read this way, and Spark knows their real size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stash")
+    rows.write.parquet(folder)
+    files, path = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark would use for a path, and the path in full."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files, files.makeQualified(parsed)

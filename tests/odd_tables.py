@@ -63,7 +63,8 @@ def _readings(rng):
             # Some readings are very late, and some come from a clock that runs ahead.
             delay = rng.choice([600, 600, 600, 7_200, 21_600, 21_601, 150_000, -90_000])
             for _ in range(rng.choice([1, 1, 1, 2, 3])):
-                add(point, date, _sometimes_missing(rng, level * rng.randrange(40, 88) / 64), delay + rng.choice([0, 60]))
+                value = _sometimes_missing(rng, level * rng.randrange(40, 88) / 64)
+                add(point, date, value, delay + rng.choice([0, 60]))
         rows.append(rows[-1])
         add(point, None, level)
         add(point, datetime(2000, 1, 1), level, delay=604_000_000)

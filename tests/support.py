@@ -51,7 +51,8 @@ def write_tables(folder, **tables):
 
 
 def reading(point, seconds, value, arrived=None):
-    return {"point": point, "date": at(seconds), "value": value, "arrived_at": at(seconds if arrived is None else arrived)}
+    arrived_at = at(seconds if arrived is None else arrived)
+    return {"point": point, "date": at(seconds), "value": value, "arrived_at": arrived_at}
 
 
 def feature(feature_id, name, members, unit_id=1):

@@ -29,7 +29,7 @@ def test_merged_text_holds_each_points_lines_in_order(spark, odd_dir, out):
 def test_strict_conversion_lists_the_bad_lines_and_stores_nothing(spark, odd_dir, out):
     with pytest.raises(DataError, match="bad lines"):
         ingest.convert_csv_to_parquet(spark, odd_dir, output_dir=out, strict=True)
-    bad = f"SELECT file_name, point, line FROM ({ingest_sql.JUDGED_LINES}) WHERE NOT good AND line <> ''"
+    bad = f"SELECT file_name, point, line FROM ({ingest_sql.CHECKED_LINES}) WHERE NOT good AND line <> ''"
     assert_same_rows(spark.read.parquet(str(newest(f"{out}/quarantine"))), sql(odd_dir, bad))
     assert readings_store(spark, out).read().isEmpty()
 
@@ -42,7 +42,8 @@ def test_loading_a_delivery_twice_leaves_the_same_store(spark, odd_dir, out):
 
 
 def test_lab_points_are_replaced_and_others_kept(spark, tmp_path, out):
-    readings_store(spark, out).replace(frame(spark, "readings", [reading("sensor", 0, 1.0), reading("Lab.slag", 0, 9.0)]))
+    earlier = frame(spark, "readings", [reading("sensor", 0, 1.0), reading("Lab.slag", 0, 9.0)])
+    readings_store(spark, out).replace(earlier)
     catalog = [feature(1, "moisture", "Lab.wet"), feature(2, "slag", "Lab.slag", unit_id=2)]
     for moisture in (10.0, 11.0):
         data = write_tables(tmp_path / str(moisture), feature_catalog=catalog, lab_results=[(1, 1, at(0), moisture)])
@@ -57,6 +58,19 @@ def test_resampling_replaces_only_the_points_written(spark, tmp_path, out):
     assert tuples(series, "point", "date", "value") == [("a", at(60), 3.0), ("b", at(0), 2.0)]
 
 
+def test_each_run_merges_only_what_has_arrived_since(spark, tmp_path, out):
+    year = 365 * 86_400
+    rows = [reading("a", 0, 1.0), reading("a", 1, 2.0, arrived=year), reading("a", 20, 5.0, arrived=2 * year)]
+
+    def merged(n_arrived):
+        data = write_tables(tmp_path / str(n_arrived), readings=rows[:n_arrived])
+        return tuples(cleaning.merge_late_readings(spark, data, output_dir=out), "value", "n_readings", "outcome")
+
+    assert merged(1) == [(1.0, 1, "unchanged")]
+    assert merged(2) == merged(2) == [(1.5, 2, "updated")]
+    assert merged(3) == [(1.5, 2, "unchanged"), (5.0, 1, "inserted")]
+
+
 def test_a_point_that_a_rule_empties_is_recorded(spark, odd_dir, out):
     assert cleaning.apply_range_rules(spark, odd_dir, output_dir=out).where("point = 'U2.wall_temp1'").isEmpty()
     assert ("U2.wall_temp1",) in tuples(ruled_store(spark, out).keys())
@@ -89,8 +103,9 @@ def test_feature_table_files_follow_the_catalog_and_the_settings(spark, odd_dir,
 
     folder = newest(f"{out}/feature_table")
     written = read_parts(folder / "parquet")
-    first_listed = ["mill_temp", "unit_load", *schemas.FEEDS, *schemas.CURRENTS, "fan_current", "steam_temp", "wall_temp"]
-    assert list(written.columns[:18]) == ["unit_id", *first_listed] and written.columns[-1] == "date"
+    first_listed = ["mill_temp", "unit_load", *schemas.FEEDS, *schemas.CURRENTS]
+    assert list(written.columns[:18]) == ["unit_id", *first_listed, "fan_current", "steam_temp", "wall_temp"]
+    assert written.columns[-1] == "date"
     expected = table.sort_values(["unit_id", "date"], ignore_index=True)[written.columns].round(4)
     pd.testing.assert_frame_equal(written, expected, check_exact=True)
     header, *lines = csv_lines(folder / "csv")

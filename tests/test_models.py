@@ -107,7 +107,8 @@ def assert_good_regimes(rows, labelled, names):
 
     means = result.groupby("regime")[names].mean()
     distances = np.linalg.norm(result[names].to_numpy()[:, None] - means.to_numpy(), axis=2)
-    np.testing.assert_allclose(result.distance, distances[result.index, means.index.get_indexer(result.regime)], atol=1e-9)
+    to_own_mean = distances[result.index, means.index.get_indexer(result.regime)]
+    np.testing.assert_allclose(result.distance, to_own_mean, atol=1e-9)
     assert np.mean(result.distance <= distances.min(axis=1) + 1e-9) >= 0.98
     ranked = rows.assign(total=sum(rows[name] for name in names)).sort_values(["total", *KEY])[names].to_numpy()
     banded = sum(np.square(band - band.mean(axis=0)).sum() for band in np.array_split(ranked, 8) if len(band))
@@ -136,7 +137,8 @@ def test_soft_sensor_on_held_out_hours(spark, data_dir):
     assert np.isfinite(scored.predicted).all()
     assert ((scored.role == "gap") == scored.nox.isna()).all()
     test = scored[scored.role == "test"].merge(rows[KEY + inputs], on=KEY)
-    assert rms(test.predicted - test.nox) <= 1.001 * rms(with_intercept(test[inputs].fillna(means)) @ weights - test.nox)
+    baseline = with_intercept(test[inputs].fillna(means)) @ weights
+    assert rms(test.predicted - test.nox) <= 1.001 * rms(baseline - test.nox)
     assert rms(test.predicted - test.nox) < test.nox.std()
 
 
@@ -146,7 +148,8 @@ def test_anomaly_scores_match_a_direct_projection(spark, data_dir):
     standard = np.where(np.ptp(values, axis=0) > 0, (values - values.mean(axis=0)) / (values.std(axis=0) + 1e-300), 0)
     components = np.linalg.svd(standard, full_matrices=False)[2][:8]
     expected = np.square(standard - standard @ components.T @ components).sum(axis=1)
-    np.testing.assert_allclose(learning.frame_anomalies(spark, data_dir).toPandas().sort_values(KEY).score, expected, atol=1e-8)
+    scored = learning.frame_anomalies(spark, data_dir).toPandas().sort_values(KEY)
+    np.testing.assert_allclose(scored.score, expected, atol=1e-8)
 
 
 def test_models_without_rows_to_learn_from(spark, tmp_path):
@@ -177,7 +180,7 @@ def test_planted_sensor_faults_are_found_and_plant_changes_are_not(spark, tmp_pa
     data = write_tables(
         tmp_path,
         readings=[reading(point, round(h * HOUR), v) for point, own in values.items() for h, v in zip(hours, own)],
-        feature_catalog=[feature(n, members, members) for n, members in enumerate(["a b c d e", "p q", "feed", "switch"])],
+        feature_catalog=[feature(n, tags, tags) for n, tags in enumerate(["a b c d e", "p q", "feed", "switch"])],
         point_bounds=[("d", 0, 600)],
     )
 

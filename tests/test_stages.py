@@ -8,7 +8,7 @@ import pytest
 from plantseries import MissingStageInput, cli
 from plantseries.plans import stages
 from plantseries.plans.config import load_config
-from tests.support import csv_lines, newest
+from tests.support import csv_lines, newest, tuples
 
 FILES = {
     "splits/1/N.LOAD_20190601000000-20190601000100.csv": "2019-06-01 00:00:00,100,ok\n2019-06-01 00:00:20,200,ok\n",
@@ -129,6 +129,15 @@ def test_the_example_configuration_names_every_source():
     assert stages.configured_stages(config) == list(stages.STAGES)
 
 
+def test_a_job_can_take_a_real_delivery_folder(spark, tmp_path, out, capsys):
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+    (delivery / "N.LOAD_2019.csv").write_text("1,2019-06-01 00:00:00,100,ok\n2,2019-06-01 00:00:20,200,ok\n")
+    assert cli.main(["run", "convert_csv_to_parquet", "unused", out, "--delivery-dir", str(delivery)]) == 0
+    converted = spark.read.parquet(capsys.readouterr().out.strip())
+    assert tuples(converted, "point", "value") == [("N.LOAD", 100), ("N.LOAD", 200)]
+
+
 def test_one_job_can_be_run_by_name(spark, sample_dir, out, capsys):
     assert cli.main(["jobs"]) == 0
     assert "gate_funnel: Count per unit" in capsys.readouterr().out

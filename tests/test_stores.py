@@ -54,23 +54,26 @@ def test_a_long_list_of_series_is_joined_instead(spark, series, out):
     assert store.read_listed(series(*((f"p{n}", 0, None) for n in range(300, 2_000)))).count() == 1_200
 
 
-def test_compaction_keeps_the_rows_and_removes_no_folder(spark, series, out):
-    store = SeriesStore(spark, out, schemas.SERIES, max_layers=2)
-    for value, point in enumerate("abac"):
-        store.replace(series((point, 0, value)))
-    assert sorted(path.name for path in Path(out).iterdir())[2:] == ["000003", "000004-snapshot", "000005"]
-    assert tuples(store.read(), "point", "value") == [("a", 2), ("b", 1), ("c", 3)]
+def test_small_layers_are_merged_and_a_large_one_is_left_alone(spark, series, out):
+    store = SeriesStore(spark, out, schemas.SERIES, n_shards=1, max_layers=6)
+    store.replace(series(*(("long", second, second) for second in range(20_000)), ("a", 0, 1), ("b", 0, 2)))
+    store.replace(series(("c", 0, 3)), keys=series(("a", 0, None)))
+    for value in range(1, 7):
+        assert tuples(store.replace(series(("b", 0, value))), "value") == [(value,)]
+    assert sorted(int(Path(folder).name) for folder in store.superseded()) == [2, 3, 4, 5, 6, 7]
+    assert len(list(Path(out).iterdir())) == 9
+    assert tuples(store.read().groupBy("point").max("value")) == [("b", 6), ("c", 3), ("long", 19_999)]
 
 
 def test_upserts_go_by_write_order_or_by_rank(spark, series, out):
-    last = UpsertTable(spark, f"{out}/last", schemas.SERIES, ["point", "date"])
+    last = UpsertTable(spark, f"{out}/last", schemas.SERIES, ["point", "date"], time="date", max_layers=2)
     largest = UpsertTable(spark, f"{out}/largest", schemas.SERIES, ["point", "date"], rank=["value"], max_layers=2)
-    for rows in (series(("a", 0, 5), ("a", 90_000, 1)), series(("a", 0, 7), ("b", 0, 2)), series(("a", 0, 6))):
-        last.upsert(rows)
-        largest.upsert(rows)
+    for rows in ([("a", 0, 5), ("a", 90_000, 1)], [("a", 0, 7), ("b", 0, 3)], [("a", 0, 6)], [("b", 0, 2)]):
+        last.upsert(series(*rows))
+        largest.upsert(series(*rows))
     assert tuples(last.read(), "value") == [(1,), (2,), (6,)]
-    assert tuples(largest.read(), "value") == [(1,), (2,), (7,)]
-    assert tuples(last.read(F.col("day") > at(0).date()), "value") == [(1,)]
+    assert tuples(largest.read(), "value") == [(1,), (3,), (7,)]
+    assert tuples(last.read(since=at(90_000).date()), "value") == [(1,)]
 
 
 def test_a_batch_is_appended_once(spark, series, out):

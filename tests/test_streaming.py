@@ -1,14 +1,16 @@
 """Live tables under late readings, and under stops at the worst moment."""
 
+import os
+import random
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from plantseries import schemas
-from plantseries.sources.stores import SeriesStore, UpsertTable
-from plantseries.streaming import features, frames, readings
-from tests.support import at, feature, frame, reading, tuples
+from plantseries.sources.stores import UpsertTable
+from plantseries.streaming import features, frames, latest, readings, replay, replay_sql
+from tests.support import assert_same_rows, at, feature, frame, reading, sql, tuples, write_tables
 
 HOUR, DAY = 3_600, 86_400
 
@@ -33,17 +35,15 @@ def feed_with_stop(feed, monkeypatch):
     """Like ``feed``, but the job stops right after it has written the table ``after``, and is started again."""
 
     def land(build, rows, after, table="readings"):
-        def stopping(write):
-            def write_then_stop(store, *arguments, **keywords):
-                write(store, *arguments, **keywords)
-                if store.versions.path.endswith(f"/{after}"):
-                    raise ConnectionError("stopped")
+        upsert = UpsertTable.upsert
 
-            return write_then_stop
+        def upsert_then_stop(target, *arguments):
+            upsert(target, *arguments)
+            if target.versions.path.endswith(f"/{after}"):
+                raise ConnectionError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(UpsertTable, "upsert", stopping(UpsertTable.upsert))
-            patch.setattr(SeriesStore, "replace", stopping(SeriesStore.replace))
+            patch.setattr(UpsertTable, "upsert", upsert_then_stop)
             feed(build, rows, table)
         return feed(build, [], table)
 
@@ -83,9 +83,9 @@ def test_a_late_reading_unites_two_sessions(feed, feed_with_stop):
 
 def test_late_readings_shorten_and_lengthen_the_last_run(feed, feed_with_stop):
     history = [reading(point, 10 * n, value) for point in "abcd" for n, value in enumerate([1, 5, 2, 5, 5, 5])]
-    feed(readings.latest_values, history)
+    feed(latest.latest_values, history)
     late = [reading("a", 35, 0), reading("b", 20, 5), reading("c", 5, 9), reading("c", 60, 5), reading("d", 50, 4)]
-    live = feed_with_stop(readings.latest_values, late, after="history")
+    live = feed_with_stop(latest.latest_values, late, after="history")
     assert tuples(live.read()) == [
         ("a", at(50), 5, at(40)),
         ("b", at(50), 5, at(10)),
@@ -94,6 +94,30 @@ def test_late_readings_shorten_and_lengthen_the_last_run(feed, feed_with_stop):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (replay.stream_latest_values, replay_sql.LATEST_VALUES),
+        (replay.stream_reporting_sessions, replay_sql.REPORTING_SESSIONS),
+    ],
+    ids=["latest values", "sessions"],
+)
+def test_readings_may_arrive_in_any_order(spark, tmp_path, job, statement):
+    rng = random.Random(2)
+    times = [day * DAY - HOUR + step * 1_200 for day in (0, 1, 3) for step in range(6)]
+    rows = []
+    for point in range(300):
+        own_times, values = rng.sample(times, rng.randint(2, 12)), rng.choice([[1, 2], [1, 2, 2, 2, 2], [1, 1, 1, 2]])
+        rows += [reading(f"p{point}", rng.choice(own_times), rng.choice(values), rng.random()) for _ in range(14)]
+    data = write_tables(tmp_path, readings=rows)
+    assert_same_rows(job(spark, data, waves=4), sql(data, statement))
+
+
+def test_a_correction_can_extend_a_run_days_into_the_past(feed):
+    feed(latest.latest_values, [reading("a", day * DAY, value) for day, value in enumerate([1, 5, 5, 2, 5])])
+    assert tuples(feed(latest.latest_values, [reading("a", 3 * DAY, 5)]).read()) == [("a", at(4 * DAY), 5, at(DAY))]
+
+
 def test_fusion_carries_old_means_and_takes_corrections(spark, feed, feed_with_stop):
     catalog = frame(spark, "feature_catalog", [feature(1, "x", "a b")])
     build = partial(features.fused_features, point_bounds=frame(spark, "point_bounds", []), catalog=catalog)
@@ -129,6 +153,7 @@ def test_files_are_taken_once_while_the_stream_runs(spark, tmp_path, out):
     (delivery / "A_2019.csv").write_text("1,2019-06-01 00:00:00,1.5,Good\n2,2019-06\n")
     readings.converted_files(spark, str(delivery), out).catch_up()
     (delivery / "B_2019.csv").write_text("1,2019-06-01 00:00:00,2.5,Good\n")
+    os.utime(delivery / "B_2019.csv", (at(0).timestamp(),) * 2)
     live = readings.converted_files(spark, str(delivery), out)
     for query in live.start(every="1 second"):
         query.processAllAvailable()
