@@ -6,12 +6,14 @@ safe but slow. Each pass over the rows therefore tries several blends of the two
 """
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.operators.lines import Moments
 from plantseries.operators.lookup import Dimension, lookup
+from plantseries.workspace import checkpoint
 
 # How much outliers count in the curvature: 1 gives reweighted least squares, nearly 0 gives Newton.
 _BLENDS = (1.0, 0.1, 0.01, 1e-3, 1e-5, 1e-9)
@@ -36,19 +38,25 @@ def fit_huber_lines(pairs: DataFrame, x: str, y: str, threshold: float, max_pass
             start.mean_y.alias("level"),
             start.slope.alias("slope"),
             F.lit(None).cast("double").alias("loss"),
-            F.lit(False).alias("done"),
         )
         .where(F.col("slope").isNotNull())
     )
+    finished, size_at_start = [], lines.size_bytes * len(_BLENDS)
     for number in range(1, max_passes + 1):
         if number == max_passes:
             _log.warning("Some Huber fits were still improving after %d passes", max_passes)
-        best = _best_line(lookup(pairs, lines, ["unit_id"]).where("NOT done"), x, y, threshold)
-        lines = Dimension(lines.rows.where("done").unionByName(_next_lines(best, last_pass=number == max_passes)))
-        if lines.rows.where("NOT done").isEmpty():
+        best = _best_line(lookup(pairs, lines, ["unit_id"], spread=y), x, y, threshold)
+        stepped = checkpoint(_next_lines(best, last_pass=number == max_passes))
+        finished.append(stepped.where("done"))
+        lines = Dimension(stepped.where("NOT done"))
+        if lines.is_empty:
             break
+        if lines.size_bytes < size_at_start / 4:
+            # A few slow units should not make every further pass read the whole fleet.
+            pairs = checkpoint(lookup(pairs, lines, ["unit_id"], "left_semi", spread=y))
+            size_at_start = lines.size_bytes
     intercept = F.col("level") - F.col("slope") * F.col("centre")
-    return lines.rows.select("unit_id", "n_rows", "slope", intercept.alias("intercept"), "loss")
+    return reduce(DataFrame.union, finished).select("unit_id", "n_rows", "slope", intercept.alias("intercept"), "loss")
 
 
 def _best_line(rows: DataFrame, x: str, y: str, threshold: float) -> DataFrame:

@@ -7,9 +7,12 @@ import pandas as pd
 import pytest
 
 from plantseries import DataError, Settings, schemas
+from plantseries.operators.lookup import Dimension
+from plantseries.operators.point_lists import list_positions
 from plantseries.plans import cleaning, features, ingest, ingest_sql, lists, profiles
 from plantseries.sources.split_files import read_merged_text
-from plantseries.sources.stores import readings_store, ruled_store
+from plantseries.sources.stores import readings_store, resampled_store, ruled_store
+from plantseries.sources.tables import read_table
 from tests.support import assert_same_rows, at, csv_lines, feature, frame, newest, reading, sql, tuples, write_tables
 
 
@@ -128,6 +131,11 @@ def test_point_lists_are_written_wide_and_rounded(spark, tmp_path, out):
     ]
     assert read_parts(newest(f"{out}/point_lists") / "parquet").date.tolist() == [at(20), at(40)]
 
+    entries = Dimension(list_positions(read_table(spark, data, "export_lists")))
+    features.export_lists(resampled_store(spark, out), entries, f"{out}/narrow", max_columns=2)
+    assert csv_lines(f"{out}/narrow/csv")[0] == ["unit_id", "point_1", "point_2", "date"]
+    assert [line[1] for line in csv_lines(f"{out}/narrow/from_3/csv")] == ["point_3", "0.3333", ""]
+
 
 def test_reports(spark, tmp_path, out):
     readings = [reading("b", 0, 1.0), reading("b", 1, 0.0), reading("b", 2, 0.0)]
