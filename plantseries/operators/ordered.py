@@ -2,12 +2,12 @@
 
 A window partitioned by sensor or unit alone sorts that key's whole history in one task. Here each
 history is cut into blocks. Every block is reduced to one summary row, a window over these few rows
-works out what each block inherits from the others, and the real rows only meet a window within
-their own block.
+gives each block a seed row that stands for all the others, and the real rows only meet a window
+within their own block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -62,17 +62,19 @@ def in_bounded_blocks(
 
 @dataclass(frozen=True)
 class Running:
-    """A window function in three parts.
+    """A window function, and how one seed row can stand in for everything outside a block.
 
     Attributes:
-        summarise: From the rows' sort key, the aggregates that describe a block.
-        inherit: From those aggregates and a window over a key's blocks, what a block starts with.
-        finish: From that and a window over the block's rows, the result.
+        value: What the function runs over.
+        over: The function itself, from that value and a window.
+        summarise: From the value and the rows' sort key, the aggregates that describe a block.
+        seed: From those aggregates and a window over a key's blocks, the value of a block's seed row.
     """
 
-    summarise: Callable[[Column], list[Column]]
-    inherit: Callable[[list[Column], WindowSpec], Column]
-    finish: Callable[[Column, WindowSpec], Column]
+    value: Column
+    over: Callable[[Column, WindowSpec], Column]
+    summarise: Callable[[Column, Column], list[Column]]
+    seed: Callable[[list[Column], WindowSpec], Column]
 
 
 def with_running(
@@ -80,28 +82,25 @@ def with_running(
 ) -> DataFrame:
     """Add or replace ``columns``, each running over the rows of one key in ascending ``order``.
 
-    A ``BLOCK`` column, if given, must not decrease along that order. Keys must not be null.
-    ``rows`` is read twice, so checkpoint it if it is costly.
+    A ``BLOCK`` column, if given, must not decrease along that order. ``rows`` is read twice, so
+    checkpoint it if it is costly.
     """
-    rows = in_blocks(rows)
+    rows = in_blocks(rows).withColumns({name: running.value for name, running in columns.items()})
     sort_key = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     over_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
-    within_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    within_block = Window.partitionBy(*keys, BLOCK).orderBy("_real", *order)
 
-    summaries, inherited, results = {}, {}, {}
+    summaries, seed_values, results = [], [], {}
     for index, (name, running) in enumerate(columns.items()):
-        parts = {f"_part{index}_{n}": part for n, part in enumerate(running.summarise(sort_key))}
-        summaries.update(parts)
-        inherited[f"_start{index}"] = running.inherit([F.col(part) for part in parts], over_blocks)
-        results[name] = running.finish(F.col(f"_start{index}"), within_block)
-
-    starts = (
-        rows.groupBy(*keys, BLOCK)
-        .agg(*(summary.alias(name) for name, summary in summaries.items()))
-        .select(*keys, BLOCK, *(start.alias(name) for name, start in inherited.items()))
-    )
-    # The join shares the window's shuffle. A broadcast would widen the rows before they are shuffled.
-    return rows.join(starts.hint("shuffle_hash"), [*keys, BLOCK]).withColumns(results).drop(BLOCK, *inherited)
+        value = column(name)
+        parts = {f"_part{index}_{n}": part for n, part in enumerate(running.summarise(value, sort_key))}
+        summaries += [part.alias(alias) for alias, part in parts.items()]
+        seed_values.append(running.seed([F.col(alias) for alias in parts], over_blocks).alias(name))
+        results[name] = running.over(value, within_block)
+
+    seeds = rows.groupBy(*keys, BLOCK).agg(*summaries).select(*keys, BLOCK, *seed_values)
+    seeded = rows.withColumn("_real", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    return seeded.withColumns(results).where("_real").drop(BLOCK, "_real")
 
 
 def earlier(window: WindowSpec) -> WindowSpec:
@@ -117,55 +116,55 @@ def whole(window: WindowSpec) -> WindowSpec:
 def position() -> Running:
     """The row's number, counted from 1."""
     return Running(
-        lambda order: [F.count("*")],
-        lambda parts, blocks: F.coalesce(F.sum(parts[0]).over(earlier(blocks)), F.lit(0)),
-        lambda start, block: start + F.row_number().over(block),
+        F.lit(1).cast("long"),
+        over=lambda ones, window: F.sum(ones).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        summarise=lambda ones, order: [F.sum(ones)],
+        seed=lambda parts, blocks: F.sum(parts[0]).over(earlier(blocks)),
     )
 
 
-def previous(value: Column | str) -> Running:
+def previous(name: Column | str) -> Running:
     """The value in the row just before, even if that is null."""
-    value = column(value)
     return Running(
-        lambda order: [F.max_by(value, order)],
-        lambda parts, blocks: F.lag(parts[0]).over(blocks),
-        lambda start, block: F.when(F.row_number().over(block) == 1, start).otherwise(F.lag(value).over(block)),
+        column(name),
+        over=lambda value, window: F.lag(value).over(window),
+        summarise=lambda value, order: [F.max_by(value, order)],
+        seed=lambda parts, blocks: F.lag(parts[0]).over(blocks),
     )
 
 
-def largest_before(value: Column | str) -> Running:
+def largest_before(name: Column | str) -> Running:
     """The largest value in all earlier rows."""
-    value = column(value)
     return Running(
-        lambda order: [F.max(value)],
-        lambda parts, blocks: F.max(parts[0]).over(earlier(blocks)),
-        lambda start, block: F.greatest(start, F.max(value).over(earlier(block))),
+        column(name),
+        over=lambda value, window: F.max(value).over(earlier(window)),
+        summarise=lambda value, order: [F.max(value)],
+        seed=lambda parts, blocks: F.max(parts[0]).over(earlier(blocks)),
     )
 
 
-def last_known(value: Column | str, *, before: bool = False) -> Running:
+def last_known(name: Column | str, *, before: bool = False) -> Running:
     """Forward fill: the latest non-null value up to the row and its ties, or strictly ``before`` it."""
-    value = column(value)
     return Running(
-        lambda order: [F.max_by(value, F.when(value.isNotNull(), order))],
-        lambda parts, blocks: F.last(parts[0], True).over(earlier(blocks)),
-        lambda start, block: F.coalesce(F.last(value, True).over(earlier(block) if before else block), start),
+        column(name),
+        over=lambda value, window: F.last(value, True).over(earlier(window) if before else window),
+        summarise=lambda value, order: [F.max_by(value, F.when(value.isNotNull(), order))],
+        seed=lambda parts, blocks: F.last(parts[0], True).over(earlier(blocks)),
     )
 
 
-def filled(value: Column | str) -> Running:
+def filled(name: Column | str) -> Running:
     """Forward, then backward fill: the latest non-null value, else the series' first one."""
-    value = column(value)
 
-    def summarise(order: Column) -> list[Column]:
+    def summarise(value: Column, order: Column) -> list[Column]:
         if_known = F.when(value.isNotNull(), order)
         return [F.max_by(value, if_known), F.min_by(value, if_known)]
 
-    def inherit(parts: list[Column], blocks: WindowSpec) -> Column:
+    def seed(parts: list[Column], blocks: WindowSpec) -> Column:
         last, first = parts
         return F.coalesce(F.last(last, True).over(earlier(blocks)), F.first(first, True).over(whole(blocks)))
 
-    return Running(summarise, inherit, last_known(value).finish)
+    return replace(last_known(name), summarise=summarise, seed=seed)
 
 
 def as_of(rows: DataFrame, samples: DataFrame, keys: Sequence[str], *, on_grid: bool = True) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from plantseries.errors import DataError, fail_on
 from plantseries.functions.columns import column
 from plantseries.sources.versions import Versions
-from plantseries.workspace import output_folder
+from plantseries.workspace import checkpoint, output_folder
 
 # Standard CSV, in which text survives unchanged.
 _CSV_OPTIONS = {
@@ -60,13 +60,9 @@ def export(rows: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
 
     The order runs through the part files by name, so a long history is still written by many tasks.
     """
-    ordered = rows.orderBy(*order).persist()
-    try:
-        stored = write_parquet(ordered, f"{folder}/parquet")
-        write_csv(ordered, f"{folder}/csv")
-    finally:
-        ordered.unpersist()
-    return stored
+    ordered = checkpoint(rows.orderBy(*order))
+    write_csv(ordered, f"{folder}/csv")
+    return write_parquet(ordered, f"{folder}/parquet")
 
 
 def verify_export(stored: DataFrame, folder: str) -> None:

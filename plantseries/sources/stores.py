@@ -190,8 +190,8 @@ class UpsertTable(_LayeredTable):
     """Rows that are inserted or updated one by one, by a unique key without nulls.
 
     Args:
-        rank: The columns that decide which row of a key stands; the largest does. By default it is
-            the one written last.
+        merge: Aggregates that make one row of all that were written for a key, one for each other
+            column and named like it. Without them, the row written last stands.
         time: The timestamp by whose day reads can skip data. An update may only move it forward.
     """
 
@@ -201,13 +201,13 @@ class UpsertTable(_LayeredTable):
         path: str,
         schema: str | StructType,
         key: Sequence[str],
-        rank: Sequence[str] = (),
+        merge: Sequence[Column] = (),
         time: str | None = None,
         max_layers: int = MAX_LAYERS,
     ) -> None:
         super().__init__(spark, path, schema, max_layers)
         self.key = list(key)
-        self._rank = list(rank)
+        self._merge = list(merge)
         self._time = time
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
@@ -225,7 +225,9 @@ class UpsertTable(_LayeredTable):
             scans = [scan.where(F.col("_day") >= since) for scan in scans]
         if len(scans) == 1:
             return scans[0].select(self.schema.names)
-        return (self._best_ranked(scans) if self._rank else self._last_written(scans)).select(self.schema.names)
+        if self._merge:
+            return reduce(DataFrame.union, scans).groupBy(self.key).agg(*self._merge).select(self.schema.names)
+        return self._last_written(scans).select(self.schema.names)
 
     def _last_written(self, scans: list[DataFrame]) -> DataFrame:
         """An anti join, which leaves the bulk of the table unshuffled while the updates are small."""
@@ -235,11 +237,6 @@ class UpsertTable(_LayeredTable):
         replaced = [*same_key, F.col("older._version") < F.col("newer._version")]
         return older.join(newer, replaced, "left_anti").union(scans[-1])
 
-    def _best_ranked(self, scans: list[DataFrame]) -> DataFrame:
-        rank = F.struct(*self._rank) if len(self._rank) > 1 else F.col(self._rank[0])
-        values = [F.max_by(name, rank).alias(name) for name in self.schema.names if name not in self.key]
-        return reduce(DataFrame.union, scans).groupBy(self.key).agg(*values)
-
     def _write(self, rows: DataFrame, label: str, note: dict) -> None:
         if self._time is not None:
             # The Parquet reader skips data by a date, but not by a zoneless timestamp.

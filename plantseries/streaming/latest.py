@@ -23,13 +23,14 @@ def latest_values(readings: DataFrame, folder: str) -> LiveTable:
     Only if a late reading contradicts a run that still lasts is the point's ``history`` consulted.
     """
     spark = readings.sparkSession
-    history = UpsertTable(spark, f"{folder}/history", schemas.SERIES, ["point", "date"], rank=["value"], time="date")
+    key, largest = ["point", "date"], F.max("value").alias("value")
+    history = UpsertTable(spark, f"{folder}/history", schemas.SERIES, key, merge=[largest], time="date")
     latest = UpsertTable(spark, f"{folder}/latest", _LATEST, ["point"])
 
     def apply(batch: DataFrame, label: str) -> None:
         if latest.has(label):
             return
-        moments = checkpoint(batch.groupBy("point", "date").agg(F.max("value").alias("value")))
+        moments = checkpoint(batch.groupBy(key).agg(largest))
         history.upsert(moments, label)
         if latest.exists():
             known = checkpoint(latest.read().join(moments.select("point").distinct(), "point", "left_semi"))

@@ -84,12 +84,15 @@ def corrected_readings(readings: DataFrame, folder: str) -> LiveTable:
 
     Rows without a date go to ``undated``.
     """
-    key, rank = ["point", "date"], ["arrived_at", "value"]
-    schema = f"{schemas.SERIES}, arrived_at TIMESTAMP_NTZ"
-    table = UpsertTable(readings.sparkSession, f"{folder}/readings", schema, key, rank)
+    key, schema = ["point", "date"], f"{schemas.SERIES}, arrived_at TIMESTAMP_NTZ"
+    winner = [
+        F.max_by("value", F.struct("arrived_at", "value")).alias("value"),
+        F.max("arrived_at").alias("arrived_at"),
+    ]
+    table = UpsertTable(readings.sparkSession, f"{folder}/readings", schema, key, merge=winner)
 
     def apply(batch: DataFrame, label: str) -> None:
-        table.upsert(batch.groupBy(key).agg(F.max(F.struct(*rank)).alias("best")).select(*key, "best.*"), label)
+        table.upsert(batch.groupBy(key).agg(*winner), label)
 
     dated = with_finite(readings.where(F.col("date").isNotNull()), ["value"])
     undated = appended(readings.where(F.col("date").isNull()), folder, "undated")

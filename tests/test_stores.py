@@ -65,9 +65,10 @@ def test_small_layers_are_merged_and_a_large_one_is_left_alone(spark, series, ou
     assert tuples(store.read().groupBy("point").max("value")) == [("b", 6), ("c", 3), ("long", 19_999)]
 
 
-def test_upserts_go_by_write_order_or_by_rank(spark, series, out):
+def test_upserts_go_by_write_order_or_are_merged(spark, series, out):
     last = UpsertTable(spark, f"{out}/last", schemas.SERIES, ["point", "date"], time="date", max_layers=2)
-    largest = UpsertTable(spark, f"{out}/largest", schemas.SERIES, ["point", "date"], rank=["value"], max_layers=2)
+    merge = [F.max("value").alias("value")]
+    largest = UpsertTable(spark, f"{out}/largest", schemas.SERIES, ["point", "date"], merge, max_layers=2)
     for rows in ([("a", 0, 5), ("a", 90_000, 1)], [("a", 0, 7), ("b", 0, 3)], [("a", 0, 6)], [("b", 0, 2)]):
         last.upsert(series(*rows))
         largest.upsert(series(*rows))

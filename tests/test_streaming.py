@@ -124,7 +124,7 @@ def test_fusion_carries_old_means_and_takes_corrections(spark, feed, feed_with_s
     feed(build, [reading("a", 0, 10)])
     live = feed(build, [reading("b", 5 * DAY, 20)])
     assert tuples(live.read(), "date", "n_members", "value") == [(at(0), 1, 10), (at(5 * DAY), 2, 15)]
-    live = feed_with_stop(build, [reading("a", 1, 30, arrived=6 * DAY)], after="series")
+    live = feed_with_stop(build, [reading("a", 1, 30, arrived=6 * DAY)], after="totals")
     assert tuples(live.read(), "date", "n_members", "value") == [(at(0), 1, 20), (at(5 * DAY), 2, 20)]
 
 
