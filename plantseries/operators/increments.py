@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantseries import schemas
-from plantseries.functions.times import clock_time, first_day
+from plantseries.functions.times import clock_time
 from plantseries.operators.resample import by_bucket
-from plantseries.sources.stores import UpsertTable
+from plantseries.sources.stores import UpsertTable, first_day
 from plantseries.workspace import checkpoint
 
 _KEY = ["point", "date"]

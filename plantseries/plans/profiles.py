@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import with_rounded
 from plantseries.operators.catalog import distinct_members
+from plantseries.operators.clipping import sigma_clipped
 from plantseries.operators.health import spread_and_repeats
 from plantseries.operators.lab import with_lab_readings
 from plantseries.operators.outages import outside_outages
@@ -13,7 +14,6 @@ from plantseries.operators.profile import (
     percentiles,
     pooled_tails,
     running_profile,
-    sigma_clipped,
     trailing_quartiles,
     value_ranges,
 )
@@ -49,7 +49,10 @@ def profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_outside_outages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Profile every sensor without the readings of listed outages, and report it rounded under the job's name."""
+    """Profile every sensor without the readings taken during listed outages.
+
+    The CSV report ``profile_outside_outages`` is rounded; the returned numbers are not.
+    """
     tables = read_tables(spark, data_dir, "readings", "feature_catalog", "outage_periods")
     profile = checkpoint(running_profile(outside_outages(*tables)))
     report(with_rounded(profile).orderBy("point"), output_dir, "profile_outside_outages")

@@ -263,6 +263,11 @@ class AppendTable:
         return self._reader.parquet(*(version.folder for version in self.versions.finished()))
 
 
+def first_day(rows: DataFrame, time: Column | str = "date") -> date | None:
+    """The day of the earliest time in ``rows``, from which on a table must be read to update it with them."""
+    return rows.agg(calendar_day(F.min(time))).first()[0]
+
+
 def readings_store(spark: SparkSession, folder: str) -> SeriesStore:
     """Raw readings by point, in ``<folder>/readings``."""
     return SeriesStore(spark, f"{folder}/readings", schemas.STORED_READINGS)

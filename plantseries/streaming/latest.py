@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from plantseries import schemas
 from plantseries.functions.columns import all_known
 from plantseries.functions.numbers import finite, varies
-from plantseries.functions.times import first_day
 from plantseries.operators.lookup import Dimension, lookup
 from plantseries.operators.ordered import previous, with_running
-from plantseries.sources.stores import UpsertTable
+from plantseries.sources.stores import UpsertTable, first_day
 from plantseries.streaming.live import LiveTable, per_batch
 from plantseries.workspace import checkpoint
 

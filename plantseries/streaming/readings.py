@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plantseries import schemas
 from plantseries.functions.numbers import with_finite
-from plantseries.functions.times import HOUR, bucket_start, duration, epoch_seconds, first_day
+from plantseries.functions.times import HOUR, bucket_start, duration, epoch_seconds
 from plantseries.operators.delivery import bad_lines, good_readings, parse_lines
 from plantseries.operators.health import reporting_spans
 from plantseries.operators.profile import running_profile
@@ -19,7 +19,7 @@ from plantseries.operators.rules import rule_breaches
 from plantseries.operators.runs import merge_intervals
 from plantseries.settings import DEFAULTS, Settings
 from plantseries.sources.split_files import read_split_files
-from plantseries.sources.stores import UpsertTable
+from plantseries.sources.stores import UpsertTable, first_day
 from plantseries.streaming.live import LiveTable, appended, per_batch
 from plantseries.workspace import checkpoint
 

@@ -35,21 +35,24 @@ def huber_loss(residuals):
     return np.where(np.abs(residuals) <= 5, residuals**2 / 2, 5 * np.abs(residuals) - 12.5).mean()
 
 
-def ternary_minimum(function, low, high):
-    for _ in range(70):
-        left, right = low + (high - low) / 3, high - (high - low) / 3
-        low, high = (low, right) if function(left) < function(right) else (left, high)
-    return function((low + high) / 2)
+def root(falling, low, high):
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if falling(middle) > 0 else (low, middle)
+    return middle
 
 
 def assert_best_huber_line(line, x, y):
-    def best_at(slope):
+    """Compare with the line found by bisecting on the loss's derivatives, one inside the other."""
+
+    def best_residuals(slope):
         rest = y - slope * x
-        return ternary_minimum(lambda intercept: huber_loss(rest - intercept), rest.min(), rest.max())
+        return rest - root(lambda intercept: np.clip(rest - intercept, -5, 5).sum(), rest.min(), rest.max())
 
+    best_slope = root(lambda slope: np.clip(best_residuals(slope), -5, 5) @ x, -100, 100)
     assert line.n_rows == len(x)
     assert line.loss == pytest.approx(huber_loss(y - line.slope * x - line.intercept), rel=1e-10, abs=1e-10)
-    assert line.loss <= ternary_minimum(best_at, -100, 100) * (1 + 1e-10) + 1e-10
+    assert line.loss == pytest.approx(huber_loss(best_residuals(best_slope)), rel=1e-10, abs=1e-10)
 
 
 def test_robust_lines_reach_the_least_loss(spark, data_dir):
