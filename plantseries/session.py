@@ -9,6 +9,8 @@ _OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint in every batch, so checkpoints must go once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One streaming batch generates more classes than the default cache holds, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per expression makes wide frames slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -231,6 +231,7 @@ def _split_lines(rng):
         '999999999999999999,2019-03-10 02:30:00,.5,"quoted"',
         "1,2019-03-10 02:30:01,NaN,待核",
         "1,2019-03-10 02:30:02,1e999,Bad",
+        "1,2019-03-10 02:30:03,2.,stray\rreturn",
         "1000000000000000000,2019-03-10 02:30:00,1,Good",
         "-1,2019-03-10 02:30:00,1,Good",
         "1,2019-02-30 00:00:00,1,Good",

@@ -24,8 +24,8 @@ def read_parts(folder):
 def test_merged_text_holds_each_points_lines_in_order(spark, odd_dir, out):
     merged = ingest.merge_split_files(spark, odd_dir, output_dir=out)
     folder = newest(f"{out}/merged")
-    text = "".join(path.read_text("utf-8") for path in sorted(folder.glob("tag=U1.unit_load/part-*")))
-    assert text.splitlines() == [line for _, line in tuples(merged.where("point = 'U1.unit_load'"), "seq", "line")]
+    text = "".join(path.read_bytes().decode() for path in sorted(folder.glob("tag=U1.unit_load/part-*")))
+    assert text == "".join(f"{line}\n" for _, line in tuples(merged.where("point = 'U1.unit_load'"), "seq", "line"))
     assert tuples(read_merged_text(spark, str(folder)), "point", "line") == tuples(merged, "point", "line")
 
 
