@@ -22,20 +22,15 @@ WHITE_SPACE = " \t\n\v\f\r"
 
 @dataclass(frozen=True)
 class _Windows:
-    """Expressions over an array of lines, each with its ``number``, ``hash`` and ``words``."""
+    """Expressions over an array of lines, as :func:`_lines` describes them."""
 
     min_lines: int
     min_words: int
 
-    def lines_of(self, text: Column) -> Column:
-        """The lines of a text that are not blank. Words are counted only as far as they matter."""
-        trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
-
-        def described(line: Column, number: Column) -> Column:
-            words = F.size(F.split(line, r"\s+", self.min_words))
-            return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")))
-
-        return F.array_compact(F.transform(trimmed, described))
+    def covering(self, lines: Column, index: Column) -> Column:
+        """The windows that begin at or before an index and reach it."""
+        windows = F.transform(F.sequence(F.lit(0), index), lambda start: self.starting_at(lines, start))
+        return F.filter(windows, lambda window, start: start + F.array_size(window) > index)
 
     def starting_at(self, lines: Column, start: Column) -> Column:
         """The window that begins at an index, or null if too few lines follow."""
@@ -75,7 +70,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one; so the first
     occurrence of every line survives. Lines end at line feeds and are compared by a 64-bit hash, without
-    the ASCII white space around them. Blank lines do not count or interrupt a run, and go with it.
+    the ASCII white space around them. Blank lines neither count nor interrupt a run, and go with the
+    line before them.
 
     Returns every row, with the shortened ``text`` and with ``removed_lines``, the numbers from 0 of the
     lines that went. A text that loses nothing, such as a null or empty one, is unchanged. Rows without
@@ -100,7 +96,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
 def _removals(texts: DataFrame, windows: _Windows) -> DataFrame:
     """The sorted ``removed_lines`` of each ``document`` that loses any."""
     with Scratch(texts.sparkSession) as scratch:
-        lines = texts.select("document", windows.lines_of(F.col("text")).alias("lines"))
+        lines = _lines(texts, windows.min_words)
         positions = scratch.keep(lines.select("document", F.inline(windows.fingerprints(F.col("lines")))))
         shared = scratch.keep(positions.groupBy("fingerprint").agg(F.count("*").alias("size")).where("size > 1"))
         matches = attach(positions, shared, "fingerprint", "document").where(F.col("size").isNotNull())
@@ -113,16 +109,36 @@ def _removals(texts: DataFrame, windows: _Windows) -> DataFrame:
         return materialise(numbers.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("removed_lines")))
 
 
+def _lines(texts: DataFrame, min_words: int) -> DataFrame:
+    """The ``lines`` of each text that are not blank.
+
+    Each has its number as ``first``, the number of the last blank line that follows it as ``last``,
+    its ``hash``, and its ``words``, which are counted only as far as they matter.
+    """
+
+    def described(line: Column, number: Column) -> Column:
+        words = F.size(F.split(line, r"\s+", min_words)).alias("words")
+        return F.when(line != "", F.struct(number.alias("first"), F.xxhash64(line).alias("hash"), words))
+
+    def with_last(line: Column, index: Column) -> Column:
+        return line.withField("last", F.coalesce(F.get("lines", index + 1)["first"] - 1, "breaks"))
+
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    filled = texts.withColumns({"lines": F.array_compact(F.transform(trimmed, described)), "breaks": breaks})
+    return filled.select("document", F.transform("lines", with_last).alias("lines"))
+
+
 def _extended(matches: DataFrame, windows: _Windows) -> DataFrame:
-    """Extend each match by every possible number of lines upwards, and downwards until it is long enough."""
-    starts = F.sequence(F.lit(0), F.col("before"))
-    candidates = F.transform(starts, lambda start: windows.starting_at(F.col("context"), start))
-    covering = F.filter(candidates, lambda window, start: start + F.array_size(window) > F.col("before"))
-    return matches.select("document", F.explode(covering).alias("window")).select(
+    """Extend each match by every possible number of lines one way, and the other way until it is long enough."""
+    context, before = F.col("context"), F.col("before")
+    downwards = windows.covering(context, before)
+    upwards = F.transform(windows.covering(F.reverse(context), F.size(context) - before - 1), lambda run: F.reverse(run))
+    return matches.select("document", F.explode(F.array_union(downwards, upwards)).alias("lines")).select(
         "document",
-        F.xxhash64("window.hash").alias("run"),
-        F.array_min("window.number").alias("first"),
-        F.array_max("window.number").alias("last"),
+        F.xxhash64("lines.hash").alias("run"),
+        F.array_min("lines.first").alias("first"),
+        F.array_max("lines.last").alias("last"),
     )
 
 
