@@ -10,6 +10,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import batched, chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from plantseries.llm.common.ragged import Ragged
 from plantseries.llm.common.tasks import map_column
@@ -25,8 +26,10 @@ from plantseries.llm.common.words import text_or_empty
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1 << 19
-_LONGEST_REMEMBERED = 48
+# A worker remembers up to this many words, in about 200 MB.
+_REMEMBERED_WORDS = 1_300_000
+_LONGEST_REMEMBERED = 32
+_WORDS_PER_CALL = 24
 
 # The steps of a tokenizer that neither keep white space nor look across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -90,41 +93,64 @@ def with_token_ids(documents: DataFrame, encoder: DocumentEncoder) -> DataFrame:
 
 @lru_cache(maxsize=1)
 def _batch_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
-    """One encoder per worker process.
-
-    Where a word's ids cannot depend on its neighbours, each distinct word is encoded once and
-    remembered, which gives the same ids several times faster.
-    """
+    """One encoder per worker process, on one thread, as Spark already runs a task per core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if _encodes_words_apart(json.loads(definition)):
+        return _WordEncoder(tokenizer)
+
+    def one_by_one(texts: pa.Array) -> Ragged:
+        ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE) for text in texts.to_pylist()]
+        return Ragged.of_lists(pa.array(ids, pa.list_(pa.uint32())))
 
-    def packed(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE).tobytes()
+    return one_by_one
 
-    remembered = lru_cache(_REMEMBERED_WORDS)(packed)
 
-    def one_by_one(texts: pa.Array) -> Ragged:
-        strings = texts.to_numpy(zero_copy_only=False)
-        ids = [remembered(text) if len(text) <= _LONGEST_REMEMBERED else packed(text) for text in strings]
-        return Ragged.of_binary(pa.array(ids, pa.large_binary()), TOKEN_TYPE)
+class _WordEncoder:
+    """Encodes each distinct word once and remembers it, for a tokenizer that gives a word the same ids anywhere."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        # No word holds a line feed, so one can mark the end of each word in a call that encodes many.
+        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._tokenizer, self._mark = tokenizer, tokenizer.token_to_id("\n")
+        self._known: dict[str, bytes] = {}
 
-    def by_words(texts: pa.Array) -> Ragged:
+    def __call__(self, texts: pa.Array) -> Ragged:
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
-        ids = one_by_one(distinct.dictionary).take(distinct.indices.to_numpy())
+        ids = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False)).take(distinct.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
-    return by_words if _encodes_words_apart(json.loads(definition)) else one_by_one
+    def _look_up(self, words: np.ndarray) -> Ragged:
+        if len(self._known) > _REMEMBERED_WORDS:
+            # The words that came first include all the common ones.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        packed = pa.array(list(map(self._known.get, words)), pa.binary())
+        is_new = packed.is_null()
+        new_words = words[np.asarray(is_new)].tolist()
+        encoded = self._encode(new_words).to_binary()
+        pairs = zip(new_words, encoded.to_numpy(zero_copy_only=False))
+        self._known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
+        return Ragged.of_binary(pc.replace_with_mask(packed, is_new, encoded), TOKEN_TYPE)
+
+    def _encode(self, words: list[str]) -> Ragged:
+        calls = (["\n".join(some) + "\n"] for some in batched(words, _WORDS_PER_CALL))
+        encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False)[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(encodings), TOKEN_TYPE)
+        return Ragged.of_lengths(ids[ids != self._mark], np.diff(np.flatnonzero(ids == self._mark), prepend=-1) - 1)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
     normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *later = splitter.get("pretokenizers") or [splitter]
+    added = definition.get("added_tokens", [])
     return (
         first in _WORD_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
         and all(step in _WORD_NORMALIZERS for step in normalizers)
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
+        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
     )
