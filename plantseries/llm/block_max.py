@@ -15,7 +15,9 @@ class BlockMaxIndex:
     Those maxima bound what any vector of a block can score, so most blocks are never opened.
     """
 
-    def __init__(self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 128):
+    def __init__(
+        self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 128
+    ) -> None:
         """Index the postings that say: vector ``vectors[i]`` has the weight ``weights[i]`` for term ``terms[i]``."""
         self._n_blocks = int(vectors.max(initial=0)) // block_size + 1
         cells = terms.astype(np.int64) * self._n_blocks + vectors // block_size
@@ -25,7 +27,9 @@ class BlockMaxIndex:
         self._maxima = np.zeros((n_terms, self._n_blocks))
         np.maximum.at(self._maxima.reshape(-1), cells, weights)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` vectors that share a term with the query, and their dot products, largest first.
 
         Ties go to the smaller number. The vector ``without`` is passed over.

@@ -134,7 +134,8 @@ def _random_lines(hasher: StableHash, dimensions: int) -> tuple[np.ndarray, np.n
 
 
 def _digests(vectors: pa.ListArray) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(row) if len(row) else None for row in Ragged.of_lists(vectors)], pa.binary())
+    digests = [xxhash.xxh3_128_digest(row) if len(row) else None for row in Ragged.of_lists(vectors)]
+    return pa.array(digests, pa.binary())
 
 
 def _buckets(hasher: StableHash, vectors: pa.ListArray) -> pa.ListArray:
@@ -157,7 +158,7 @@ def _tiles(classes: DataFrame, tile_rows: int) -> DataFrame:
 def _links_in_tile(
     hasher: StableHash, min_cosine: float, tile: tuple[int, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """For each class with links that no earlier table holds: a class that it reaches, and the rows that it links with."""
+    """For each class with links that no earlier table holds: a class that it reaches, and how many rows it links."""
     table, _, low, high = tile
     rows = pa.concat_batches(list(batches))
     if len(rows) < 2:

@@ -47,10 +47,13 @@ def checked_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     """Tokenize and cut documents for packing, and give each piece the checksum ``ids_crc32``."""
     encoder = DocumentEncoder.from_file(vocabulary_file(WORD_VOCABULARY, tokenizer_dir), PACKED_END_ID)
     pieces = cut_pieces(with_token_ids(documents.select("doc_id", "text"), encoder))
-    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "token_ids")
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")
 
 
-def shard_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_shards: int = 8) -> DataFrame:
+def shard_documents(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_shards: int = 8
+) -> DataFrame:
     """Write the documents as ``shards`` of near-equal bytes, and list where each one went.
 
     If the output folder holds a ``slot_map`` already, that is rebalanced and saved as its next version.

@@ -52,7 +52,7 @@ class MinHash:
         return self.bands * self.band_rows
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted, distinct 64-bit shingle hashes of each text. Too few words make one shingle, and none make none."""
+        """The sorted, distinct 64-bit shingle hashes of each text. Too few words, but not none, make one shingle."""
         words = spaced_words(texts)
         # Blanks behind each text complete the shingle of a short one.
         blanks = self.shingle_words - 1

@@ -167,7 +167,8 @@ def _search_tile(
     segment = _Segment(ids[~is_query], matrix[~is_query], directions)
     centres = matrix[is_query] @ directions.T
     # The first windows hold about one entry, or are as narrow as rounding allows.
-    radius = max(np.median(np.diff(segment.arrays[0], prepend=segment.arrays[0, 0])), 1e-12 * np.abs(matrix).max(), 1e-300)
+    spacing = np.median(np.diff(segment.arrays[0], prepend=segment.arrays[0, 0]))
+    radius = max(spacing, 1e-12 * np.abs(matrix).max(), np.finfo(float).tiny)
     searches = [_Search(segment, *query, k, radius) for query in zip(ids[is_query], matrix[is_query])]
 
     running = list(range(len(searches)))

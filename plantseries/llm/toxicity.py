@@ -7,8 +7,8 @@ examples' own leave-one-out votes, turns the vote into a probability (Platt, 199
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -121,8 +121,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, n_evidence: int =
     Equally similar examples count in the order of the index. All rows and columns pass through, and
     existing columns with the two new names are replaced.
     """
-    verdict = map_column(documents.sparkSession, text_or_empty(), lambda texts: model.judge(texts, n_evidence), _VERDICT)
-    judged = documents.withColumn("score", verdict)
+    judge = partial(model.judge, n_evidence=n_evidence)
+    judged = documents.withColumn("score", map_column(documents.sparkSession, text_or_empty(), judge, _VERDICT))
     return judged.withColumns({"score": F.col("score.score"), "evidence": F.col("score.evidence")})
 
 
@@ -148,8 +148,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         coded = pa.array(words.values.view(np.int64)).dictionary_encode()
         pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + words.row_numbers())
         terms, owners = np.divmod(pairs[run_starts(pairs)], len(batch))
-        toxic = np.asarray(batch["toxic"])[owners]
-        return coded.dictionary, *(np.bincount(terms[side], minlength=len(coded.dictionary)) for side in (toxic, ~toxic))
+        toxic, n_terms = np.asarray(batch["toxic"])[owners], len(coded.dictionary)
+        return coded.dictionary, *(np.bincount(terms[side], minlength=n_terms) for side in (toxic, ~toxic))
 
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (n_toxic and n_clean):
@@ -201,7 +201,7 @@ def _indexed(sample: DataFrame, space: TermSpace, neighbours: int) -> tuple[Toxi
     """A model that is not calibrated yet, and the lot of each example in its index."""
     # Examples with the same heaviest term and a like weight share blocks, which keeps the bounds tight.
     heaviest = F.array_max(F.arrays_zip("weights", "terms"))
-    rows = sample.where(F.size("terms") > 0).select("*", heaviest["terms"].alias("top"), heaviest["weights"].alias("peak"))
+    rows = sample.where(F.size("terms") > 0).withColumns({"top": heaviest["terms"], "peak": heaviest["weights"]})
     table = rows.toArrow().sort_by([("top", "ascending"), ("peak", "descending"), ("lot", "ascending")])
     terms, weights = (Ragged.of_lists(table[name].combine_chunks()) for name in ("terms", "weights"))
     index = BlockMaxIndex(terms.row_numbers(), terms.values, weights.values, len(space.terms))
@@ -212,12 +212,17 @@ def _indexed(sample: DataFrame, space: TermSpace, neighbours: int) -> tuple[Toxi
 def _calibrated(model: ToxicityModel, sample: DataFrame, lots: list[int]) -> ToxicityModel:
     number_of = {lot: number for number, lot in enumerate(lots)}
 
-    def votes(batch: pa.RecordBatch) -> Iterator[float]:
-        vectors = (Ragged.of_lists(batch[name]) for name in ("terms", "weights"))
-        for lot, terms, weights in zip(batch["lot"].to_pylist(), *vectors):
-            yield model.vote(*model.index.nearest(terms, weights, model.neighbours, number_of[lot])) if len(terms) else 0.0
+    def votes_of_the_others(batch: pa.RecordBatch) -> Columns:
+        terms, weights = (Ragged.of_lists(batch[name]) for name in ("terms", "weights"))
+        votes = np.zeros(len(batch))
+        for row in np.flatnonzero(terms.lengths):
+            itself = number_of[batch["lot"][row].as_py()]
+            votes[row] = model.vote(*model.index.nearest(terms[row], weights[row], model.neighbours, itself))
+        return votes, batch["toxic"]
 
-    voted = map_batches(sample, lambda batch: (list(votes(batch)), batch["toxic"]), "vote DOUBLE, toxic BOOLEAN").toArrow()
+    voted = map_batches(sample, votes_of_the_others, "vote DOUBLE, toxic BOOLEAN").toArrow()
+    # A fixed order makes the curve the same to the last digit in every run.
+    voted = voted.sort_by([("vote", "ascending"), ("toxic", "ascending")])
     slope, intercept = _fit_curve(voted["vote"].to_numpy(), voted["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
 
