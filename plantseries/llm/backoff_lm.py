@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.llm.common.ragged import Ragged, positions_in, run_starts
+from plantseries.llm.common.ragged import Ragged, positions_in, ranges, run_starts, stable_order
 from plantseries.llm.common.scratch import Scratch, materialise
 from plantseries.llm.common.tasks import Columns, map_batches, map_groups, map_partitions
 from plantseries.llm.common.words import extended, plain_words, text_or_empty
@@ -28,6 +28,8 @@ from plantseries.llm.common.words import extended, plain_words, text_or_empty
 _BLOCKS = "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, vocabulary BINARY, words BINARY"
 _CELLS = "partition BIGINT, block BIGINT, ngrams BINARY, counts BINARY"
 _SCORES = "doc_id BIGINT, n_words BIGINT, n_unknown BIGINT, log10_score DOUBLE"
+# Stands for the hash where a document has too few words before a position.
+_NO_NGRAM = 0
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class NgramLayout:
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A model: one table per wave, with the sorted, packed ``ngrams`` and ``counts`` of each hash ``partition``."""
+    """A model: one table per wave, with the sorted ``ngrams`` and their ``counts`` packed by hash ``partition``."""
 
     tables: tuple[DataFrame, ...]
     layout: NgramLayout
@@ -106,17 +108,15 @@ def _blocks(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     return blocks, blocks.select(F.explode("lengths").alias("words")).agg(F.sum("words")).first()[0] or 0
 
 
-def _ngrams_of(block: pa.RecordBatch, order: int) -> tuple[Ragged, list[tuple[np.ndarray, np.ndarray]]]:
-    """A block's words, and for each n-gram length the positions at which one ends, with its hash."""
-    vocabulary = Ragged.of_binary(block["vocabulary"], np.uint64).values
-    hashes = vocabulary[Ragged.of_binary(block["words"], np.int32).values]
-    words = Ragged.of_lengths(hashes, block["lengths"].flatten().to_numpy())
-    preceding = np.arange(len(hashes)) - np.repeat(words.offsets[:-1], words.lengths)
-    ngrams = [(np.arange(len(hashes)), hashes)]
+def _ngrams_of(block: pa.RecordBatch, order: int) -> tuple[Ragged, np.ndarray]:
+    """A block's words, and in row ``n`` of a matrix the hash of each word with the ``n`` before it."""
+    vocabulary, numbers = Ragged.of_binary(block["vocabulary"], np.uint64), Ragged.of_binary(block["words"], np.int32)
+    ngrams = np.empty((order, len(numbers.values)), np.uint64)
+    ngrams[0] = vocabulary.values[numbers.values]
+    words = Ragged.of_lengths(ngrams[0], block["lengths"].flatten().to_numpy())
     for context in range(1, order):
-        hashes = extended(np.roll(hashes, 1), words.values)
-        ends = np.flatnonzero(preceding >= context)
-        ngrams.append((ends, hashes[ends]))
+        ngrams[context, 1:] = extended(ngrams[context - 1, :-1], words.values[1:])
+        ngrams[context, ranges(words.offsets[:-1], np.minimum(words.lengths, context))] = _NO_NGRAM
     return words, ngrams
 
 
@@ -126,18 +126,16 @@ def _exploded(blocks: DataFrame, layout: NgramLayout, total_words: int, wave: in
     Partitions are ranges of the hash, so in their order a block's rows list its n-grams in ascending order.
     """
     per_wave = max(math.ceil(total_words * layout.order / layout.partition_ngrams / layout.waves), 1)
-
-    def partition_of(hashes: np.ndarray, partitions: int) -> np.ndarray:
-        return (hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
+    low, high = (-(-(edge << 32) // layout.waves) << 32 for edge in (wave, wave + 1))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            hashes = np.concatenate([hashes for _, hashes in _ngrams_of(block, layout.order)[1]])
-            ngrams, counts = np.unique(hashes[partition_of(hashes, layout.waves) == wave], return_counts=True)
-            partitions = partition_of(ngrams, layout.waves * per_wave).view(np.int64)
+            hashes = _ngrams_of(block, layout.order)[1].ravel()
+            ngrams, counts = np.unique(hashes.compress((hashes >= low) & (hashes <= high - 1)), return_counts=True)
+            partitions = ((ngrams >> 32) * (layout.waves * per_wave) >> 32).view(np.int64)
             starts = run_starts(partitions)
-            packed = (Ragged(values, np.append(starts, len(ngrams))).to_binary() for values in (ngrams, counts))
-            yield partitions[starts], np.full(len(starts), block["block"][0].as_py()), *packed
+            offsets, owner = np.append(starts, len(ngrams)), np.full(len(starts), block["block"][0].as_py())
+            yield partitions[starts], owner, Ragged(ngrams, offsets).to_binary(), Ragged(counts, offsets).to_varints()
 
     return map_partitions(blocks.drop("doc_ids"), explode, _CELLS)
 
@@ -149,11 +147,12 @@ def _count_tables(blocks: DataFrame, layout: NgramLayout, total_words: int, min_
         ngrams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
             ngrams = np.concatenate([ngrams, Ragged.of_binary(batch["ngrams"], np.uint64).values])
-            counts = np.concatenate([counts, Ragged.of_binary(batch["counts"], np.int64).values])
-            order = np.argsort(ngrams)
+            counts = np.concatenate([counts, Ragged.of_varints(batch["counts"]).values])
+            order = stable_order(ngrams)
             starts = run_starts(ngrams[order])
             ngrams, counts = ngrams[order[starts]], np.add.reduceat(counts[order], starts)
-        yield key, [ngrams[counts >= min_count].tobytes()], [counts[counts >= min_count].tobytes()]
+        kept = np.flatnonzero(counts >= min_count)
+        yield key, [ngrams[kept].tobytes()], Ragged.of_lengths(counts[kept], [len(kept)]).to_varints()
 
     for wave in range(layout.waves):
         cells = _exploded(blocks, layout, total_words, wave).drop("block")
@@ -169,11 +168,11 @@ def _joined_counts(blocks: DataFrame, model: NgramCounts, scratch: Scratch) -> D
             # The model's row has no block, and so comes first.
             if batch["block"].null_count:
                 known = Ragged.of_binary(batch["ngrams"][:1], np.uint64).values
-                counts = np.append(Ragged.of_binary(batch["counts"][:1], np.int64).values, 0)
+                counts = np.append(Ragged.of_varints(batch["counts"][:1]).values, 0)
                 batch = batch[1:]
             asked = Ragged.of_binary(batch["ngrams"], np.uint64)
             found = Ragged(counts[positions_in(known, asked.values)], asked.offsets)
-            yield batch["block"], batch["partition"], found.to_binary()
+            yield batch["block"], batch["partition"], found.to_varints()
 
     waves = []
     for wave, table in enumerate(model.tables):
@@ -199,23 +198,25 @@ def _score_block(
     """Sum the word scores of a block's documents. The block's own row comes first, and then its counts."""
     rows = pa.concat_batches(list(batches))
     words, ngrams = _ngrams_of(rows[:1], order)
-    owners = words.row_numbers()
-    numbers = np.unique(np.concatenate([hashes for _, hashes in ngrams]), return_inverse=True)[1]
-    counts = Ragged.of_binary(rows["counts"], np.int64).values[numbers]
+    owners, places = words.row_numbers(), stable_order(ngrams.ravel())
+    ascending = ngrams.ravel()[places]
+    found = np.repeat(Ragged.of_varints(rows["counts"]).values, np.diff(run_starts(ascending), append=len(places)))
     corpus_words = np.full(len(words), total_words)
     if leave_out:
-        in_document = numbers * len(words) + np.concatenate([owners[ends] for ends, _ in ngrams])
-        _, places, repeats = np.unique(in_document, return_inverse=True, return_counts=True)
-        counts = np.maximum(counts - repeats[places], 0)
+        # The order is stable, so a document's occurrences of an n-gram lie side by side.
+        own = np.diff(run_starts(ascending, owners.take(places, mode="wrap")), append=len(places))
+        found -= np.repeat(own, own)
         corpus_words -= words.lengths
+    counts = np.empty(ngrams.shape, np.int64)
+    counts.put(places, found)
 
-    shorter, *longer = np.split(counts, np.cumsum([len(ends) for ends, _ in ngrams])[:-1])
-    unknown = shorter == 0
-    scores = np.where(unknown, backoff, shorter) / np.maximum(corpus_words, 1)[owners]
-    for (ends, _), found in zip(ngrams[1:], longer):
-        scores[ends] = np.where(found > 0, found / np.maximum(shorter[ends - 1], 1), backoff * scores[ends])
-        shorter = np.zeros(len(scores), np.int64)
-        shorter[ends] = found
+    unknown = counts[0] <= 0
+    scores = np.where(unknown, backoff, counts[0]) / np.maximum(corpus_words, 1)[owners]
+    for context in range(1, order):
+        has_context = ngrams[context] != _NO_NGRAM
+        np.multiply(scores, backoff, out=scores, where=has_context)
+        seen = np.flatnonzero(has_context & (counts[context] > 0))
+        scores[seen] = counts[context, seen] / counts[context - 1, seen - 1]
     yield (
         rows["doc_ids"][:1].flatten(),
         words.lengths,

@@ -2,12 +2,15 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
+# The bit of a LEB128 byte that says that another follows.
+_MORE = 128
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -35,6 +38,18 @@ class Ragged:
         """The rows of a column of numeric arrays. Null is an empty row."""
         return cls.of_lengths(column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy())
 
+    @classmethod
+    def of_varints(cls, column: pa.Array) -> "Ragged":
+        """Read what :meth:`to_varints` wrote. Null is an empty row."""
+        coded = cls.of_binary(column, np.uint8)
+        ends = np.flatnonzero(coded.values < _MORE)
+        values, unfinished = coded.values[ends].astype(np.int64), np.flatnonzero(coded.values[ends - 1] >= _MORE)
+        for back in count(1):
+            if not len(unfinished):
+                return cls(values, np.searchsorted(ends, coded.offsets))
+            values[unfinished] = values[unfinished] * _MORE + coded.values[ends[unfinished] - back] % _MORE
+            unfinished = unfinished[coded.values[ends[unfinished] - back - 1] >= _MORE]
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -64,6 +79,16 @@ class Ragged:
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
+    def to_varints(self) -> pa.Array:
+        """A binary column with each row's non-negative numbers in LEB128, which takes one byte for a small one."""
+        large = np.flatnonzero(self.values >= _MORE)
+        shifted = self.values[large, None] >> np.arange(0, int(self.values.max(initial=0)).bit_length(), 7)
+        leading, places = shifted[shifted >= _MORE], np.repeat(large, (shifted >= _MORE).sum(axis=1))
+        last = self.values.astype(np.uint8)
+        last[large] = shifted[(shifted > 0) & (shifted < _MORE)]
+        data = np.insert(last, places, leading.astype(np.uint8) | _MORE)
+        return Ragged(data, self.offsets + np.searchsorted(places, self.offsets)).to_binary()
+
     def to_lists(self) -> pa.ListArray:
         """A column of numeric arrays."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
@@ -71,7 +96,9 @@ class Ragged:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ... start + length - 1`` for each pair, one run after the other."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+    positions = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    positions += np.arange(len(positions))
+    return positions
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -83,6 +110,21 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned 64-bit hashes, several times faster than NumPy's.
+
+    Each hash's position replaces its lowest bits, so a plain sort does nearly all of the work.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    nearly = hashes[order]
+    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
+
+
 def positions_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each key stands in ``sorted_keys``, or -1."""
     if not len(sorted_keys):
