@@ -13,6 +13,13 @@ HOT_GROUPS = 1 << 15
 
 
 def attach(rows: DataFrame, groups: DataFrame, key: str, spread: str) -> DataFrame:
+    """:func:`attach_many`, or a broadcast join if there are at most ``HOT_GROUPS`` groups."""
+    if groups.count() <= HOT_GROUPS:
+        return rows.join(F.broadcast(groups), key, "left")
+    return attach_many(rows, groups, key, spread)
+
+
+def attach_many(rows: DataFrame, groups: DataFrame, key: str, spread: str) -> DataFrame:
     """Left-join ``rows`` to the facts about their group, without sending a hot group to one task.
 
     ``groups`` is a stored table of fixed-width columns with one row per ``key``; its ``size`` says how
@@ -20,10 +27,7 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, spread: str) -> DataFra
     ``HOT_GROUPS`` in number, so their facts are broadcast. Their rows, and those with a null key,
     then pass through the shuffle join of the others scattered by ``spread``.
     """
-    count, total = groups.agg(F.count("*"), F.sum("size")).first()
-    if count <= HOT_GROUPS:
-        return rows.join(F.broadcast(groups), key, "left")
-
+    total = groups.agg(F.sum("size")).first()[0] or 0
     names = [name for name in groups.columns if name != key]
     hot = groups.where(F.col("size") > total / HOT_GROUPS).select(key, F.struct(*names).alias("_hot"))
     cold = groups.select(F.col(key).alias("_route"), F.struct(*names).alias("_cold"))
@@ -33,7 +37,7 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, spread: str) -> DataFra
     return (
         rows.join(F.broadcast(hot), key, "left")
         .withColumn("_route", F.when(is_cold, F.col(key)).otherwise(scattered))
-        .join(cold, "_route", "left")
+        .join(cold.hint("merge"), "_route", "left")
         .select(*rows.columns, *(facts[name].alias(name) for name in names))
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.llm.common.scratch import Scratch, materialise
-from plantseries.llm.common.skew import attach
+from plantseries.llm.common.skew import attach_many
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -41,10 +41,13 @@ class _Windows:
         def counted(n_lines: Column, n_words: Column) -> Column:
             return F.struct(n_lines.alias("lines"), n_words.alias("words"))
 
+        def grown(run: Column, line: Column) -> Column:
+            return F.when(is_long(run), run).otherwise(counted(run["lines"] + 1, run["words"] + line["words"]))
+
         length = F.aggregate(
             F.slice(lines, start + 1, self.min_lines),
             counted(F.lit(0), F.lit(0)),
-            lambda run, line: F.when(is_long(run), run).otherwise(counted(run["lines"] + 1, run["words"] + line["words"])),
+            grown,
             lambda run: F.when(is_long(run), run["lines"]),
         )
         return F.slice(lines, start + 1, length)
@@ -90,7 +93,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
         .withField("text", F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)))
         .withField("removed_lines", F.coalesce(removed, F.array().cast("array<int>")))
     )
-    return rows.join(removals, "document", "left").select(row.alias("row")).select("row.*")
+    # Runs of line numbers compress so well that their size on disk would be no safe ground for a broadcast.
+    return rows.join(removals.hint("shuffle_hash"), "document", "left").select(row.alias("row")).select("row.*")
 
 
 def _removals(texts: DataFrame, windows: _Windows) -> DataFrame:
@@ -99,14 +103,15 @@ def _removals(texts: DataFrame, windows: _Windows) -> DataFrame:
         lines = _lines(texts, windows.min_words)
         positions = scratch.keep(lines.select("document", F.inline(windows.fingerprints(F.col("lines")))))
         shared = scratch.keep(positions.groupBy("fingerprint").agg(F.count("*").alias("size")).where("size > 1"))
-        matches = attach(positions, shared, "fingerprint", "document").where(F.col("size").isNotNull())
+        matches = attach_many(positions, shared, "fingerprint", "document").where(F.col("size").isNotNull())
 
         runs = scratch.keep(_extended(matches, windows))
         place = F.struct("document", "first")
         repeated = runs.groupBy("run").agg(F.count("*").alias("size"), F.min(place).alias("earliest")).where("size > 1")
-        later = attach(runs, scratch.keep(repeated), "run", "document").where(place > F.col("earliest"))
+        later = attach_many(runs, scratch.keep(repeated), "run", "document").where(place > F.col("earliest"))
         numbers = later.select("document", F.explode(F.sequence("first", "last")).alias("number"))
-        return materialise(numbers.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("removed_lines")))
+        removed = F.sort_array(F.collect_set("number")).alias("removed_lines")
+        return materialise(numbers.groupBy("document").agg(removed))
 
 
 def _lines(texts: DataFrame, min_words: int) -> DataFrame:
@@ -133,7 +138,8 @@ def _extended(matches: DataFrame, windows: _Windows) -> DataFrame:
     """Extend each match by every possible number of lines one way, and the other way until it is long enough."""
     context, before = F.col("context"), F.col("before")
     downwards = windows.covering(context, before)
-    upwards = F.transform(windows.covering(F.reverse(context), F.size(context) - before - 1), lambda run: F.reverse(run))
+    mirrored = windows.covering(F.reverse(context), F.size(context) - before - 1)
+    upwards = F.transform(mirrored, lambda window: F.reverse(window))
     return matches.select("document", F.explode(F.array_union(downwards, upwards)).alias("lines")).select(
         "document",
         F.xxhash64("lines.hash").alias("run"),
