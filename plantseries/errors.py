@@ -13,6 +13,10 @@ class MissingStageInput(RuntimeError):
     """A chosen stage needs a source or an earlier result that is not there."""
 
 
+class NotConverged(RuntimeError):
+    """A fit used up its passes before it met its criterion."""
+
+
 def fail_on(findings: DataFrame, problem: str) -> None:
     """Raise a :class:`DataError` that quotes a few of the findings, if there are any."""
     examples = findings.take(_EXAMPLES)

@@ -1,7 +1,8 @@
 """Sensor faults that stay within the physical bounds: frozen, noisy and drifting periods.
 
 Nothing is set per sensor. What is normal is learned from the sensor's own history, and checked
-against the other members of its feature, so that a real change in the plant is not blamed on it.
+against the other members of its feature and its unit's load, so that a real change in the plant is
+not blamed on it. A task sees the hours of one sensor or the members of one hour, never a whole feature.
 """
 
 import math
@@ -15,12 +16,17 @@ from plantseries.functions.times import HOUR, bucket_start, duration
 from plantseries.operators.bounds import breaks_bounds, with_bounds
 from plantseries.operators.catalog import distinct_members
 from plantseries.operators.health import READING_ORDER
-from plantseries.operators.lookup import Dimension, lookup
-from plantseries.operators.ordered import BLOCK, in_bounded_blocks
+from plantseries.operators.lookup import lookup
+from plantseries.operators.ordered import BLOCK, earlier, in_bounded_blocks
 from plantseries.operators.runs import find_runs, merge_intervals
+from plantseries.settings import DEFAULTS, Settings
 from plantseries.workspace import checkpoint
 
-_MEMBER = ("feature_id", "point")
+_MEMBER = ("feature_id", "unit_id", "feature", "point")
+# A sensor is active while it reads more than this share of its usual high level.
+_ACTIVE_SHARE = 0.1
+# An hourly change this many times the usual one is a step of the plant, which drift is not.
+_STEP_FACTOR = 5.0
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,8 @@ class FaultLimits:
             for at least this long.
         drift_sigmas, drift_hours: A drifting sensor's offset from its group has moved this many
             deviations, for at least this long. Its first ``drift_hours`` give the normal offset.
+        lone_sigmas, baseline_hours: A sensor without partners drifts if, apart from load and sudden
+            steps, it has moved this many times as far as it swung in its first ``baseline_hours``.
     """
 
     frozen_rows: int = 6
@@ -42,40 +50,44 @@ class FaultLimits:
     noise_hours: int = 3
     drift_sigmas: float = 3.0
     drift_hours: int = 12
+    lone_sigmas: float = 4.0
+    baseline_hours: int = 24
 
 
 def detect_faults(
-    readings: DataFrame, catalog: DataFrame, point_bounds: DataFrame, limits: FaultLimits = FaultLimits()
+    readings: DataFrame,
+    catalog: DataFrame,
+    point_bounds: DataFrame,
+    limits: FaultLimits = FaultLimits(),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The faulty periods of the catalog's sensors, from readings that all have a date and a value.
+    """The faulty periods of all sensors, from readings that all have a date and a value.
 
     Returns:
-        The feature and ``point``; ``fault``, which is ``frozen``, ``noisy``, ``drifting`` or, where
-        one of only two sensors drifts, ``diverging`` for both; ``start_at`` and ``end_at``;
-        ``n_readings``; and ``severity``, the evidence as a multiple of its limit.
+        The feature, null for a sensor outside the catalog, and ``point``; ``fault``, which is ``frozen``,
+        ``noisy``, ``drifting`` or, where one of only two sensors drifts, ``diverging`` for both;
+        ``start_at`` and ``end_at``; ``n_readings``; and ``severity``, the evidence as a multiple of its limit.
     """
-    members = Dimension(distinct_members(catalog))
-    plausible = with_bounds(lookup(readings, members, ["point"], "left_semi"), point_bounds).where(~breaks_bounds())
+    plausible = with_bounds(readings, point_bounds).where(~breaks_bounds())
     rows = in_bounded_blocks(plausible.select("point", *READING_ORDER), ["point"], READING_ORDER)
     hours = checkpoint(_hourly_behaviour(rows))
+    members = checkpoint(_in_context(hours, catalog, settings))
 
-    frozen = _frozen_periods(rows, hours, limits).join(members.rows.select(*_MEMBER), "point")
-    periods = frozen.unionByName(_periods(_against_partners(hours, members, limits), limits))
-    return periods.join(members.rows, list(_MEMBER)).select(
-        "feature_id", "unit_id", "feature", "point", "fault", "start_at", "end_at", "n_readings", "severity"
-    )
+    frozen = _unexcused(_frozen_runs(rows, hours, limits), members)
+    periods = frozen.unionByName(_periods(_scored(members, limits, settings), limits))
+    return periods.select(*_MEMBER, "fault", "start_at", "end_at", "n_readings", "severity")
 
 
 def _group() -> WindowSpec:
-    return Window.partitionBy("feature_id", "hour")
+    return Window.partitionBy("feature_id", F.when(F.col("feature_id").isNull(), F.col("point")), "hour")
 
 
 def _history() -> WindowSpec:
-    return Window.partitionBy(*_MEMBER)
+    return Window.partitionBy("feature_id", "point")
 
 
 def _at_rest(value: Column) -> Column:
-    """Stopped equipment reads a steady zero, which is no fault and says nothing about noise."""
+    """Stopped equipment reads a steady zero, which says nothing about noise or drift."""
     return value == 0
 
 
@@ -98,32 +110,63 @@ def _hourly_behaviour(rows: DataFrame) -> DataFrame:
     )
 
 
-def _frozen_periods(rows: DataFrame, hours: DataFrame, limits: FaultLimits) -> DataFrame:
+def _in_context(hours: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
+    """Give each hour its feature, the members present, the unit's ``load``, and whether a zero is ``implausible``.
+
+    It is where most partners are active, or, without partners, where the unit runs. Mills idle even then.
+    """
+    members = lookup(hours, distinct_members(catalog), ["point"], "left", spread="hour")
+    is_load = F.col("feature") == settings.load
+    loads = members.where(is_load).groupBy("unit_id", "hour").agg(F.avg("level").alias("load"))
+    size, partners = F.abs("level"), F.col("n_members") - 1
+    active_partners = F.count_if("active").over(_group()) - F.col("active").cast("int")
+    may_idle = F.col("feature").isin(*settings.feeds, *(mill.current for mill in settings.mills))
+    unit_runs = (F.col("load") >= settings.min_load) & ~may_idle
+    return (
+        members.join(loads, ["unit_id", "hour"], "left")
+        .withColumn("active", size > _ACTIVE_SHARE * F.percentile_approx(size, 0.9).over(_history()))
+        .withColumn("n_members", F.count("*").over(_group()))
+        .withColumn("implausible", F.when(partners > 0, 2 * active_partners > partners).otherwise(unit_runs))
+    )
+
+
+def _frozen_runs(rows: DataFrame, hours: DataFrame, limits: FaultLimits) -> DataFrame:
     """Runs of one value that are too long to be chance, given how often the sensor repeats anyway."""
     repeat_rate = (F.sum("n_repeats") + 1) / (F.sum("n_jumps") + 2)
-    habits = hours.groupBy("point").agg(F.sum("n_readings").alias("n_history"), repeat_rate.alias("repeat_rate"))
+    # The median hour is not swayed by the frozen ones, unless they are the sensor's habit.
+    n_jumps = F.nullif("n_jumps", F.lit(0))
+    hourly_rate = F.percentile_approx((F.col("n_repeats") + 1) / (n_jumps + 1), 0.5)
+    habits = hours.groupBy("point").agg(
+        F.sum("n_readings").alias("n_history"), F.least(repeat_rate, hourly_rate).alias("repeat_rate")
+    )
     runs = find_runs(rows, ["point"], same=["value"], min_rows=limits.frozen_rows, order=READING_ORDER)
     log_chance = F.log("n_history") + (F.col("n_rows") - 1) * F.log("repeat_rate")
     return (
-        runs.where(~_at_rest(F.col("value")))
-        .join(habits, "point")
+        runs.join(habits, "point")
         .withColumns({"fault": F.lit("frozen"), "severity": log_chance / math.log(limits.frozen_chance)})
         .where(F.col("severity") >= 1)
-        .select("point", "fault", "start_at", "end_at", F.col("n_rows").alias("n_readings"), "severity")
+        .select("point", "value", "fault", "start_at", "end_at", F.col("n_rows").alias("n_readings"), "severity")
     )
 
 
-def _against_partners(hours: DataFrame, members: Dimension, limits: FaultLimits) -> DataFrame:
-    """One row per member, hour and kind of ``fault``, with its ``severity``.
+def _unexcused(runs: DataFrame, members: DataFrame) -> DataFrame:
+    """Give frozen runs their features. A run of zeros counts only if zero is implausible for a whole hour of it."""
+    doubts = members.groupBy(*_MEMBER).agg(F.collect_list(F.when(F.col("implausible"), F.col("hour"))).alias("hours"))
+    doubted = F.exists("hours", lambda hour: hour.between(F.col("start_at"), F.col("end_at") - duration(HOUR)))
+    return runs.join(doubts, "point").where(~_at_rest(F.col("value")) | doubted).drop("value", "hours")
 
-    A feature's hours share a task; there is at most one row per member and hour of the time range.
-    """
-    rows = lookup(hours, members, ["point"], spread="hour").repartition("feature_id")
-    rows = rows.withColumn("n_members", F.count("*").over(_group()))
-    drift = F.when(F.max("n_members").over(_history()) > 2, "drifting").otherwise("diverging")
-    scored = _with_drift(_with_noise(rows, limits), limits).withColumn("drift_fault", drift)
-    return scored.selectExpr(
-        *_MEMBER, "hour", "n_readings", "stack(2, 'noisy', noise, drift_fault, drift) AS (fault, severity)"
+
+def _scored(members: DataFrame, limits: FaultLimits, settings: Settings) -> DataFrame:
+    """One row per member, hour and kind of ``fault``, with its ``severity``."""
+    most_members = F.col("most_members")
+    # The load goes where it is told to, so without a partner nothing says that it drifts.
+    own_drift = F.when(~F.col("feature").eqNullSafe(settings.load), F.col("own_drift"))
+    return (
+        _with_drift(_with_noise(_with_own_drift(members, limits), limits), limits)
+        .withColumn("most_members", F.max("n_members").over(_history()))
+        .withColumn("drift", F.when(most_members > 1, F.col("drift")).otherwise(own_drift))
+        .withColumn("drift_fault", F.when(most_members == 2, "diverging").otherwise("drifting"))
+        .selectExpr(*_MEMBER, "hour", "n_readings", "stack(2, 'noisy', noise, drift_fault, drift) AS (fault, severity)")
     )
 
 
@@ -161,6 +204,48 @@ def _with_drift(rows: DataFrame, limits: FaultLimits) -> DataFrame:
     )
 
 
+def _with_own_drift(rows: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Score how far a sensor has crept from its first hours, beyond what the load explains.
+
+    The effect of load is learned from hour-to-hour changes, in which slow drift plays no part. The
+    changes are then added up again twice, with and without the sudden ones, and both sums must depart.
+    """
+    in_order = _history().orderBy("hour")
+    moving, change = ~_at_rest(F.col("level")), F.col("change")
+
+    def since_last(name: str) -> Column:
+        known = F.when(moving, F.col(name))
+        return known - F.last(known, True).over(earlier(in_order))
+
+    def around(value: Column | str, reach: int) -> Column:
+        return F.sort_array(F.collect_list(value).over(in_order.rowsBetween(-reach, reach)))
+
+    trend = sorted_median(F.col("trend"))
+    gradual = F.when(F.abs(change - trend) > _STEP_FACTOR * F.col("usual"), trend).otherwise(change)
+    rows = (
+        rows.withColumns({"change": since_last("level"), "load_change": since_last("load")})
+        .withColumn("explained", F.regr_slope("change", "load_change").over(_history()) * F.col("load_change"))
+        .withColumn("change", change - F.zeroifnull("explained"))
+        .withColumns({"usual": F.median(F.abs(change)).over(_history()), "trend": around(change, 2)})
+        .withColumns({"course": F.sum(change).over(in_order), "creep": F.sum(gradual).over(in_order)})
+        .withColumn("is_early", change.isNotNull() & (F.count(change).over(in_order) <= limits.baseline_hours))
+    )
+    departures = []
+    for name in ("course", "creep"):
+        early = F.when(F.col("is_early"), F.col(name))
+        facts = F.struct(
+            around(name, limits.drift_hours // 2).alias("nearby"),
+            F.avg(early).over(_history()).alias("normal"),
+            F.greatest(F.stddev(early).over(_history()), F.col("usual") / MEDIAN_STEP).alias("swing"),
+        )
+        rows = rows.withColumn(name, facts)
+        departures.append(F.try_divide(sorted_median(F.col(name).nearby) - F.col(name).normal, F.col(name).swing))
+    course, creep = departures
+    return rows.withColumn(
+        "own_drift", F.when(moving & (course * creep > 0), F.least(F.abs(course), F.abs(creep)) / limits.lone_sigmas)
+    )
+
+
 def _periods(hours: DataFrame, limits: FaultLimits) -> DataFrame:
     """Join faulty hours that are at most an hour apart, and keep the periods that last."""
     faulty = hours.where(F.col("severity") >= 1).withColumns(

@@ -5,12 +5,13 @@ knows which rows are outliers. Far from there it can overshoot, while reweighted
 safe but slow. Each pass over the rows therefore tries several blends of the two and keeps the best.
 """
 
-import logging
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantseries.errors import NotConverged
 from plantseries.operators.lines import Moments
 from plantseries.operators.lookup import Dimension, lookup
 from plantseries.workspace import checkpoint
@@ -20,14 +21,15 @@ _BLENDS = (1.0, 0.1, 0.01, 1e-3, 1e-5, 1e-9)
 # A unit is done when a step would lower its mean loss by less than this share.
 _TOLERANCE = 1e-13
 
-_log = logging.getLogger(__name__)
 
-
-def fit_huber_lines(pairs: DataFrame, x: str, y: str, threshold: float, max_passes: int = 200) -> DataFrame:
+def fit_huber_lines(pairs: DataFrame, x: str, y: str, threshold: float, max_passes: int = 1_000) -> DataFrame:
     """``n_rows``, ``slope``, ``intercept`` and mean ``loss`` for every unit whose ``x`` varies.
 
     Residuals count squared up to ``threshold`` and linearly beyond it. ``pairs`` is read once per
     pass and must have no nulls.
+
+    Raises:
+        NotConverged: If some line is still improving after ``max_passes``.
     """
     start = Moments.of(F.col(x), F.col(y))
     lines = Dimension(
@@ -42,11 +44,11 @@ def fit_huber_lines(pairs: DataFrame, x: str, y: str, threshold: float, max_pass
         .where(F.col("slope").isNotNull())
     )
     finished, size_at_start = [], lines.size_bytes * len(_BLENDS)
-    for number in range(1, max_passes + 1):
-        if number == max_passes:
-            _log.warning("Some Huber fits were still improving after %d passes", max_passes)
+    for passes in count():
+        if passes == max_passes:
+            raise NotConverged(f"The line of unit {lines.rows.first().unit_id} still improves after {passes} passes")
         best = _best_line(lookup(pairs, lines, ["unit_id"], spread=y), x, y, threshold)
-        stepped = checkpoint(_next_lines(best, last_pass=number == max_passes))
+        stepped = checkpoint(_next_lines(best))
         finished.append(stepped.where("done"))
         lines = Dimension(stepped.where("NOT done"))
         if lines.is_empty:
@@ -88,7 +90,7 @@ def _best_line(rows: DataFrame, x: str, y: str, threshold: float) -> DataFrame:
     )
 
 
-def _next_lines(best: DataFrame, last_pass: bool) -> DataFrame:
+def _next_lines(best: DataFrame) -> DataFrame:
     """The candidates for the next pass, or the final line of a unit that is done."""
     pull, pull_x, loss = F.col("pull"), F.col("pull_x"), F.col("new_loss")
 
@@ -106,7 +108,7 @@ def _next_lines(best: DataFrame, last_pass: bool) -> DataFrame:
     moved = {name: F.col(name) + F.coalesce(f"step.{name}", F.lit(0.0)) for name in ("level", "slope")}
     return (
         best.withColumn("steps", F.transform(F.lit(list(_BLENDS)), step))
-        .withColumn("done", settled.eqNullSafe(True) | F.lit(last_pass))
+        .withColumn("done", settled.eqNullSafe(True))
         .withColumn("step", F.explode_outer(F.when(~F.col("done"), F.col("steps"))))
         .withColumns({**moved, "loss": loss})
         .select("unit_id", "n_rows", "centre", "level", "slope", "loss", "done")

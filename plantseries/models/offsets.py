@@ -32,15 +32,17 @@ def estimate_offsets(levels: DataFrame, penalty: float = 1.0) -> DataFrame:
 
     def solve(rows: pa.Table) -> pa.Table:
         """Nested, so that it is sent by value and executors need not have this package."""
+        rows = rows.sort_by("pattern")
         points, member = np.unique(rows["point"].to_numpy(), return_inverse=True)
-        pattern = np.unique(rows["pattern"].to_numpy(), return_inverse=True)[1]
-        hours = np.zeros((pattern.max() + 1, len(points)), dtype=np.int64)
-        hours[pattern, member] = rows["n_hours"].to_numpy()
-        shares = (hours > 0) / np.count_nonzero(hours, axis=1, keepdims=True)
-        system = np.diag(hours.sum(axis=0) + penalty) - hours.T @ shares
+        hours = rows["n_hours"].to_numpy()
+        totals = np.bincount(member, hours).astype(np.int64)
+        system = np.diag(totals + float(penalty))
+        starts = np.unique(rows["pattern"].to_numpy(), return_index=True)[1]
+        for present, together in zip(np.split(member, starts[1:]), hours[starts]):
+            system[np.ix_(present, present)] -= together / len(present)
         biases = np.linalg.solve(system, np.bincount(member, rows["excess"].to_numpy()))
         feature = rows["feature_id"][: len(points)]
-        result = pa.table({"feature_id": feature, "point": points, "n_hours": hours.sum(axis=0), "bias": biases})
+        result = pa.table({"feature_id": feature, "point": points, "n_hours": totals, "bias": biases})
         return result if len(points) > 1 else result.slice(0, 0)
 
     schema = "feature_id BIGINT, point STRING, n_hours BIGINT, bias DOUBLE"

@@ -4,29 +4,30 @@ The start is not random: rows are ranked by total feed and cut into equal bands.
 therefore repeatable, and at least as tight as grouping by total feed alone.
 """
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from plantseries.errors import NotConverged
 from plantseries.functions.columns import column
 from plantseries.functions.numbers import total
 from plantseries.workspace import checkpoint
 
 Centres = dict[int, list[float]]
 
-_log = logging.getLogger(__name__)
-
 
 def find_regimes(
-    frames: DataFrame, names: Sequence[str], n_regimes: int, tolerance: float = 0.01, max_passes: int = 100
+    frames: DataFrame, names: Sequence[str], n_regimes: int, tolerance: float = 0.01, max_passes: int = 1_000
 ) -> DataFrame:
     """Label each row with a ``regime`` and its ``distance`` from the mean of that regime's rows.
 
     Each pass is one aggregation. They end once at most a share ``tolerance`` of the rows is nearer
     to another regime's mean, and every label is in use or no regime is left to divide.
+
+    Raises:
+        NotConverged: If that has not happened after ``max_passes``.
     """
     axes = [f"x{index}" for index in range(len(names))]
     vectors = frames.select("unit_id", "date", *(column(name).alias(axis) for name, axis in zip(names, axes)))
@@ -48,7 +49,7 @@ def find_regimes(
             break
         anchors, means = centres, _means(tallies)
     else:
-        _log.warning("Regimes were still moving after %d passes", max_passes)
+        raise NotConverged(f"The regimes are still moving after {max_passes} passes")
 
     regime = F.col("regime")
     to_own_mean = [F.when(regime == label, F.expr(_squared_distance(mean, axes))) for label, mean in means.items()]

@@ -26,7 +26,6 @@ from plantseries.workspace import checkpoint
 COAL_QUALITY = ("moisture", "ash", "volatiles", "heat_value")
 
 _INFLUENCES = ("log_feed", "load", *COAL_QUALITY)
-_MIN_SHARE_OF_HOUR = 0.25
 
 
 @dataclass(frozen=True)
@@ -46,18 +45,29 @@ class ShiftLimits:
     min_score: float = 3.0
 
 
-def find_shifts(
-    frames: DataFrame, lab_results: DataFrame, settings: Settings = DEFAULTS, limits: ShiftLimits = ShiftLimits()
-) -> DataFrame:
-    """The hours at which a mill's adjusted ratio changes level and does not come back.
+def mill_levels(frames: DataFrame, lab_results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per mill and hour in which it ran: the adjusted log ratio as ``level``, and the hour's ``weight``.
+
+    An hour weighs by its running rows, as a share of those in the mill's fullest hour.
+    """
+    hours = with_latest_samples(checkpoint(_mill_hours(frames, settings)), _plausible(lab_results), COAL_QUALITY)
+    return checkpoint(_adjusted(checkpoint(hours)).select("unit_id", "mill", "date", "level", "weight"))
+
+
+def too_short_to_judge(levels: DataFrame, limits: ShiftLimits = ShiftLimits()) -> DataFrame:
+    """The mills that have run, but not long enough for two lasting levels, with their ``running_hours``."""
+    mills = levels.groupBy("unit_id", "mill").agg(F.sum("weight").alias("running_hours"))
+    return mills.withColumn("needed_hours", F.lit(2 * limits.lasting_hours)).where("running_hours < needed_hours")
+
+
+def find_shifts(levels: DataFrame, limits: ShiftLimits = ShiftLimits()) -> DataFrame:
+    """The hours at which one of :func:`mill_levels` changes and does not come back.
 
     Returns:
         ``unit_id``, ``mill`` and ``changed_at``; ``cause``, which is ``wear`` for a fall and
         ``overhaul`` for a rise; ``ratio_before`` and ``ratio_after``, both at the mill's usual
         loading and coal; their relative ``change``; and ``score``, its size in standard errors.
     """
-    hours = with_latest_samples(checkpoint(_mill_hours(frames, settings)), _plausible(lab_results), COAL_QUALITY)
-    levels = checkpoint(_adjusted(checkpoint(hours)).select("unit_id", "mill", "date", "level"))
     shift = F.col("after") - F.col("before")
     return _level_shifts(levels, _wander(levels, limits.wander_hours), limits).select(
         "unit_id",
@@ -88,7 +98,7 @@ def _mill_hours(frames: DataFrame, settings: Settings) -> DataFrame:
             F.log(F.percentile_approx("feed", 0.5)).alias("log_feed"),
             F.percentile_approx("load", 0.5).alias("load"),
         )
-        .where(F.col("n_rows") >= _MIN_SHARE_OF_HOUR * settings.steps_per_hour)
+        .withColumn("weight", F.col("n_rows") / F.max("n_rows").over(Window.partitionBy("unit_id", "mill")))
     )
 
 
@@ -107,8 +117,10 @@ def _plausible(lab_results: DataFrame) -> DataFrame:
 def _adjusted(hours: DataFrame) -> DataFrame:
     """Add ``level``: the log ratio as it would be at the mill's mean loading and coal."""
     mill = Window.partitionBy("unit_id", "mill")
+    in_order = mill.orderBy("date")
+    trust = F.sqrt(F.least("weight", F.lag("weight").over(in_order)))
     changes = hours.select(
-        *((F.col(name) - F.lag(name).over(mill.orderBy("date"))).alias(name) for name in ("log_ratio", *_INFLUENCES))
+        *((trust * (F.col(name) - F.lag(name).over(in_order))).alias(name) for name in ("log_ratio", *_INFLUENCES))
     )
     model = LinearModel.fit(checkpoint(changes.where(all_known(["log_ratio"]))), "log_ratio", _INFLUENCES)
     effects = [
@@ -122,9 +134,9 @@ def _wander(levels: DataFrame, hours: int) -> float:
     """The fleet's noise in ``level``, scaled so that a mean of ``n`` hours has the error ``wander / sqrt(n)``."""
     mill = Window.partitionBy("unit_id", "mill")
     step = (
-        levels.withColumn("stretch", F.ceil(F.row_number().over(mill.orderBy("date")) / hours))
+        levels.withColumn("stretch", F.ceil(F.sum("weight").over(mill.orderBy("date")) / hours))
         .groupBy("unit_id", "mill", "stretch")
-        .agg(F.avg("level").alias("level"))
+        .agg((F.sum(F.col("level") * F.col("weight")) / F.sum("weight")).alias("level"))
         .select(F.abs(F.col("level") - F.lag("level").over(mill.orderBy("stretch"))).alias("step"))
         .agg(F.percentile_approx("step", 0.5))
         .first()[0]
@@ -142,18 +154,19 @@ def _level_shifts(levels: DataFrame, wander: float, limits: ShiftLimits) -> Data
     def segment(rows: pa.Table) -> pa.Table:
         """Nested, so that it is sent by value and executors need not have this package."""
         rows = rows.sort_by("date")
-        sums = np.append(0.0, np.cumsum(rows["level"].to_numpy()))
+        weights = rows["weight"].to_numpy()
+        sums, hours = (np.append(0.0, np.cumsum(terms)) for terms in (weights * rows["level"].to_numpy(), weights))
 
         def compare(first: tuple, second: tuple) -> tuple:
             """The means of two ranges of hours, and the score of their difference if that is large enough."""
-            before, after = ((sums[end] - sums[start]) / (end - start) for start, end in (first, second))
-            error = wander * np.sqrt(sum(1 / (end - start) for start, end in (first, second)))
+            before, after = ((sums[end] - sums[start]) / (hours[end] - hours[start]) for start, end in (first, second))
+            error = wander * np.sqrt(sum(1 / (hours[end] - hours[start]) for start, end in (first, second)))
             return before, after, np.abs(after - before) / error * (np.abs(after - before) >= min_change)
 
         stretches, pending = [], [(0, len(rows))]
         while pending:
             start, end = pending.pop()
-            if end - start < max(lasting_hours, 2):
+            if end - start < 2 or hours[end] - hours[start] < lasting_hours:
                 continue
             cuts = np.arange(start + 1, end)
             scores = compare((start, cuts), (cuts, end))[2]
@@ -165,7 +178,7 @@ def _level_shifts(levels: DataFrame, wander: float, limits: ShiftLimits) -> Data
 
         found = np.array([(second[0], *compare(first, second)) for first, second in pairwise(stretches)]).reshape(-1, 4)
         starts, *measures = found[found[:, 3] >= min_score].T
-        shifts = rows.drop_columns("level").take(starts.astype(int))
+        shifts = rows.drop_columns(["level", "weight"]).take(starts.astype(int))
         return pa.table([*shifts.columns, *measures], names=[*shifts.column_names, "before", "after", "score"])
 
     schema = "unit_id BIGINT, mill STRING, date TIMESTAMP_NTZ, before DOUBLE, after DOUBLE, score DOUBLE"

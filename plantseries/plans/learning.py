@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantseries.functions.columns import all_known, column
-from plantseries.functions.numbers import total
+from plantseries.functions.numbers import total, with_finite
 from plantseries.models.huber import fit_huber_lines
 from plantseries.models.linear import LinearModel, Spread
 from plantseries.models.regimes import find_regimes
-from plantseries.models.wear import COAL_QUALITY, ShiftLimits, find_shifts
+from plantseries.models.wear import COAL_QUALITY, ShiftLimits, find_shifts, mill_levels, too_short_to_judge
 from plantseries.operators.coal import load_and_coal
 from plantseries.operators.lab import with_latest_samples
-from plantseries.schemas import FRAME_KEY, MEASUREMENTS
+from plantseries.schemas import ARCHIVED, FRAME_KEY, MEASUREMENTS
 from plantseries.settings import DEFAULTS, Settings
-from plantseries.sources.outputs import new_output
+from plantseries.sources.outputs import new_output, report
 from plantseries.sources.tables import read_frames, read_table
 from plantseries.workspace import checkpoint
 
@@ -90,10 +90,39 @@ def frame_anomalies(
 
 
 def mill_condition_changes(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, limits: ShiftLimits = ShiftLimits()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    limits: ShiftLimits = ShiftLimits(),
 ) -> DataFrame:
-    """Find when a mill's feed-to-current ratio shifts for good, for other reasons than load or coal."""
-    return find_shifts(read_frames(spark, data_dir), read_table(spark, data_dir, "lab_results"), settings, limits)
+    """Find when a mill's feed-to-current ratio shifts for good, for other reasons than load or coal.
+
+    The report ``mills_too_short`` lists the mills for which finding nothing means nothing.
+    """
+    levels = mill_levels(read_frames(spark, data_dir), read_table(spark, data_dir, "lab_results"), settings)
+    return _reported_shifts(levels, output_dir, limits)
+
+
+def archived_mill_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    limits: ShiftLimits = ShiftLimits(lasting_hours=120, wander_hours=48),
+) -> DataFrame:
+    """Find the lasting shifts of each mill's ratio in the months of hourly history before the frames begin."""
+    archive = with_finite(read_table(spark, data_dir, "mill_archive"), ARCHIVED)
+    unknown = {name: F.lit(None).cast("double") for name in COAL_QUALITY if name not in ARCHIVED}
+    samples = archive.withColumns({**unknown, "lab_id": F.lit(0)})
+    return _reported_shifts(mill_levels(archive, samples, settings), output_dir, limits)
+
+
+def _reported_shifts(levels: DataFrame, output_dir: str | None, limits: ShiftLimits) -> DataFrame:
+    report(too_short_to_judge(levels, limits).orderBy("unit_id", "mill"), output_dir, "mills_too_short")
+    return find_shifts(levels, limits)
 
 
 def _under_load(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

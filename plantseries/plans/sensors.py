@@ -82,4 +82,12 @@ def sensor_fault_detection(
 ) -> DataFrame:
     """Flag the periods in which a sensor is frozen, noisy or drifting while its values still look plausible."""
     readings, catalog, bounds = read_tables(spark, data_dir, "readings", "feature_catalog", "point_bounds")
-    return detect_faults(readings.where(usable(settings)), catalog, bounds, limits)
+    return detect_faults(readings.where(usable(settings)), catalog, bounds, limits, settings)
+
+
+def auxiliary_sensor_faults(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, limits: FaultLimits = FaultLimits()
+) -> DataFrame:
+    """Flag the old transmitters of the second recorder that hang, chatter or creep away, by their own history."""
+    readings, catalog, bounds = read_tables(spark, data_dir, "aux_readings", "feature_catalog", "point_bounds")
+    return detect_faults(readings.where(usable(settings)), catalog, bounds, limits, settings)

@@ -12,6 +12,7 @@ LAB_COLUMNS = ("moisture", "ash", "volatiles", "heat_value", "fly_ash", "slag")
 
 FRAME_KEY = ("unit_id", "date")
 MEASUREMENTS = ("unit_load", *FEEDS, *CURRENTS, "flue_oxygen", "steam_temp", "nox")
+ARCHIVED = ("unit_load", *FEEDS, *CURRENTS, "ash")
 FEATURES = (
     "mill_temp",
     "unit_load",
@@ -41,8 +42,10 @@ FEATURE_SERIES = "feature_id BIGINT, unit_id BIGINT, feature STRING, date TIMEST
 
 TABLES = {
     "readings": f"{STORED_READINGS}, arrived_at TIMESTAMP_NTZ",
+    "aux_readings": f"{STORED_READINGS}, arrived_at TIMESTAMP_NTZ",
     "split_lines": "file_name STRING, line_no BIGINT, line STRING, arrived_at TIMESTAMP_NTZ",
     "unit_frames": f"unit_id BIGINT, date TIMESTAMP_NTZ, {doubles(MEASUREMENTS)}",
+    "mill_archive": f"unit_id BIGINT, date TIMESTAMP_NTZ, {doubles(ARCHIVED)}",
     "lab_results": f"lab_id BIGINT, unit_id BIGINT, date TIMESTAMP_NTZ, {doubles(LAB_COLUMNS)}",
     "feature_catalog": (
         "feature_id BIGINT, unit_id BIGINT, plant STRING, feature STRING, caption STRING, "

@@ -4,11 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from plantseries import schemas
+from plantseries import NotConverged, schemas
 from plantseries.models.huber import fit_huber_lines
 from plantseries.models.regimes import find_regimes
 from plantseries.plans import common_sql, learning, sensors, sensors_sql, units_sql
-from tests.support import at, feature, frame, reading, sql, write_tables
+from tests.support import at, csv_lines, feature, frame, newest, reading, sql, tuples, write_tables
 
 KEY, FEEDS, MEASUREMENTS = ["unit_id", "date"], list(schemas.FEEDS), list(schemas.MEASUREMENTS)
 HOUR = 3_600
@@ -78,6 +78,15 @@ def test_robust_lines_where_hardly_any_row_is_an_inlier(spark):
         assert_best_huber_line(line, *units[line.unit_id])
 
 
+def test_an_unfinished_fit_is_an_error(spark):
+    scatter = np.random.default_rng(4).normal(0, 99, (200, 3))
+    rows = frame(spark, "unit_frames", [(1, at(20 * n), *values) for n, values in enumerate(scatter)])
+    with pytest.raises(NotConverged):
+        fit_huber_lines(rows, "feed_a", "feed_b", 5.0, max_passes=1)
+    with pytest.raises(NotConverged):
+        find_regimes(rows, ["feed_a", "feed_b"], 8, max_passes=2)
+
+
 def test_offsets_solve_the_full_least_squares_problem(spark, data_dir):
     expected = {}
     for feature_id, rows in sql(data_dir, sensors_sql.HOURLY_MEMBER_LEVELS).to_pandas().groupby("feature_id"):
@@ -203,6 +212,61 @@ def test_planted_sensor_faults_are_found_and_plant_changes_are_not(spark, tmp_pa
         assert at((end - 1) * HOUR) <= max(found[fault]) <= at(end * HOUR)
 
 
+def test_faults_at_zero_without_partners_and_outside_the_catalog(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    hours = np.arange(0, 120, 1 / 20)
+
+    def during(start, end):
+        return (start <= hours) & (hours < end)
+
+    def noisy(signal):
+        return signal + rng.normal(0, 0.5, len(hours))
+
+    # A made-up unit that climbs slowly, has one mill idle for a while, and stops for a night.
+    running, swing = ~during(100, 108), 5 * np.sin(hours / 4)
+    load = 300 + 60 * np.sin(hours / 3) + 1.5 * hours
+    values = {point: noisy(400 + swing) * running for point in "abc"} | {
+        "load": noisy(load) * running,
+        "feed": noisy(load / 10) * running * ~during(50, 80),
+        "follower": noisy(100 + load / 2) * running,
+        "stepper": noisy(70 + swing + 60 * (hours > 55)),
+        "creeper": noisy(70 + swing + load / 10 + 60 * np.clip(hours - 60, 0, 40) / 40) * running,
+        "dead": noisy(70 + swing) * ~during(30, 36),
+        "stray": np.where(during(40, 80), 71.0, noisy(70 + swing)),
+    }
+    values["a"][during(20, 25)] = 0.0
+    names = {"unit_load": "load", "feed_a": "feed", "x": "a b c"}
+    names |= {point: point for point in ("follower", "stepper", "creeper", "dead")}
+    rows = [reading(point, round(h * HOUR), v) for point, own in values.items() for h, v in zip(hours, own)]
+    catalog = [feature(number, *entry) for number, entry in enumerate(names.items())]
+    data = write_tables(tmp_path, readings=rows, aux_readings=rows[-len(hours) :], feature_catalog=catalog)
+
+    found = sensors.sensor_fault_detection(spark, data).groupBy("point", "feature", "fault").agg({"start_at": "min"})
+    faults = tuples(found)
+    assert [row[:3] for row in faults] == [
+        ("a", "x", "frozen"),
+        ("creeper", "creeper", "drifting"),
+        ("dead", "dead", "frozen"),
+        ("stray", None, "frozen"),
+    ]
+    assert faults[0][3] == at(20 * HOUR) and at(60 * HOUR) <= faults[1][3] <= at(75 * HOUR)
+    assert tuples(sensors.auxiliary_sensor_faults(spark, data), "point", "start_at") == [("stray", at(40 * HOUR))]
+
+
+def test_thin_hours_count_and_short_histories_are_reported(spark, tmp_path, out):
+    rng, rows = np.random.default_rng(8), []
+    for hour in range(1_000):
+        feed, ash = rng.uniform(30, 50), 25 + rng.normal() + 8 * (hour >= 700)
+        current = (10 + 0.4 * feed) * (1 + 0.008 * ash) * (1.04 if hour >= 400 else 1) + rng.normal(0, 0.1)
+        row = {"unit_id": 1, "date": at(HOUR * hour), "unit_load": 10 * feed, "feed_a": feed, "current_a": current}
+        rows.append(row | {"lab_id": hour, "ash": ash} | ({"feed_b": 40, "current_b": 30} if hour < 50 else {}))
+    data = write_tables(tmp_path, unit_frames=rows, lab_results=rows, mill_archive=rows)
+    for job in (learning.mill_condition_changes, learning.archived_mill_changes):
+        shifts = job(spark, data, output_dir=out)
+        assert tuples(shifts, "mill", "changed_at", "cause") == [("a", at(400 * HOUR), "wear")]
+        assert [line[:3] for line in csv_lines(newest(f"{out}/mills_too_short"))[1:]] == [["1", "b", "50.0"]]
+
+
 def test_planted_mill_shifts_are_told_from_load_coal_and_excursions(spark, tmp_path):
     rng = np.random.default_rng(6)
     hours = np.arange(400)
