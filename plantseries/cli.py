@@ -12,6 +12,7 @@ from plantseries.errors import DataError, MissingStageInput
 from plantseries.plans import cleaning, features, ingest, learning, lists, profiles, sensors, stages, units
 from plantseries.plans.config import load_config, load_settings
 from plantseries.session import session_builder
+from plantseries.settings import DEFAULTS
 from plantseries.sources.outputs import new_output
 from plantseries.streaming import replay
 
@@ -53,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     staged.set_defaults(command=_run_stages, chosen=[])
     staged.add_argument("config", help="TOML file with paths, schemas and settings")
     staged.add_argument("--all", action="store_true", help="choose every stage whose sources are configured")
-    staged.add_argument("--redo", action="store_true", help="also run stages that are finished")
+    staged.add_argument("--redo", action="store_true", help="also run stages that are up to date")
     staged.add_argument("--stop-after", choices=stages.STAGES, metavar="STAGE", help="end the run with this stage")
     for name, stage in stages.STAGES.items():
         switch = "--" + name.replace("_", "-")
@@ -86,8 +87,8 @@ def _run_job(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     accepted = inspect.signature(job).parameters
     keywords = {"output_dir": options.output_dir} if "output_dir" in accepted else {}
-    if options.config and "settings" in accepted:
-        keywords["settings"] = load_settings(options.config)
+    if "settings" in accepted:
+        keywords["settings"] = load_settings(options.config) if options.config else DEFAULTS
     for name in ("strict", "delivery_dir", "lab_csv", "lists_dir"):
         if value := getattr(options, name):
             if name not in accepted:

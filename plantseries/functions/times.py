@@ -4,7 +4,7 @@
 session's zone, which shifts results and breaks them around daylight-saving changes.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def clock_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def calendar_date(day: date) -> Column:
+    """A date literal, for any year."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def duration(seconds: int) -> Column:
     """An interval literal."""
     return F.expr(f"INTERVAL '{seconds:d}' SECOND")

@@ -46,7 +46,11 @@ def blanked() -> Column:
 
 def apply_bounds(readings: DataFrame, point_bounds: DataFrame, mode: str = "clamp") -> DataFrame:
     """``clamp``, ``blank`` or ``drop`` the readings that break their point's bounds."""
-    bounded = with_bounds(readings, point_bounds)
+    return within_bounds(with_bounds(readings, point_bounds), mode)
+
+
+def within_bounds(bounded: DataFrame, mode: str) -> DataFrame:
+    """:func:`apply_bounds` for readings that have their ``lo`` and ``hi`` already."""
     if mode == "drop":
         return bounded.where(~breaks_bounds()).drop("lo", "hi")
     treated = {"clamp": clamped, "blank": blanked}[mode]

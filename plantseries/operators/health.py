@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite, with_finite
 from plantseries.functions.times import DAY, bucket_start, calendar_day, duration, seconds_between
+from plantseries.operators.lookup import lookup
 from plantseries.operators.ordered import MAX_BLOCK_ROWS, in_bounded_blocks, position, previous, with_running
 from plantseries.operators.runs import RUN_ORDER, find_runs
-from plantseries.workspace import checkpoint, stash
+from plantseries.workspace import checkpoint
 
 READING_ORDER = ("date", "row_number", "value")
 
@@ -76,9 +77,9 @@ def repeated_moments(readings: DataFrame) -> DataFrame:
     """
     key = ["point", "date"]
     dated = with_finite(readings.where(F.col("date").isNotNull()), ["value"])
-    repeated = stash(dated.groupBy(key).count().where(F.col("count") > 1).select(key))
+    repeated = dated.groupBy(key).count().where(F.col("count") > 1).select(key)
     return (
-        dated.join(repeated, key, "left_semi")
+        lookup(dated, repeated, key, "left_semi", spread="row_number")
         .groupBy(key)
         .agg(
             F.count("*").alias("n_rows"),

@@ -1,15 +1,15 @@
 """A stored table of bucket means that takes in new and late readings without being rebuilt."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantseries import schemas
-from plantseries.functions.times import clock_time
-from plantseries.operators.resample import by_bucket
-from plantseries.sources.stores import UpsertTable, first_day
-from plantseries.workspace import checkpoint
+from plantseries.operators.resample import by_bucket, clean
+from plantseries.settings import Settings
+from plantseries.sources.stores import UpsertTable
+from plantseries.workspace import checkpoint, stash
 
 _KEY = ["point", "date"]
 _TOTALS = ("n_readings", "n_values", "total")
@@ -24,7 +24,7 @@ def mergeable_series(spark: SparkSession, path: str) -> UpsertTable:
 def merge_increment(table: UpsertTable, readings: DataFrame, step_seconds: int, label: str) -> bool:
     """Add cleaned ``readings`` to their buckets, unless the increment ``label`` was merged before.
 
-    The table is read from the increment's first day on, and only the increment's buckets are written.
+    Only the increment's points are read, each from its own first day on, and only its buckets are written.
 
     Returns:
         Whether the increment was new.
@@ -39,7 +39,7 @@ def merge_increment(table: UpsertTable, readings: DataFrame, step_seconds: int,
     )
     if table.exists():
         buckets = checkpoint(buckets)
-        stored = table.read(since=first_day(buckets)).select(*_KEY, F.struct(*_TOTALS, "made_by").alias("stored"))
+        stored = table.read_from(buckets, "date").select(*_KEY, F.struct(*_TOTALS, "made_by").alias("stored"))
         sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in _TOTALS}
         made_by = F.coalesce("stored.made_by", "made_by")
         buckets = buckets.join(stored, _KEY, "left").withColumns({**sums, "made_by": made_by})
@@ -47,17 +47,21 @@ def merge_increment(table: UpsertTable, readings: DataFrame, step_seconds: int,
     return True
 
 
-def merge_arrivals(table: UpsertTable, readings: DataFrame, step_seconds: int, before: datetime) -> None:
-    """Merge the readings that arrived ``before`` a time and are not in the table yet.
+def merge_arrivals(table: UpsertTable, arrivals: DataFrame, point_bounds: DataFrame, settings: Settings) -> None:
+    """Merge the raw readings that have arrived since :func:`merged_until`, reading them once.
 
-    That time is the increment's label, so the table itself records where the next one starts.
+    The increment is labelled with the time just after its last arrival, so the table itself records
+    where the next one starts.
     """
-    arrived, merged_until = F.col("arrived_at"), table.last_label()
-    if merged_until is not None:
-        if merged_until >= arrival_label(before):
-            return
-        readings = readings.where(arrived >= clock_time(datetime.fromisoformat(merged_until)))
-    merge_increment(table, readings.where(arrived < clock_time(before)), step_seconds, arrival_label(before))
+    arrivals = stash(arrivals.select("point", "date", "value", "arrived_at"))
+    if last_arrival := arrivals.agg(F.max("arrived_at")).first()[0]:
+        label = arrival_label(last_arrival + timedelta.resolution)
+        merge_increment(table, clean(arrivals, point_bounds, settings), settings.step_seconds, label)
+
+
+def merged_until(table: UpsertTable) -> datetime:
+    """The time before which all arrivals are in a table that has been written."""
+    return datetime.fromisoformat(table.last_label())
 
 
 def arrival_label(before: datetime) -> str:

@@ -15,9 +15,12 @@ from plantseries.functions.columns import column
 from plantseries.functions.numbers import total
 from plantseries.workspace import checkpoint
 
+SALT = "_salt"
+# The fewest salts. There are as many as shuffle partitions if the copies of the dimension stay small.
 SALTS = 16
 
 _FIELD_BYTES = 8
+_COPIED_BYTES_PER_PARTITION = 4 << 20
 
 
 class Dimension:
@@ -52,22 +55,44 @@ def lookup(
     """Join ``rows`` to ``dimension`` on ``keys`` without sending a hot key to one task.
 
     A dimension that fits is broadcast, and ``rows`` are not shuffled. A larger one is joined by a
-    salted shuffle: the rows of each key are dealt out by their ``spread`` column, and adaptive
-    execution splits any partition that is still too large.
+    salted shuffle: the rows of each key are dealt out by their ``spread`` column and by the
+    partition that they come from, so even copies of one row part ways.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         where: A further condition that a pair of rows must meet to match.
     """
+    lot = F.hash(spread).cast("long") + F.spark_partition_id()
+    return lookup_by_lot(rows, dimension, keys, how, lot, where=where).drop(SALT)
+
+
+def lookup_by_lot(
+    rows: DataFrame,
+    dimension: DataFrame | Dimension,
+    keys: Sequence[str],
+    how: str,
+    lot: Column,
+    *,
+    where: Column | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that keeps the rows of a key together if they have the same integer ``lot``.
+
+    Adds ``SALT``. An aggregation by the keys, ``SALT`` and more then needs no shuffle beyond that of the join.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     if not isinstance(dimension, Dimension):
         dimension = Dimension(dimension)
     if dimension.fits_broadcast:
-        return _join(rows, dimension.rows.hint("broadcast"), keys, how, where)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-    copies = dimension.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return _join(salted, copies.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
+        return _join(rows, dimension.rows.hint("broadcast"), keys, how, where).withColumn(SALT, F.lit(0))
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    affordable = partitions * _COPIED_BYTES_PER_PARTITION // max(dimension.size_bytes, 1)
+    salts = max(SALTS, min(partitions, affordable))
+    copies = dimension.rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn(SALT, F.pmod(lot, F.lit(salts)).cast("int"))
+    # Hashing a small share of the dimension spares the large side its sort.
+    return _join(salted, copies.hint("shuffle_hash" if salts <= affordable else "merge"), [*keys, SALT], how, where)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:

@@ -6,11 +6,23 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite
-from plantseries.functions.times import DAY, HOUR, bucket_start, calendar_day, clock_time
-from plantseries.operators.bounds import apply_bounds, blanked, breaks_bounds, clamped, with_bounds
+from plantseries.functions.times import DAY, HOUR, bucket_start, calendar_day, clock_time, epoch_seconds
+from plantseries.operators.bounds import (
+    apply_bounds,
+    blanked,
+    breaks_bounds,
+    clamped,
+    tightest_bounds,
+    with_bounds,
+    within_bounds,
+)
+from plantseries.operators.lookup import SALT, lookup_by_lot
 from plantseries.operators.ordered import whole
 from plantseries.settings import DEFAULTS, Settings
 
+# Where readings have to be shuffled to meet their bounds, this many successive steps travel together.
+_STEPS_PER_LOT = 45
+
 
 def in_time_range(settings: Settings = DEFAULTS) -> Column:
     """Whether ``date`` lies in the configured time range, both ends included."""
@@ -27,19 +39,32 @@ def clean(readings: DataFrame, point_bounds: DataFrame, settings: Settings = DEF
     return apply_bounds(readings.where(in_time_range(settings)), point_bounds, settings.bounds_mode)
 
 
-def by_bucket(readings: DataFrame, step_seconds: int) -> GroupedData:
+def by_bucket(readings: DataFrame, step_seconds: int, *more_keys: str) -> GroupedData:
     """Group by point and bucket; ``date`` becomes the bucket's start."""
-    return readings.withColumn("date", bucket_start("date", step_seconds)).groupBy("point", "date")
+    return readings.withColumn("date", bucket_start("date", step_seconds)).groupBy("point", "date", *more_keys)
 
 
-def bucket_means(readings: DataFrame, step_seconds: int) -> DataFrame:
+def bucket_means(readings: DataFrame, step_seconds: int, *more_keys: str) -> DataFrame:
     """The mean ``value`` and ``n_readings`` of every bucket that holds a reading."""
-    return by_bucket(readings, step_seconds).agg(F.avg("value").alias("value"), F.count("*").alias("n_readings"))
+    buckets = by_bucket(readings, step_seconds, *more_keys)
+    return buckets.agg(F.avg("value").alias("value"), F.count("*").alias("n_readings"))
 
 
 def clean_series(readings: DataFrame, point_bounds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean readings and average them per grid step. Bounds act on raw values, before the mean."""
-    return bucket_means(clean(readings, point_bounds, settings), settings.step_seconds)
+    return bounded_means(readings, tightest_bounds(point_bounds), "left", settings)
+
+
+def bounded_means(readings: DataFrame, points: DataFrame, how: str, settings: Settings) -> DataFrame:
+    """:func:`clean_series` under the ``lo`` and ``hi`` of ``points``, whose other columns are passed on.
+
+    The readings are shuffled once, whether or not ``points`` is small enough to broadcast.
+    """
+    timely = readings.where(in_time_range(settings)).select("point", "date", finite("value").alias("value"))
+    lot = F.floor(epoch_seconds("date") / (settings.step_seconds * _STEPS_PER_LOT))
+    bounded = within_bounds(lookup_by_lot(timely, points, ["point"], how, lot), settings.bounds_mode)
+    passed_on = [name for name in bounded.columns if name not in timely.columns]
+    return bucket_means(bounded, settings.step_seconds, *passed_on).drop(SALT)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

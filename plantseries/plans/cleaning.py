@@ -1,17 +1,25 @@
 """Jobs that bound, resample, filter and fill sensor series."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import with_finite
+from plantseries.functions.times import clock_time
 from plantseries.operators import grid
-from plantseries.operators.bounds import blanked, clamped, count_violations, verdict, with_bounds
-from plantseries.operators.increments import arrival_label, merge_arrivals, mergeable_series
-from plantseries.operators.lookup import Dimension, lookup
+from plantseries.operators.bounds import blanked, clamped, count_violations, tightest_bounds, verdict, with_bounds
+from plantseries.operators.increments import (
+    arrival_label,
+    merge_arrivals,
+    merge_increment,
+    mergeable_series,
+    merged_until,
+)
+from plantseries.operators.lookup import Dimension
 from plantseries.operators.outages import outside_outages
 from plantseries.operators.resample import (
+    bounded_means,
     bucket_means,
     clean,
     clean_series,
@@ -24,7 +32,7 @@ from plantseries.operators.rules import filter_by_rules, rule_impact, rule_per_p
 from plantseries.settings import DEFAULTS, Settings
 from plantseries.sources.outputs import new_output, write_parquet
 from plantseries.sources.stores import resampled_store, ruled_store
-from plantseries.sources.tables import read_table, read_tables
+from plantseries.sources.tables import current_readings, read_arrivals, read_table, read_tables
 from plantseries.workspace import output_folder, stash
 
 HISTORY_UNTIL = datetime(2019, 12, 19, 18)
@@ -39,7 +47,7 @@ def clean_and_resample(
     the job fails and the store stays as it was.
     """
     store = resampled_store(spark, output_folder(spark, output_dir))
-    store.replace(_series(spark, data_dir, settings))
+    store.replace(_series(spark, data_dir, settings, output_dir))
     return store.read()
 
 
@@ -69,7 +77,7 @@ def apply_range_rules(
 
     A point that loses every row is still recorded, so its unfiltered series is not used instead.
     """
-    series, rules = _series_of_ruled_points(spark, data_dir, settings)
+    series, rules = _series_of_ruled_points(spark, data_dir, settings, output_dir)
     store = ruled_store(spark, output_folder(spark, output_dir))
     store.replace(filter_by_rules(series, rules), keys=rules.rows)
     return store.read()
@@ -96,7 +104,7 @@ def multi_step_rollup(
 ) -> DataFrame:
     """Store the cleaned series by minute, hour and day as ``rollups``, for browsing long histories."""
     with new_output(spark, output_dir, "rollups") as folder:
-        return write_parquet(roll_up(_series(spark, data_dir, settings)), folder, ["step_seconds"])
+        return write_parquet(roll_up(_series(spark, data_dir, settings, output_dir)), folder, ["step_seconds"])
 
 
 def merge_late_readings(
@@ -115,11 +123,11 @@ def merge_late_readings(
     bucket: ``inserted``, ``updated`` or ``unchanged``.
     """
     raw, bounds = read_tables(spark, data_dir, "readings", "point_bounds")
-    readings = clean(raw, bounds, settings)
     table = mergeable_series(spark, f"{output_folder(spark, output_dir)}/mergeable_series")
-    merge_arrivals(table, readings, settings.step_seconds, history_until)
-    if last_arrival := raw.agg(F.max("arrived_at")).first()[0]:
-        merge_arrivals(table, readings, settings.step_seconds, last_arrival + timedelta.resolution)
+    if not table.exists():
+        history = clean(raw.where(F.col("arrived_at") < clock_time(history_until)), bounds, settings)
+        merge_increment(table, history, settings.step_seconds, arrival_label(history_until))
+    merge_arrivals(table, read_arrivals(spark, data_dir, merged_until(table)), bounds, settings)
 
     changed_by = F.col("changed_by")
     outcome = (
@@ -136,11 +144,16 @@ def exclude_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return outside_outages(with_finite(readings, ["value"]).drop("arrived_at"), catalog, periods)
 
 
-def _series(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return clean_series(*read_tables(spark, data_dir, "readings", "point_bounds"), settings)
+def _series(spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None = None) -> DataFrame:
+    readings = current_readings(spark, data_dir, output_dir, settings.days)
+    return clean_series(readings, read_table(spark, data_dir, "point_bounds"), settings)
 
 
-def _series_of_ruled_points(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, Dimension]:
-    readings, bounds, range_rules = read_tables(spark, data_dir, "readings", "point_bounds", "range_rules")
+def _series_of_ruled_points(
+    spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None = None
+) -> tuple[DataFrame, Dimension]:
+    bounds, range_rules = read_tables(spark, data_dir, "point_bounds", "range_rules")
     rules = Dimension(rule_per_point(range_rules))
-    return clean_series(lookup(readings, rules, ["point"], "left_semi"), bounds, settings), rules
+    ruled_points = rules.rows.select("point").join(tightest_bounds(bounds), "point", "left")
+    readings = current_readings(spark, data_dir, output_dir, settings.days)
+    return bounded_means(readings, ruled_points, "inner", settings), rules

@@ -6,11 +6,13 @@ from plantseries.plans.cleaning_sql import CLEAN_SERIES
 from plantseries.plans.common_sql import (
     ALL_READINGS,
     CONSENSUS,
+    DISTINCT_MEMBERS,
     FEEDS_OR_ZERO,
     FRAMES,
     LAB_FEATURES,
     LAB_VALUES,
     MEMBERS,
+    OUTAGES,
     PASSES_GATES,
     PASSES_RULE,
     RULES,
@@ -97,6 +99,50 @@ READINGS_AFTER_DELIVERY = f"""
 SELECT point, date, value FROM ({STORE_AFTER_DELIVERY}) UNION ALL SELECT point, date, value FROM ({LAB_VALUES})"""
 STAGED_FEATURE_TABLE = _exported(_with_samples(_fused(READINGS_AFTER_DELIVERY)))
 
+READINGS_AFTER_REFRESH = f"""
+SELECT point, date, value FROM ({STORE_AFTER_DELIVERY}) r
+WHERE NOT EXISTS (
+    SELECT 1 FROM ({MEMBERS}) m JOIN ({OUTAGES}) o USING (unit_id)
+    WHERE m.point = r.point AND r.date >= o.start_at AND r.date < o.end_at)
+UNION ALL SELECT point, date, value FROM ({LAB_VALUES})"""
+
+REFRESH_CHANGES = f"""
+WITH old_table AS ({FEATURE_TABLE}),
+new_table AS (
+    SELECT * FROM ({_exported(_fused(READINGS_AFTER_REFRESH))}) t
+    WHERE NOT EXISTS (
+        SELECT 1 FROM ({OUTAGES}) o
+        WHERE o.unit_id = t.unit_id AND t.date >= epoch(o.start_at) AND t.date < epoch(o.end_at))
+),
+old_cells AS (
+    SELECT *, true AS in_old FROM old_table UNPIVOT INCLUDE NULLS (was FOR feature IN (* EXCLUDE (unit_id, date)))
+),
+new_cells AS (
+    SELECT *, true AS in_new FROM new_table UNPIVOT INCLUDE NULLS (now FOR feature IN (* EXCLUDE (unit_id, date)))
+)
+SELECT unit_id, feature, count(*) FILTER (in_old IS NULL) AS n_gained, count(*) FILTER (in_new IS NULL) AS n_lost,
+    count(*) FILTER (in_old AND in_new) AS n_common, avg(was) AS old_avg, avg(now) AS new_avg,
+    max(abs(now - was)) AS max_change
+FROM old_cells FULL JOIN new_cells USING (unit_id, date, feature) GROUP BY ALL"""
+
+VALUE_AGES = f"""
+WITH measured AS (
+    SELECT DISTINCT feature_id, epoch(date)::BIGINT AS measured_at
+    FROM ({_after_rules(ALL_READINGS)}) JOIN ({DISTINCT_MEMBERS}) USING (point) WHERE value IS NOT NULL
+),
+wanted AS (
+    SELECT feature_id, unit_id, feature, date
+    FROM ({FEATURE_TABLE}) JOIN (SELECT DISTINCT * EXCLUDE (point) FROM ({DISTINCT_MEMBERS})) USING (unit_id)
+),
+aged AS (
+    SELECT w.*, date - measured_at AS age
+    FROM wanted w ASOF LEFT JOIN measured m ON w.feature_id = m.feature_id AND date >= measured_at
+)
+SELECT feature_id, unit_id, feature, make_timestamp(date * 1000000)::DATE AS day, count(*) AS n_rows,
+    count(*) FILTER (age = 0) AS n_measured, count(*) FILTER (age > 0) AS n_carried,
+    count(*) FILTER (age IS NULL) AS n_unseen, avg(age) AS avg_age, max(age) AS max_age
+FROM aged GROUP BY ALL"""
+
 GATED_TABLE = f"""
 WITH kept AS (
     SELECT unit_id, date, {', '.join(f'round_even({name} * 10000, 0) / 10000 AS {name}' for name in MEASUREMENTS)}

@@ -24,6 +24,8 @@ SELECT * REPLACE ({finite('value')}) FROM (
         try_cast(f[3] AS DOUBLE) AS value, nullif(f[4], '') AS status, point
     FROM ({CHECKED_LINES}) WHERE good)"""
 
+APPENDED_READINGS = f"SELECT row_number, date, value, status, point FROM ({READINGS}) UNION ALL {CONVERTED_READINGS}"
+
 DELIVERED_SERIES = resampled(CONVERTED_READINGS)
 
 STORE_AFTER_DELIVERY = f"""

@@ -21,7 +21,7 @@ from plantseries.operators.resample import usable
 from plantseries.operators.unit_state import with_unit_state
 from plantseries.settings import DEFAULTS, Settings
 from plantseries.sources.outputs import report
-from plantseries.sources.tables import read_table, read_tables
+from plantseries.sources.tables import current_readings, read_table, read_tables
 from plantseries.workspace import checkpoint
 
 
@@ -32,8 +32,9 @@ def profile_points(
 
     The CSV report ``profile`` is rounded; the returned numbers are not.
     """
-    tables = read_tables(spark, data_dir, "readings", "lab_results", "feature_catalog")
-    profile = checkpoint(value_ranges(with_lab_readings(*tables, settings)))
+    sensors = current_readings(spark, data_dir, output_dir, lab_prefix=settings.lab_prefix)
+    lab_tables = read_tables(spark, data_dir, "lab_results", "feature_catalog")
+    profile = checkpoint(value_ranges(with_lab_readings(sensors, *lab_tables, settings)))
     report(with_rounded(profile).orderBy("point"), output_dir, "profile")
     return profile
 

@@ -1,7 +1,7 @@
 """The parameters that cleaning, derivation and export share."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from plantseries import schemas
@@ -34,7 +34,9 @@ class Settings:
         idle_current: A mill is idle below this motor current and runs above it.
         min_load, min_total_feed, min_single_feed: The operating gates of the export.
         load, mills, extra_coal: The names of the columns that derivation reads and adds.
-        features: The columns of the aligned frame. ``None`` takes them from the catalog.
+        features: The columns of the aligned frame. By default they are all those of the catalog.
+        max_features: A catalog with more feature names than this is refused, as a frame that wide is
+            slow to plan. Raise it, or choose ``features``.
         lab_prefix: Marks the catalog members that come from the lab instead of a sensor.
         lab_columns: The measurements in the lab table.
     """
@@ -51,7 +53,8 @@ class Settings:
     load: str = "unit_load"
     mills: tuple[Mill, ...] = STANDARD_MILLS
     extra_coal: str = "extra_coal"
-    features: tuple[str, ...] | None = schemas.FEATURES
+    features: tuple[str, ...] | None = None
+    max_features: int = 10_000
     lab_prefix: str = "Lab."
     lab_columns: tuple[str, ...] = schemas.LAB_COLUMNS
 
@@ -65,6 +68,11 @@ class Settings:
         if not self.mills:
             raise ValueError("At least one mill is needed")
 
+    @property
+    def days(self) -> tuple[date, date]:
+        """The first and last day of the time range."""
+        return self.start.date(), self.end.date()
+
     @property
     def feeds(self) -> list[str]:
         """The feed column of every mill."""
@@ -82,3 +90,5 @@ class Settings:
 
 
 DEFAULTS = Settings()
+# For consumers that need the same columns whatever the catalog lists.
+STANDARD_COLUMNS = Settings(features=schemas.FEATURES)

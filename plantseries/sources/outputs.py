@@ -60,7 +60,11 @@ def export(rows: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
 
     The order runs through the part files by name, so a long history is still written by many tasks.
     """
-    ordered = checkpoint(rows.orderBy(*order))
+    return export_sorted(checkpoint(rows.orderBy(*order)), folder)
+
+
+def export_sorted(ordered: DataFrame, folder: str) -> DataFrame:
+    """:func:`export` for rows that are sorted and checkpointed already."""
     write_csv(ordered, f"{folder}/csv")
     return write_parquet(ordered, f"{folder}/parquet")
 

@@ -1,102 +1,54 @@
-"""Parquet tables that are updated by adding a folder, at a cost in proportion to the update.
+"""The library's updatable tables: whole series, single rows by key, and plain appends.
 
-Overwriting partitions in place would rewrite the untouched rows that share them, and lose those
-rows if the job stopped halfway. Here newer folders take precedence when the table is read.
+The Parquet reader skips data by a date but not by a zoneless timestamp. Rows are therefore stored
+with their day, and sorted by it.
 """
 
 import math
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantseries import schemas
-from plantseries.functions.times import calendar_day
-from plantseries.operators.lookup import lookup
-from plantseries.sources.versions import Version, Versions
+from plantseries.errors import fail_on
+from plantseries.functions.times import calendar_date, calendar_day
+from plantseries.operators.lookup import Dimension, lookup
+from plantseries.sources.layers import MAX_LAYERS, Layer, LayeredTable
 
-MAX_LAYERS = 32
+FILE_BYTES = 64 << 20
 
 _MAX_SHARDS = 256
 _WRITERS_PER_SHARD = 6
 _MAX_PUSHED_KEYS = 1_000
+_MAX_LATE_KEYS = 100
 
+# Which older series a layer replaces: all that occur in it, those with a placeholder row in it, or none.
+_ALL, _MARKED, _NONE = "all", "marked", "none"
 
-class _LayeredTable(ABC):
-    """The folders that make up a table, oldest first. Once there are too many, the smaller ones are merged."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, max_layers: int) -> None:
-        self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.versions = Versions(spark, path)
-        self._max_layers = max_layers
+class Compaction(NamedTuple):
+    """The data files that a store was read from before and after it was compacted."""
 
-    def exists(self) -> bool:
-        """Whether the table has ever been written."""
-        return self.last_label() is not None
+    files_before: int
+    files_after: int
 
-    def has(self, label: str) -> bool:
-        """Whether an update with this label has been applied."""
-        return self.versions.has(label)
 
-    def last_label(self) -> str | None:
-        """The label of the newest update."""
-        latest = self.versions.latest()
-        return latest and latest.label
-
-    def superseded(self) -> list[str]:
-        """The folders that have been merged into newer ones, and may be removed once no query reads them."""
-        live = self._layers()
-        return [version.folder for version in self.versions.finished() if version not in live]
-
-    @abstractmethod
-    def _resolve(self, layers: list[Version]) -> DataFrame:
-        """The rows of some successive layers that none of these layers replaces."""
-
-    @abstractmethod
-    def _write(self, rows: DataFrame, label: str, note: dict) -> None:
-        """Add a layer."""
-
-    def _add(self, rows: DataFrame, label: str) -> Version:
-        self._write(rows, label, {})
-        layers = self._layers()
-        if len(layers) > self._max_layers:
-            # A layer that outweighs all newer ones stays, so small updates do not rewrite a large history.
-            sizes = [self.versions.size(layer) for layer in layers]
-            first = next((n for n in range(len(layers) - 1) if sizes[n] <= sum(sizes[n + 1 :])), len(layers) - 2)
-            self._write(self._resolve(layers[first:]), label, {"follows": layers[first - 1].number if first else 0})
-        return layers[-1]
-
-    def _layers(self) -> list[Version]:
-        layers, wanted = [], math.inf
-        for version in self.versions.started():
-            if version.number <= wanted and self.versions.is_finished(version):
-                layers.insert(0, version)
-                wanted = self.versions.note(version).get("follows", version.number)
-        return layers
-
-    def _scan(self, version: Version, extra_columns: str) -> DataFrame:
-        schema = StructType([*self.schema, *StructType.fromDDL(extra_columns)])
-        return self.spark.read.schema(schema).parquet(version.folder).withColumn("_version", F.lit(version.number))
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
-
-
-class SeriesStore(_LayeredTable):
-    """Series that are replaced whole and can be read one by one, such as the readings of a point.
+class SeriesStore(LayeredTable):
+    """Series that are replaced whole or appended to, and can be read one by one, such as the readings of a point.
 
     A folder per series would mean millions of tiny files. Series are hashed to ``shard`` folders
-    instead and sorted within each file, so a read of one series opens one shard and skips to its
-    rows. A long series is spread over several files.
+    instead and sorted by day and series within each file, so a read of one series opens one shard,
+    and a read of some days skips the others. A long series is spread over several files.
 
     Args:
-        n_shards: For new writes; by default one per core, up to 256. With 1, rows are written as
-            they come, which saves a shuffle when they are already clustered by series.
+        n_shards: For new writes; by default one per core, up to 256.
+        clustered: The rows come clustered by series already, so they are written without a shuffle.
     """
 
     def __init__(
@@ -107,10 +59,12 @@ class SeriesStore(_LayeredTable):
         key: str = "point",
         n_shards: int | None = None,
         max_layers: int = MAX_LAYERS,
+        clustered: bool = False,
     ) -> None:
         super().__init__(spark, path, schema, max_layers)
         self.key = key
-        self._n_shards = n_shards or min(spark.sparkContext.defaultParallelism, _MAX_SHARDS)
+        self._clustered = clustered
+        self._n_shards = 1 if clustered else n_shards or min(spark.sparkContext.defaultParallelism, _MAX_SHARDS)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Replace the series that occur in ``rows`` or ``keys``; those only in ``keys`` become empty.
@@ -118,16 +72,18 @@ class SeriesStore(_LayeredTable):
         Returns:
             The new rows, as read back.
         """
-        rows = rows.select(self.schema.names)
-        if keys is not None:
-            placeholders = keys.select(self.key, F.lit(True).alias("_placeholder"))
-            rows = rows.unionByName(placeholders, allowMissingColumns=True)
-        return self._visible(self._scan_shards(self._add(rows, "")))
+        layer = self._write_shards(self._with_placeholders(rows, keys), _ALL)
+        self._add(layer, "")
+        return self._visible(self._scan_shards(layer))
 
-    def read(self, keys: Sequence[str | int] | None = None) -> DataFrame:
-        """The current rows, of all series or of the given ones."""
-        layers = self._layers()
-        return self._visible(self._resolve(layers, keys)) if layers else self._no_rows()
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows`` to their series, unless a batch with this label is already there."""
+        if not self.has(label):
+            self._add(self._write_shards(rows.select(self.schema.names), _NONE), label)
+
+    def read(self, keys: Sequence[str | int] | None = None, days: tuple[date, date] | None = None) -> DataFrame:
+        """The current rows, of all series or of the given ones, and of all time or from one day to another."""
+        return self._resolve(self._layers(), keys, days)
 
     def read_listed(self, listed: DataFrame) -> DataFrame:
         """The series whose key occurs in ``listed``. A short list is pushed down to the files."""
@@ -139,21 +95,71 @@ class SeriesStore(_LayeredTable):
 
     def keys(self) -> DataFrame:
         """The key of every series ever written, including the empty ones."""
-        layers = [self._scan_shards(version).select(self.key) for version in self._layers()]
-        return reduce(DataFrame.union, layers, self._no_rows().select(self.key)).distinct()
+        layers = [self._scan_shards(layer).select(self.key) for layer in self._layers()]
+        return _union([self._no_rows().select(self.key), *layers]).distinct()
+
+    def others_in(self, base: DataFrame) -> DataFrame:
+        """The rows of ``base`` whose series this store does not have."""
+        return lookup(base.select(self.schema.names), self.keys(), [self.key], "left_anti")
 
     def laid_over(self, base: DataFrame) -> DataFrame:
         """``base``, with every series that this store has, even an empty one, taken from here instead."""
-        return lookup(base.select(self.schema.names), self.keys(), [self.key], "left_anti").union(self.read())
+        return self.others_in(base).union(self.read())
 
-    def _resolve(self, layers: list[Version], keys: Sequence[str | int] | None = None) -> DataFrame:
-        scans = [self._scan_shards(layer, keys) for layer in layers]
-        *older, rows = scans
-        if older:
-            newest = reduce(DataFrame.union, scans[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
-            replaced = F.col("_version") < F.col("_newest")
-            rows = rows.union(lookup(reduce(DataFrame.union, older), newest, [self.key], "left_anti", where=replaced))
-        return rows.drop("shard", "_version")
+    def compact(self, file_bytes: int = FILE_BYTES) -> Compaction:
+        """Rewrite the layers that consist of small files, and leave compact ones alone.
+
+        New files take over only if every series has as many rows in them as in the old ones, so a
+        compaction that fails or is stopped changes nothing, and can be run again. The old files
+        stay until :meth:`remove_superseded`.
+        """
+        files = {layer.number: self._count_files(layer) for layer in self._layers()}
+
+        def is_compact(layer: Layer) -> bool:
+            return layer.facts.get("compact", False) or 0 < files[layer.number] <= 4 * layer.size / file_bytes
+
+        for compact, run in groupby(self._layers(), is_compact):
+            old = list(run)
+            writers = max(math.ceil(sum(layer.size for layer in old) / self._n_shards / file_bytes), 1)
+            if compact or (len(old) == 1 and files[old[0].number] <= self._n_shards * writers):
+                continue
+            new = self._merged(old, writers, compact=True)
+            signed = (self._resolve(side).withColumn("n", F.lit(sign)) for side, sign in ((old, -1), ([new], 1)))
+            differences = _union(signed).groupBy(self.key).agg(F.sum("n").alias("gained")).where("gained != 0")
+            fail_on(differences, f"Compacting {self.path} would change its row counts")
+            self._substitute(old, new)
+        return Compaction(sum(files.values()), sum(map(self._count_files, self._layers())))
+
+    def _resolve(
+        self, layers: Sequence[Layer], keys: Sequence[str | int] | None = None, days: tuple[date, date] | None = None
+    ) -> DataFrame:
+        """The rows of some successive layers that none of these layers replaces."""
+        scans = [self._scan_shards(layer, keys).withColumn("_place", F.lit(n)) for n, layer in enumerate(layers)]
+        replacing = [n for n, layer in enumerate(layers) if n > 0 and layer.facts["replaces"] != _NONE]
+        rows = [scan.where(F.col("_day").between(*map(calendar_date, days))) for scan in scans] if days else scans
+        if replacing:
+            replaced = _union(self._replacing_rows(layers[n], scans[n]) for n in replacing)
+            newest = replaced.groupBy(self.key).agg(F.max("_place").alias("_newest"))
+            older, rest = _union(rows[: replacing[-1]]), rows[replacing[-1] :]
+            rows = [lookup(older, newest, [self.key], "left_anti", where=F.col("_place") < F.col("_newest")), *rest]
+        return self._visible(_union(rows)) if rows else self._no_rows()
+
+    def _merged(self, layers: Sequence[Layer], writers: int = _WRITERS_PER_SHARD, **facts: bool) -> Layer:
+        replacing = [layer for layer in layers if layer.facts["replaces"] != _NONE]
+        if not replacing:
+            return self._write_shards(self._resolve(layers), _NONE, writers, **facts)
+        keys = _union(self._replacing_rows(layer, self._scan_shards(layer)) for layer in replacing).select(self.key)
+        rows = self._with_placeholders(self._resolve(layers), keys.distinct())
+        return self._write_shards(rows, _MARKED, writers, **facts)
+
+    def _replacing_rows(self, layer: Layer, scan: DataFrame) -> DataFrame:
+        return scan.where("_placeholder") if layer.facts["replaces"] == _MARKED else scan
+
+    def _with_placeholders(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        rows = rows.select(self.schema.names)
+        if keys is None:
+            return rows
+        return rows.unionByName(keys.select(self.key, F.lit(True).alias("_placeholder")), allowMissingColumns=True)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("_placeholder").isNull()).select(self.schema.names)
@@ -161,35 +167,39 @@ class SeriesStore(_LayeredTable):
     def _shard(self, key: Column, n_shards: int) -> Column:
         return F.pmod(F.hash(key.cast(self.schema[self.key].dataType)), F.lit(n_shards))
 
-    def _scan_shards(self, version: Version, keys: Sequence[str | int] | None = None) -> DataFrame:
-        rows = self._scan(version, "_placeholder BOOLEAN, shard INT")
+    def _count_files(self, layer: Layer) -> int:
+        return len(self._scan_shards(layer).inputFiles())
+
+    def _scan_shards(self, layer: Layer, keys: Sequence[str | int] | None = None) -> DataFrame:
+        rows = self._scan(layer, "_placeholder BOOLEAN, _day DATE, shard INT")
         if keys is None:
             return rows
-        n_shards = self.versions.note(version)["shards"]
+        n_shards = layer.facts["shards"]
         if len(keys) < n_shards:
             rows = rows.where(F.col("shard").isin([self._shard(F.lit(key), n_shards) for key in keys]))
         return rows.where(F.col(self.key).isin(list(keys)))
 
-    def _write(self, rows: DataFrame, label: str, note: dict) -> None:
-        with self.versions.writing(label, {**note, "shards": self._n_shards}) as folder:
-            if self._n_shards == 1:
-                rows.write.parquet(f"{folder}/shard=0")
-            else:
-                writer = F.pmod(F.hash("date"), F.lit(_WRITERS_PER_SHARD))
-                (
-                    rows.withColumns({"shard": self._shard(F.col(self.key), self._n_shards), "_writer": writer})
-                    .hint("rebalance", "shard", "_writer")
-                    .drop("_writer")
-                    .sortWithinPartitions("shard", self.key, "date")
-                    .write.partitionBy("shard")
-                    .parquet(folder)
-                )
-
-
-class UpsertTable(_LayeredTable):
+    def _write_shards(self, rows: DataFrame, replaces: str, writers: int = _WRITERS_PER_SHARD, **facts: bool) -> Layer:
+        facts |= {"replaces": replaces, "shards": self._n_shards}
+        if self._clustered:
+            return self._write(rows.withColumn("_day", calendar_day("date")).write, **facts)
+        writer = F.pmod(F.hash("date").cast("long") + F.spark_partition_id(), F.lit(writers))
+        dealt = {"shard": self._shard(F.col(self.key), self._n_shards), "_writer": writer}
+        arranged = (
+            rows.withColumns(dealt)
+            .hint("rebalance", *dealt)
+            .drop("_writer")
+            .withColumn("_day", calendar_day("date"))
+            .sortWithinPartitions("shard", "_day", self.key, "date")
+        )
+        return self._write(arranged.write.partitionBy("shard"), **facts)
+
+
+class UpsertTable(LayeredTable):
     """Rows that are inserted or updated one by one, by a unique key without nulls.
 
     Args:
+        key: Its first column names the series that a row belongs to.
         merge: Aggregates that make one row of all that were written for a key, one for each other
             column and named like it. Without them, the row written last stands.
         time: The timestamp by whose day reads can skip data. An update may only move it forward.
@@ -211,61 +221,81 @@ class UpsertTable(_LayeredTable):
         self._time = time
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or update ``rows``, of which there must be one per key."""
-        self._add(rows.select(self.schema.names), label)
+        """Insert or update ``rows``, of which there must be one per key, unless this label was applied before."""
+        if not self.has(label):
+            self._add(self._write_sorted(rows.select(self.schema.names)), label)
 
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows, or those whose ``time`` lies on or after a day."""
-        layers = self._layers()
-        return self._resolve(layers, since) if layers else self._no_rows()
-
-    def _resolve(self, layers: list[Version], since: date | None = None) -> DataFrame:
-        scans = [self._scan(layer, "_day DATE") for layer in layers]
-        if since is not None:
-            scans = [scan.where(F.col("_day") >= since) for scan in scans]
-        if len(scans) == 1:
-            return scans[0].select(self.schema.names)
-        if self._merge:
-            return reduce(DataFrame.union, scans).groupBy(self.key).agg(*self._merge).select(self.schema.names)
-        return self._last_written(scans).select(self.schema.names)
+        scans = self._scans(self._layers())
+        return self._resolve([scan.where(F.col("_day") >= calendar_date(since)) for scan in scans] if since else scans)
 
-    def _last_written(self, scans: list[DataFrame]) -> DataFrame:
-        """An anti join, which leaves the bulk of the table unshuffled while the updates are small."""
-        older = reduce(DataFrame.union, scans[:-1]).alias("older")
-        newer = reduce(DataFrame.union, scans[1:]).select(*self.key, "_version").alias("newer")
+    def read_from(self, rows: DataFrame, since: Column | str | None = None) -> DataFrame:
+        """The current rows of the series in ``rows``, each from the day of its own earliest ``since`` on, or whole.
+
+        The few series that reach furthest back are named in the scan's filter, so that one late
+        series does not make all others be read from its day.
+        """
+        series, day = F.col(self.key[0]), F.col("_day")
+        first_day = calendar_date(date.min) if since is None else calendar_day(F.min(since))
+        starts = Dimension(rows.groupBy(series).agg(first_day.alias("_since")))
+        if starts.is_empty:
+            return self._no_rows()
+        earliest = starts.rows.orderBy("_since").take(_MAX_LATE_KEYS + 1)
+        pushed = day >= calendar_date(earliest[-1][1]) if len(earliest) > _MAX_LATE_KEYS else F.lit(False)
+        for start, named in groupby(earliest, key=lambda row: row[1]):
+            pushed |= series.isin([name for name, _ in named]) & (day >= calendar_date(start))
+
+        def wanted(scanned: DataFrame) -> DataFrame:
+            in_reach = day >= F.col("_since")
+            return lookup(scanned.where(pushed), starts, self.key[:1], "left_semi", where=in_reach, spread=self._time)
+
+        return self._resolve(self._scans(self._layers()), wanted)
+
+    def _scans(self, layers: Sequence[Layer]) -> list[DataFrame]:
+        return [self._scan(layer, "_day DATE").withColumn("_place", F.lit(n)) for n, layer in enumerate(layers)]
+
+    def _resolve(
+        self, scans: list[DataFrame], wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """One row per key, of the rows that ``wanted`` lets through before anything is merged."""
+        if len(scans) < 2:
+            return wanted(scans[0]).select(self.schema.names) if scans else self._no_rows()
+        if self._merge:
+            return wanted(_union(scans)).groupBy(self.key).agg(*self._merge).select(self.schema.names)
+        # An anti join leaves the bulk of the table unshuffled while the updates are small.
+        older = wanted(_union(scans[:-1])).alias("older")
+        newer = wanted(_union(scans[1:])).select(*self.key, "_place").alias("newer")
         same_key = [F.col(f"older.{name}") == F.col(f"newer.{name}") for name in self.key]
-        replaced = [*same_key, F.col("older._version") < F.col("newer._version")]
-        return older.join(newer, replaced, "left_anti").union(scans[-1])
+        replaced = [*same_key, F.col("older._place") < F.col("newer._place")]
+        return older.join(newer, replaced, "left_anti").union(wanted(scans[-1])).select(self.schema.names)
+
+    def _merged(self, layers: Sequence[Layer]) -> Layer:
+        return self._write_sorted(self._resolve(self._scans(layers)))
 
-    def _write(self, rows: DataFrame, label: str, note: dict) -> None:
+    def _write_sorted(self, rows: DataFrame) -> Layer:
         if self._time is not None:
-            # The Parquet reader skips data by a date, but not by a zoneless timestamp.
-            rows = rows.withColumn("_day", calendar_day(self._time)).sortWithinPartitions("_day")
-        with self.versions.writing(label, note) as folder:
-            rows.write.parquet(folder)
+            rows = rows.withColumn("_day", calendar_day(self._time)).sortWithinPartitions("_day", self.key[0])
+        return self._write(rows.write)
 
 
-class AppendTable:
+class AppendTable(LayeredTable):
     """Rows that are only ever added, each labelled batch of them once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
-        self._reader = spark.read.schema(schema)
-        self.versions = Versions(spark, path)
-
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a batch with this label is already there."""
-        if not self.versions.has(label):
-            with self.versions.writing(label) as folder:
-                rows.write.parquet(folder)
+        if not self.has(label):
+            self._add(self._write(rows.write), label)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._reader.parquet(*(version.folder for version in self.versions.finished()))
+        return self._rows(self._layers())
 
+    def _rows(self, layers: Sequence[Layer]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(self._folder(layer.number) for layer in layers))
 
-def first_day(rows: DataFrame, time: Column | str = "date") -> date | None:
-    """The day of the earliest time in ``rows``, from which on a table must be read to update it with them."""
-    return rows.agg(calendar_day(F.min(time))).first()[0]
+    def _merged(self, layers: Sequence[Layer]) -> Layer:
+        return self._write(self._rows(layers).hint("rebalance").write)
 
 
 def readings_store(spark: SparkSession, folder: str) -> SeriesStore:
@@ -284,5 +314,9 @@ def ruled_store(spark: SparkSession, folder: str) -> SeriesStore:
 
 
 def feature_store(spark: SparkSession, folder: str) -> SeriesStore:
-    """Feature series by ``feature_id``, in ``<folder>/features``. Fusion delivers them clustered."""
-    return SeriesStore(spark, f"{folder}/features", schemas.FEATURE_SERIES, "feature_id", n_shards=1)
+    """Feature series by ``feature_id``, in ``<folder>/features``."""
+    return SeriesStore(spark, f"{folder}/features", schemas.FEATURE_SERIES, "feature_id", clustered=True)
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)

@@ -1,9 +1,15 @@
 """The input tables, read under their declared schemas."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantseries import schemas
 from plantseries.functions.numbers import with_finite
+from plantseries.functions.times import calendar_date, clock_time
+from plantseries.sources.stores import readings_store
+from plantseries.workspace import hadoop_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +25,47 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived wide frames, with null for every missing measurement as frame operators expect."""
     return with_finite(read_table(spark, data_dir, "unit_frames"), schemas.MEASUREMENTS)
+
+
+def current_readings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: tuple[date, date] | None = None,
+    lab_prefix: str | None = None,
+) -> DataFrame:
+    """The readings after ingest: a point that a ``readings`` store holds comes from there, any other from the table.
+
+    The store in ``output_dir`` goes before one in ``data_dir``, and with a store the table may be absent.
+
+    Args:
+        days: The first and last day that the caller needs. The stores skip all others.
+        lab_prefix: Leave out the stores' lab points, for a caller that adds the lab's current samples itself.
+    """
+    stores = [readings_store(spark, folder) for folder in dict.fromkeys([data_dir, output_dir or data_dir])]
+    stores = [store for store in stores if store.exists()]
+    files, table = hadoop_path(spark, f"{data_dir}/readings.parquet")
+    has_table = files.exists(table) or not stores
+    readings = read_table(spark, data_dir, "readings").drop("arrived_at") if has_table else None
+    for store in stores:
+        stored = store.read(days=days)
+        if lab_prefix is not None:
+            stored = stored.where(~F.col("point").startswith(lab_prefix))
+        readings = stored if readings is None else store.others_in(readings).union(stored)
+    return readings
+
+
+def read_arrivals(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
+    """The readings that arrived at or after a time.
+
+    Parquet files cannot be skipped by ``arrived_at`` itself. If the table is partitioned or sorted by
+    a date column ``arrival_day``, the earlier days are not read.
+    """
+    day = F.col("arrival_day")
+    return (
+        spark.read.schema(f"{schemas.TABLES['readings']}, arrival_day DATE")
+        .parquet(f"{data_dir}/readings.parquet")
+        .where(day.isNull() | (day >= calendar_date(since.date())))
+        .where(F.col("arrived_at") >= clock_time(since))
+        .drop("arrival_day")
+    )

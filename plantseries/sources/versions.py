@@ -6,12 +6,11 @@ have one writer at a time.
 """
 
 import json
-import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
-from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,15 +19,12 @@ from plantseries.workspace import hadoop_path
 
 MARKER = "_FINISHED"
 
-_FOLDER_NAME = re.compile(r"(\d{6,})(?:-(.+))?")
-
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write: its place in the sequence, the writer's label for it, and its folder."""
+    """One write: its place in the sequence, and its folder."""
 
     number: int
-    label: str
     folder: str
 
 
@@ -40,20 +36,12 @@ class Versions:
         self._files, self._root = hadoop_path(spark, self.path)
 
     @contextmanager
-    def writing(self, label: str = "", note: Any = None) -> Iterator[str]:
+    def writing(self, note: Any = None) -> Iterator[str]:
         """Yield the next folder, and mark it as finished, with a JSON ``note``, if no error occurs."""
         number = max((version.number for version in self.started()), default=0) + 1
-        folder = f"{self.path}/{number:06d}" + (f"-{quote(label, safe='')}" if label else "")
+        folder = f"{self.path}/{number:06d}"
         yield folder
-        marker = self._marker_of(folder)
-        draft = marker.suffix(".draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, marker):
-            raise OSError(f"Could not mark {folder} as finished")
+        write_json(self._files, self._marker_of(folder), note)
 
     def finished(self) -> Iterator[Version]:
         """The finished versions, newest first."""
@@ -63,28 +51,15 @@ class Versions:
         """The newest finished version."""
         return next(self.finished(), None)
 
-    def has(self, label: str) -> bool:
-        """Whether a version with this label was ever finished."""
-        return any(version.label == label and self.is_finished(version) for version in self.started())
-
     def note(self, version: Version) -> Any:
         """What the writer of a finished version noted about it."""
-        stream = self._files.open(self._marker_of(version.folder))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def size(self, version: Version) -> int:
-        """The bytes in a version's folder."""
-        return self._files.getContentSummary(self._marker_of(version.folder).getParent()).getLength()
+        return read_json(self._files, self._marker_of(version.folder))
 
     def started(self) -> list[Version]:
         """All versions, finished or not, newest first."""
         entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
-        names = filter(None, (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
-        versions = (Version(int(name[1]), unquote(name[2] or ""), f"{self.path}/{name[0]}") for name in names)
-        return sorted(versions, reverse=True)
+        names = filter(str.isdecimal, (entry.getPath().getName() for entry in entries))
+        return sorted((Version(int(name), f"{self.path}/{name}") for name in names), reverse=True)
 
     def is_finished(self, version: Version) -> bool:
         """Whether the version's writer got to its end."""
@@ -92,3 +67,24 @@ class Versions:
 
     def _marker_of(self, folder: str) -> JavaObject:
         return self._root.suffix(f"{folder.removeprefix(self.path)}/{MARKER}")
+
+
+def write_json(files: JavaObject, path: JavaObject, content: Any) -> None:
+    """Write a new small file that appears whole or not at all."""
+    draft = path.suffix(f".{uuid.uuid4().hex[:12]}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    if files.exists(path) or not files.rename(draft, path):
+        raise OSError(f"Could not create {path}; is there another writer?")
+
+
+def read_json(files: JavaObject, path: JavaObject) -> Any:
+    """Read what :func:`write_json` wrote."""
+    stream = files.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()

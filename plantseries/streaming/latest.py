@@ -8,7 +8,7 @@ from plantseries.functions.columns import all_known
 from plantseries.functions.numbers import finite, varies
 from plantseries.operators.lookup import Dimension, lookup
 from plantseries.operators.ordered import previous, with_running
-from plantseries.sources.stores import UpsertTable, first_day
+from plantseries.sources.stores import UpsertTable
 from plantseries.streaming.live import LiveTable, per_batch
 from plantseries.workspace import checkpoint
 
@@ -64,11 +64,11 @@ def _disturbed_points(moments: DataFrame, known: DataFrame) -> DataFrame:
 
 def _recall(history: UpsertTable, points: Dimension) -> DataFrame:
     """The moments of some points from ``since`` on, or all of them where those show no change of value."""
-    recent = checkpoint(lookup(history.read(first_day(points.rows, "since")), points, ["point"], "left_semi"))
+    recent = checkpoint(history.read_from(points.rows, "since"))
     steady = Dimension(recent.groupBy("point").agg(varies("value").alias("varies")).where("NOT varies"))
     if steady.is_empty:
         return recent
-    whole = checkpoint(lookup(history.read(), steady, ["point"], "left_semi"))
+    whole = checkpoint(history.read_from(steady.rows))
     return lookup(recent, steady, ["point"], "left_anti").unionByName(whole)
 
 

@@ -1,38 +1,27 @@
-"""Live tables over a stream of readings or of export files.
+"""Live tables over a stream of readings.
 
-Where a result has one small state per key, or a limit on lateness, Spark's own streaming
-aggregation holds the state. Where any reading, however late, may change an old result, the state
-is a stored table, of which a batch reads only the part that it can affect.
+Where a result has one small state per key, Spark's own streaming aggregation holds the state. Where
+any reading, however late, may change an old result, the state is a stored table, of which a batch
+reads only the part that it can affect.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantseries import schemas
 from plantseries.functions.numbers import with_finite
-from plantseries.functions.times import HOUR, bucket_start, duration, epoch_seconds
-from plantseries.operators.delivery import bad_lines, good_readings, parse_lines
+from plantseries.functions.times import HOUR, duration
 from plantseries.operators.health import reporting_spans
 from plantseries.operators.profile import running_profile
-from plantseries.operators.resample import clean, in_time_range, usable
+from plantseries.operators.resample import by_bucket, clean, in_time_range, usable
 from plantseries.operators.rules import rule_breaches
 from plantseries.operators.runs import merge_intervals
 from plantseries.settings import DEFAULTS, Settings
-from plantseries.sources.split_files import read_split_files
-from plantseries.sources.stores import UpsertTable, first_day
+from plantseries.sources.stores import UpsertTable
 from plantseries.streaming.live import LiveTable, appended, per_batch
 from plantseries.workspace import checkpoint
 
 
-def converted_files(spark: SparkSession, delivery_dir: str, folder: str, schema: str = schemas.SPLIT_LINE) -> LiveTable:
-    """Watch ``delivery_dir``, and append each new file's lines to ``readings`` or to ``quarantine``."""
-    # By default Spark would pass over a file that is copied in with a time stamp more than a week old.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    parsed = parse_lines(read_split_files(reader, delivery_dir), schema)
-    good, bad = appended(good_readings(parsed), folder, "readings"), appended(bad_lines(parsed), folder, "quarantine")
-    return LiveTable([*good.writers, *bad.writers], good.read)
-
-
 def resampled_series(
     readings: DataFrame,
     point_bounds: DataFrame,
@@ -42,36 +31,33 @@ def resampled_series(
 ) -> LiveTable:
     """Keep bounded bucket means in ``buckets``; readings delayed beyond the limit go to ``late_readings``.
 
-    Readings must come in order of arrival. A bucket then leaves the state once no reading within
-    the limit can still reach it.
+    Only a reading's own delay decides. Each batch adds its totals to the table once, so there is no
+    watermark, and a backlog counts in whatever order its files land.
     """
     too_late = F.col("arrived_at") - F.col("date") > duration(max_delay_seconds)
-    # A clock that runs ahead must not push the watermark past readings that are still due. Readings
-    # from the future are therefore timed by their arrival, and form further parts of their bucket.
-    event_time = F.timestamp_seconds(epoch_seconds(F.least("date", "arrived_at")))
-    parts = (
-        clean(readings.where(~too_late), point_bounds, settings)
-        .withColumn("date", bucket_start("date", settings.step_seconds))
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", f"{max_delay_seconds + settings.step_seconds + 1} seconds")
-        .groupBy("point", "date", "event_time")
-        .agg(F.sum("value").alias("total"), F.count("value").alias("n_values"), F.count("*").alias("n_readings"))
-    )
-    table = UpsertTable(readings.sparkSession, f"{folder}/buckets", parts.schema, ["point", "date", "event_time"])
-    late = appended(readings.where(in_time_range(settings) & too_late), folder, "late_readings")
+    totals = {"total": F.sum("value"), "n_values": F.count("value"), "n_readings": F.count("*")}
+    schema = "point STRING, date TIMESTAMP_NTZ, total DOUBLE, n_values BIGINT, n_readings BIGINT"
+    added_up = [F.sum(name).alias(name) for name in totals]
+    table = UpsertTable(readings.sparkSession, f"{folder}/buckets", schema, ["point", "date"], added_up, time="date")
+
+    def apply(batch: DataFrame, label: str) -> None:
+        buckets = by_bucket(batch, settings.step_seconds)
+        table.upsert(buckets.agg(*(total.alias(name) for name, total in totals.items())), label)
 
     def read() -> DataFrame:
-        mean = F.try_divide(F.sum("total"), F.sum("n_values"))
-        return table.read().groupBy("point", "date").agg(mean.alias("value"), F.sum("n_readings").alias("n_readings"))
+        return table.read().select("point", "date", F.try_divide("total", "n_values").alias("value"), "n_readings")
 
-    return LiveTable([per_batch(parts, folder, "buckets", table.upsert), *late.writers], read)
+    timely = clean(readings.where(~too_late.eqNullSafe(True)), point_bounds, settings).select("point", "date", "value")
+    late = appended(readings.where(in_time_range(settings) & too_late), folder, "late_readings")
+    return LiveTable([per_batch(timely, folder, "buckets", apply), *late.writers], read)
 
 
 def point_profile(readings: DataFrame, folder: str) -> LiveTable:
     """Keep the row count, range, mean and deviation of every point in ``profile``."""
     profile = running_profile(readings)
     table = UpsertTable(readings.sparkSession, f"{folder}/profile", profile.schema, ["point"])
-    return LiveTable([per_batch(profile, folder, "profile", table.upsert)], table.read)
+    # A replayed batch is simply written again: it has to be computed anyway for Spark to commit its state.
+    return LiveTable([per_batch(profile, folder, "profile", lambda changed, _: table.upsert(changed))], table.read)
 
 
 def range_alerts(readings: DataFrame, range_rules: DataFrame, folder: str) -> LiveTable:
@@ -116,7 +102,7 @@ def reporting_sessions(
             return
         spans = checkpoint(reporting_spans(batch, max_gap_seconds))
         reached = (
-            table.read(since=first_day(spans, reach))
+            table.read_from(spans, reach)
             .join(spans.groupBy("point").agg(F.min(reach).alias("reach")), "point")
             .where(F.col("end_at") >= F.col("reach"))
             .drop("reach")

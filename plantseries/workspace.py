@@ -55,3 +55,8 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return files, files.makeQualified(parsed)
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which tasks reach a path through Arrow's file systems."""
+    return hadoop_path(spark, path)[1].toUri().toASCIIString().replace("s3a://", "s3://", 1)

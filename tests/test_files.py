@@ -6,11 +6,13 @@ import pytest
 
 from plantseries import DataError, schemas
 from plantseries.operators.delivery import good_readings, number_lines, parse_lines
+from plantseries.plans import ingest, ingest_sql
 from plantseries.sources.lists import read_list, write_list
 from plantseries.sources.outputs import export, verify_export
-from plantseries.sources.split_files import read_split_files, read_split_files_in_order, unpack_split_files
+from plantseries.sources.split_files import read_delivery, read_merged_text, unpack_split_files
 from plantseries.sources.tables import read_table
-from tests.support import assert_same_rows, at, frame, sql, tuples
+from plantseries.streaming import replay
+from tests.support import assert_same_rows, at, frame, newest, sql, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -39,16 +41,49 @@ def test_a_long_file_is_restored_in_parts_and_read_in_order(spark, out):
     lines = [("T_20190101.csv", number, f"line {number}") for number in range(1, 120)]
     unpack_split_files(frame(spark, "split_lines", reversed(lines)), out, lines_per_part=10)
     assert len(list(Path(out).rglob("T_20190101.csv"))) == 12
-    merged = number_lines(read_split_files_in_order(spark, out))
+    merged = number_lines(read_delivery(spark, out))
     assert tuples(merged, "file_name", "seq", "line") == lines
 
 
 def test_files_can_have_other_fields_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "100% load_2019.csv").write_bytes(b"\xef\xbb\xbf2.5,2019-06-01 00:00:00\r\n3,yesterday\r\n")
-    parsed = parse_lines(read_split_files(spark.read, str(tmp_path)), "value DOUBLE, date TIMESTAMP_NTZ")
+    parsed = parse_lines(read_delivery(spark, str(tmp_path)), "value DOUBLE, date TIMESTAMP_NTZ")
     assert tuples(good_readings(parsed)) == [(None, at(0), 2.5, None, "100% load")]
 
 
+def test_a_real_folder_is_read_under_its_real_names(spark, tmp_path):
+    delivery = tmp_path / "delivery [1]"
+    points = ["_AUX", ".B", "V%41", "a+b", "_x=1", "deeper/_C", "_temporary/_D", "_temporary/E"]
+    for point in points:
+        (delivery / point).parent.mkdir(exist_ok=True)
+        (delivery / f"{point}_2019.csv").write_bytes(b"one\r\ntwo\x1bn\r\n")
+    (delivery / "_SUCCESS").touch()
+    found = tuples(number_lines(read_delivery(spark, str(tmp_path))), "point", "seq", "line")
+    lines = list(enumerate(["one", "two\x1bn"], 1))
+    assert found == [(point, *line) for point in sorted([*points[:5], "_C"]) for line in lines]
+
+
+def test_any_name_and_any_line_survive_being_laid_out_as_files(spark, tmp_path, out):
+    names = ["壁温" * 13, "壁温" * 40, "_AUX", ".B", "V%41", "a/b: *+~\\", "x" * 200 + "_.y", "packed_2019.gz", "x" * 191]
+    good = "1,2019-06-01 00:00:00,1.5,"
+    lines = [f"\ufeff{good}", f"{good}Good\r", "\r", f"{good}two\nlines", f"{good}\n{good}", f"{good}\x1bn\x1b%0A"]
+    files = [name if name.endswith(".gz") else f"{name}_2019.csv" for name in names]
+    archive = [(name, number, line, at(len(name))) for name in files for number, line in enumerate(lines, 1)]
+    data = write_tables(tmp_path, split_lines=archive)
+
+    merged = ingest.merge_split_files(spark, data, output_dir=out)
+    assert_same_rows(merged, sql(data, ingest_sql.MERGED_LINES))
+    written = read_merged_text(spark, str(newest(f"{out}/merged")))
+    assert tuples(written, "point", "line") == tuples(merged, "point", "line")
+    for job, statement in {
+        ingest.convert_csv_to_parquet: ingest_sql.CONVERTED_READINGS,
+        ingest.split_file_audit: ingest_sql.FILE_AUDIT,
+        ingest.replace_delivered_points: ingest_sql.DELIVERY_OUTCOMES,
+        replay.stream_split_files: ingest_sql.CONVERTED_READINGS,
+    }.items():
+        assert_same_rows(job(spark, data), sql(data, statement))
+
+
 def test_a_damaged_csv_copy_is_noticed(spark, out):
     stored = export(frame(spark, schemas.SERIES, [("a", at(0), 1.0), ("a", at(0.5), None)]), out, ["date"])
     verify_export(stored, out)

@@ -7,12 +7,9 @@ import pandas as pd
 import pytest
 
 from plantseries import DataError, Settings, schemas
-from plantseries.operators.lookup import Dimension
-from plantseries.operators.point_lists import list_positions
 from plantseries.plans import cleaning, features, ingest, ingest_sql, lists, profiles
 from plantseries.sources.split_files import read_merged_text
-from plantseries.sources.stores import readings_store, resampled_store, ruled_store
-from plantseries.sources.tables import read_table
+from plantseries.sources.stores import readings_store, ruled_store
 from tests.support import assert_same_rows, at, csv_lines, feature, frame, newest, reading, sql, tuples, write_tables
 
 
@@ -130,11 +127,48 @@ def test_point_lists_are_written_wide_and_rounded(spark, tmp_path, out):
         ["7", "", "0.0312", "", "2019-06-01 00:00:40"],
     ]
     assert read_parts(newest(f"{out}/point_lists") / "parquet").date.tolist() == [at(20), at(40)]
+    assert csv_lines(newest(f"{out}/point_lists") / "legend") == [
+        ["unit_id", "column", "point"],
+        ["7", "point_1", "a"],
+        ["7", "point_2", "b"],
+        ["7", "point_3", "a"],
+    ]
+
 
-    entries = Dimension(list_positions(read_table(spark, data, "export_lists")))
-    features.export_lists(resampled_store(spark, out), entries, f"{out}/narrow", max_columns=2)
-    assert csv_lines(f"{out}/narrow/csv")[0] == ["unit_id", "point_1", "point_2", "date"]
-    assert [line[1] for line in csv_lines(f"{out}/narrow/from_3/csv")] == ["point_3", "0.3333", ""]
+def test_a_very_long_point_list_is_one_table(spark, tmp_path, out):
+    entries = [*((n, 7, "ab"[n % 2]) for n in range(1_001)), (2_000, 8, "b")]
+    data = write_tables(tmp_path, readings=[reading("a", 0, 1.0), reading("b", 0, 2.0)], export_lists=entries)
+    features.export_point_lists(spark, data, output_dir=out)
+    header, long, short = csv_lines(newest(f"{out}/point_lists") / "csv")
+    assert header[-2:] == ["point_1001", "date"]
+    assert (long[1:-1], short[1:-1]) == ((["1.0", "2.0"] * 501)[:1_001], ["2.0"] + [""] * 1_000)
+    assert read_parts(newest(f"{out}/point_lists") / "parquet").shape == (2, 1_003)
+
+
+def test_single_jobs_read_what_ingest_stored(spark, tmp_path, out):
+    data = write_tables(
+        tmp_path,
+        readings=[reading("a", 0, 1.0), reading("b", 0, 2.0)],
+        split_lines=[("a_2019.csv", 1, "1,2019-06-01 00:00:00,7.0,ok", at(0))],
+        feature_catalog=[feature(1, "x", "a b"), feature(2, "ash", "Lab.ash")],
+        lab_results=[{"lab_id": 1, "unit_id": 1, "date": at(0), "ash": 30.0}],
+    )
+    ingest.convert_csv_to_parquet(spark, data, output_dir=out)
+    readings_store(spark, out).replace(frame(spark, "readings", [reading("Lab.ash", 0, 99.0)]))
+    means = [("Lab.ash", 30.0), ("a", 7.0), ("b", 2.0)]
+    assert tuples(profiles.profile_points(spark, data, output_dir=out), "point", "avg") == means
+    assert tuples(cleaning.clean_and_resample(spark, data, output_dir=out), "point", "value")[1:] == means[1:]
+    assert tuples(features.fuse_features(spark, data, output_dir=out), "feature", "value") == [("ash", 30), ("x", 4.5)]
+
+
+def test_an_unknown_feature_is_kept_or_reported(spark, tmp_path, out):
+    catalog = [feature(1, "unit_load", "a"), feature(2, "drum_level", "b")]
+    data = write_tables(tmp_path, readings=[reading("a", 0, 1.0), reading("b", 0, 2.0)], feature_catalog=catalog)
+    assert tuples(features.align_features(spark, data, settings=Settings(step_seconds=60)), "drum_level") == [(2.0,)]
+    assert features.align_features(spark, data, output_dir=out).columns == ["unit_id", "date", *schemas.FEATURES]
+    assert csv_lines(newest(f"{out}/features_left_out"))[1:] == [["2", "1", "drum_level"]]
+    with pytest.raises(DataError, match="max_features"):
+        features.align_features(spark, data, settings=Settings(max_features=1))
 
 
 def test_reports(spark, tmp_path, out):

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from plantseries import MissingStageInput, cli
+from plantseries import DataError, MissingStageInput, cli
 from plantseries.plans import stages
-from plantseries.plans.config import load_config
-from tests.support import csv_lines, newest, tuples
+from plantseries.plans.config import Config, load_config
+from tests.support import at, csv_lines, feature, newest, reading, tuples, write_tables
 
 FILES = {
     "splits/1/N.LOAD_20190601000000-20190601000100.csv": "2019-06-01 00:00:00,100,ok\n2019-06-01 00:00:20,200,ok\n",
@@ -53,7 +53,6 @@ export_lists = "entry_id BIGINT, point STRING"
 start = 2019-06-01
 end = 2019-06-02 12:00:00
 window_rows = 4
-features = "catalog"
 load = "负荷(MW)"
 extra_coal = "余量"
 mills = [{{ name = "A", feed = "进料.A", current = "电流.A", ratio = "比值.A" }}]
@@ -112,6 +111,59 @@ def test_changed_settings_make_a_stage_due_again(spark, config_file):
     assert runs == [["lab_readings"], [], ["lab_readings"]]
 
 
+def test_a_change_makes_just_the_stages_due_that_it_affects(spark, config_file, tmp_path, monkeypatch):
+    for name, stage in stages.STAGES.items():
+        monkeypatch.setitem(stages.STAGES, name, replace(stage, run=lambda inputs, folder: None))
+    config = load_config(config_file)
+
+    def due():
+        return stages.run_stages(spark, config, stages.STAGES)
+
+    def all_but(*names):
+        return [name for name in stages.STAGES if name not in names]
+
+    from_fusion = ["fusion", "lab_override", "alignment", "derivation", "export"]
+    assert (due(), due()) == (all_but(), [])
+    for name in ("2/N.NEW_2019.csv", "_HIDDEN_2019.csv"):
+        (tmp_path / "splits" / name).write_text("2019-06-01 00:00:00,1,\n")
+        assert due() == all_but("lab_readings", "bounds_check")
+    (tmp_path / "rules.csv").write_text(FILES["rules.csv"].replace("10", "11"))
+    assert due() == ["range_rules", *from_fusion]
+    (tmp_path / "points.csv").write_text("id,tag\n1,N.LOAD\n")
+    assert due() == ["point_export"]
+    config = replace(config, settings=replace(config.settings, min_load=100))
+    assert due() == ["export"]
+    config = replace(config, strict=True)
+    assert due() == all_but("merge", "lab_readings", "bounds_check")
+    config = replace(config, exclude_outages=True)
+    with pytest.raises(MissingStageInput, match="outage_periods"):
+        due()
+
+
+def test_a_refresh_reports_its_changes_and_a_second_one_does_nothing(spark, tmp_path, out):
+    data = write_tables(
+        tmp_path,
+        readings=[reading(point, 20 * n, value) for point, value in (("load", 300), ("feed", 40)) for n in range(3)],
+        split_lines=[("load_2019.csv", n, f"{n},{at(20 * n)},{300 + 10 * n},ok", at(0)) for n in range(5)],
+        feature_catalog=[feature(1, "unit_load", "load"), feature(2, "feed_a", "feed"), feature(3, "drum_level", "no")],
+        outage_periods=[(1, 1, at(20), at(40))],
+        export_lists=[(1, 1, "load")],
+    )
+    changes = tuples(stages.refresh_feature_table(spark, data, output_dir=out))
+    assert len(changes) == 34
+    assert (1, "unit_load", 2, 1, 2, 300, 322.5, 20) in changes and (1, "nox", 2, 1, 2, None, None, None) in changes
+    assert "drum_level" in csv_lines(newest(f"{out}/export") / "csv")[0]
+    assert csv_lines(newest(f"{out}/point_export") / "legend")[1:] == [["1", "point_1", "load"]]
+    assert csv_lines(newest(newest(f"{out}/alignment") / "_reports/features_without_series"))[1][2] == "drum_level"
+
+    written = sorted(Path(out).glob("*/*"))
+    assert tuples(stages.refresh_feature_table(spark, data, output_dir=out)) == changes
+    assert sorted(Path(out).glob("*/*")) == written
+    strict = Config(out, {"feature_catalog": f"{data}/feature_catalog.parquet"}, strict=True)
+    with pytest.raises(DataError, match="features without series"):
+        stages.run_stages(spark, strict, ["alignment"])
+
+
 def test_missing_inputs_and_clashing_targets_are_named(spark, config_file, capsys):
     assert cli.main(["stages", config_file, "--resample"]) == 1
     assert "needs the result of stage convert" in capsys.readouterr().err

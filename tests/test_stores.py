@@ -6,10 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from plantseries import schemas
+from plantseries import DataError, Settings, schemas
 from plantseries.operators.increments import merge_increment, mergeable_series
-from plantseries.sources.stores import AppendTable, SeriesStore, UpsertTable
-from tests.support import at, frame, physical_plan, tuples
+from plantseries.sources import layers
+from plantseries.sources.stores import AppendTable, SeriesStore, UpsertTable, readings_store
+from plantseries.sources.tables import current_readings, read_arrivals
+from tests.support import at, frame, physical_plan, rows_scanned, tuples
+
+DAY = 86_400
 
 
 @pytest.fixture
@@ -61,7 +65,7 @@ def test_small_layers_are_merged_and_a_large_one_is_left_alone(spark, series, ou
     for value in range(1, 7):
         assert tuples(store.replace(series(("b", 0, value))), "value") == [(value,)]
     assert sorted(int(Path(folder).name) for folder in store.superseded()) == [2, 3, 4, 5, 6, 7]
-    assert len(list(Path(out).iterdir())) == 9
+    assert len(list(Path(out).glob("0*"))) == 9
     assert tuples(store.read().groupBy("point").max("value")) == [("b", 6), ("c", 3), ("long", 19_999)]
 
 
@@ -92,3 +96,121 @@ def test_an_increment_is_merged_once(spark, series, out):
     assert not merge_increment(mergeable_series(spark, out), late, 20, "tuesday")
     buckets = tuples(mergeable_series(spark, out).read(), "value", "n_readings", "made_by")
     assert buckets == [(2.5, 3, "monday"), (8, 2, "monday"), (9, 1, "tuesday")]
+
+
+def month_of_readings(spark, n_points, per_day):
+    return spark.range(30 * n_points * per_day, numPartitions=1).selectExpr(
+        "id AS row_number",
+        f"TIMESTAMP_NTZ '{at(0)}' + make_dt_interval(int(id % 30), 0, 0, id DIV {30 * n_points}) AS date",
+        "double(id) AS value",
+        "'ok' AS status",
+        f"concat('p', id DIV 30 % {n_points}) AS point",
+    )
+
+
+def test_a_time_range_skips_the_other_days_of_the_store(spark, out):
+    store = SeriesStore(spark, f"{out}/readings", schemas.STORED_READINGS, n_shards=1)
+    store.replace(month_of_readings(spark, 4, 10_000))
+    store.compact()
+    one_day = current_readings(spark, out, days=Settings(start=at(9 * DAY), end=at(9.5 * DAY)).days)
+    assert one_day.count() == 40_000
+    assert rows_scanned(one_day.groupBy().sum("value")) <= 120_000
+
+
+def test_new_arrivals_are_read_without_the_earlier_days(spark, tmp_path):
+    arrivals = month_of_readings(spark, 2, 5).selectExpr("*", "date AS arrived_at", "date(date) AS arrival_day")
+    arrivals.write.partitionBy("arrival_day").parquet(f"{tmp_path}/readings.parquet")
+    new = read_arrivals(spark, str(tmp_path), at(29 * DAY + 3))
+    assert (rows_scanned(new), new.count()) == (10, 4)
+
+
+@pytest.mark.parametrize("n_current", [3, 150])
+def test_one_late_series_does_not_drag_the_others_along(spark, series, out, n_current):
+    table = UpsertTable(spark, out, schemas.SERIES, ["point", "date"], time="date")
+    table.upsert(month_of_readings(spark, 200, 100))
+    table.upsert(series(("late", 0, 1), ("late", 3 * DAY, 2), ("late", 20 * DAY, 3)))
+    batch = series(("late", 2 * DAY, 0), *((f"p{n}", 29 * DAY, 0) for n in range(n_current)))
+    affected = table.read_from(batch, "date")
+    assert affected.count() == 2 + 100 * n_current
+    assert rows_scanned(affected.groupBy().sum("value")) <= 60_000
+
+
+def test_appends_and_replacements_keep_their_order_through_merges(spark, series, out):
+    store = SeriesStore(spark, out, schemas.SERIES, n_shards=1, max_layers=3)
+    store.replace(series(*(("long", second, second) for second in range(20_000)), ("a", 0, 1), ("b", 0, 2)))
+    store.append(series(("a", 1, 3), ("b", 1, 4)), "first")
+    store.replace(series(("b", 2, 5)))
+    for _ in range(2):
+        store.append(series(("b", 3, 6)), "second")
+    assert len(store.superseded()) == 3
+    assert tuples(store.read(["a", "b"]), "point", "value") == [("a", 1), ("a", 3), ("b", 5), ("b", 6)]
+
+
+def test_compaction_loses_nothing_and_leaves_compact_files_alone(spark, series, out, monkeypatch):
+    def data_files():
+        return set(Path(out).rglob("part-*.parquet"))
+
+    store, rows = SeriesStore(spark, out, schemas.SERIES, n_shards=2), [(f"p{n % 9}", n // 2, 1) for n in range(30)]
+    for number in range(3):
+        store.append(series(*rows), f"batch {number}")
+    before = tuples(store.read())
+
+    with monkeypatch.context() as patch, pytest.raises(DataError, match="row counts"):
+        merged = SeriesStore._merged
+        patch.setattr(SeriesStore, "_merged", lambda table, old, *more, **facts: merged(table, old[1:], *more, **facts))
+        store.compact()
+    assert tuples(store.read()) == before
+    abandoned = data_files() - {Path(name.removeprefix("file://")) for name in store.read().inputFiles()}
+
+    assert store.compact() == (6, 2)
+    store.remove_superseded()
+    compact = data_files() - abandoned
+    assert len(compact) == 2 and tuples(store.read()) == before
+    for number in (0, 3, 4):
+        store.append(series(*rows), f"batch {number}")
+    assert (store.compact(), store.compact()) == ((6, 4), (4, 4))
+    assert compact <= data_files() and store.read().count() == 150
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, out):
+    for number in range(2):
+        readings_store(spark, out).append(month_of_readings(spark, 1, 1), f"batch {number}")
+    layers._own_layers.pop(f"{out}/readings")
+    store = readings_store(spark, out)
+    store.compact()
+    store.remove_superseded()
+    assert [Path(folder).exists() for folder in store.superseded()] == [True, True]
+
+
+def test_many_appends_are_merged_into_few_folders(spark, series, out):
+    table = AppendTable(spark, out, schemas.SERIES, max_layers=3)
+    for number in [*range(9), 0]:
+        table.append(series(("a", number, number)), f"batch-{number}")
+    assert tuples(table.read(), "value") == [(number,) for number in range(9)]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
+
+
+def test_a_batch_costs_as_many_file_system_calls_after_thousands_as_after_fifty(spark, series, tmp_path):
+    class Counting:
+        def __init__(self, files):
+            self.files, self.calls = files, []
+
+        def __getattr__(self, name):
+            self.calls.append(name)
+            return getattr(self.files, name)
+
+    def calls_of_a_batch(earlier):
+        table = UpsertTable(spark, f"{tmp_path}/{earlier}", schemas.SERIES, ["point", "date"])
+        table.upsert(series(("a", 0, 1)), "batch-0")
+        # A made-up past, in which every batch left the table as the first one did.
+        entry = Path(table.path, "_journal", "000000001.json")
+        for number in range(2, earlier):
+            entry.with_name(f"{number:09d}.json").write_bytes(entry.read_bytes())
+        table.upsert(series(("a", 0, 2)), "batch-1")
+        table._files = table._journal._files = counting = Counting(table._files)
+        table.upsert(series(("a", 0, 3)), "batch-2")
+        assert tuples(table.read(), "value") == [(3,)]
+        return counting.calls
+
+    calls = calls_of_a_batch(50)
+    assert calls == calls_of_a_batch(5_000) and "listStatus" not in calls

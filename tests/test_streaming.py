@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plantseries import schemas
-from plantseries.sources.stores import UpsertTable
-from plantseries.streaming import features, frames, latest, readings, replay, replay_sql
-from tests.support import assert_same_rows, at, feature, frame, reading, sql, tuples, write_tables
+from plantseries.sources.stores import SeriesStore, UpsertTable, readings_store
+from plantseries.streaming import features, files, frames, latest, readings, replay, replay_sql
+from tests.support import assert_same_rows, at, feature, frame, newest, reading, sql, tuples, write_tables
 
 HOUR, DAY = 3_600, 86_400
 
@@ -39,7 +39,7 @@ def feed_with_stop(feed, monkeypatch):
 
         def upsert_then_stop(target, *arguments):
             upsert(target, *arguments)
-            if target.versions.path.endswith(f"/{after}"):
+            if target.path.endswith(f"/{after}"):
                 raise ConnectionError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -59,7 +59,15 @@ def test_buckets_take_late_readings_up_to_the_limit(spark, feed, feed_with_stop,
     live = feed(build, [reading("a", 9 * DAY + 1, 2)])
     assert tuples(live.read()) == [("a", at(0), 6, 2), ("a", at(9 * DAY), 1.5, 2), ("b", at(6 * HOUR), 5, 1)]
     assert tuples(spark.read.parquet(f"{out}/late_readings"), "value") == [(7,)]
-    assert spark.read.format("statestore").load(f"{out}/checkpoints/buckets").count() == 1
+    assert not os.path.exists(f"{out}/checkpoints/buckets/state")
+
+
+def test_a_timely_reading_counts_even_if_its_file_lands_days_after_newer_ones(spark, feed):
+    build = partial(readings.resampled_series, point_bounds=frame(spark, "point_bounds", []))
+    feed(build, [reading("a", 0, 2), reading("b", 2 * DAY, 5)])
+    feed(build, [reading("b", 3 * DAY, 6)])
+    live = feed(build, [reading("a", 5, 4, arrived=65), reading("c", 0, 7, arrived=60)])
+    assert tuples(live.read().where("point != 'b'")) == [("a", at(0), 3, 2), ("c", at(0), 7, 1)]
 
 
 def test_a_replayed_batch_does_not_count_twice_in_the_profile(feed, feed_with_stop):
@@ -128,6 +136,16 @@ def test_fusion_carries_old_means_and_takes_corrections(spark, feed, feed_with_s
     assert tuples(live.read(), "date", "n_members", "value") == [(at(0), 1, 20), (at(5 * DAY), 2, 20)]
 
 
+def test_one_late_reading_rewrites_only_its_own_feature(spark, feed, out):
+    catalog = frame(spark, "feature_catalog", [feature(n, f"x{n}", f"p{2 * n} p{2 * n + 1}") for n in range(25)])
+    build = partial(features.fused_features, point_bounds=frame(spark, "point_bounds", []), catalog=catalog)
+    feed(build, [reading(f"p{n}", day * DAY, 1) for n in range(50) for day in range(30)])
+    live = feed(build, [reading("p0", 20 * DAY + HOUR, 3, arrived=30 * DAY), reading("p48", 29 * DAY + HOUR, 5)])
+    rewritten = {name: spark.read.parquet(str(newest(f"{out}/{name}"))).count() for name in ("day_ends", "features")}
+    assert rewritten == {"day_ends": 2 * 10 + 2, "features": 10 + 1}
+    assert tuples(live.read().where("value != 1"), "feature_id", "value") == [(0, 2), (24, 3)]
+
+
 def test_carried_values_survive_a_stop(feed, feed_with_stop):
     feed(frames.filled_running_rows, [{"unit_id": 1, "date": at(0), "unit_load": 100, "feed_a": 5}], "unit_frames")
     later = [{"unit_id": unit, "date": at(2 * DAY), "unit_load": 300} for unit in (1, 2)]
@@ -151,12 +169,29 @@ def test_files_are_taken_once_while_the_stream_runs(spark, tmp_path, out):
     delivery.mkdir()
     # The second line is damaged on purpose.
     (delivery / "A_2019.csv").write_text("1,2019-06-01 00:00:00,1.5,Good\n2,2019-06\n")
-    readings.converted_files(spark, str(delivery), out).catch_up()
+    files.converted_files(spark, str(delivery), out).catch_up()
     (delivery / "B_2019.csv").write_text("1,2019-06-01 00:00:00,2.5,Good\n")
     os.utime(delivery / "B_2019.csv", (at(0).timestamp(),) * 2)
-    live = readings.converted_files(spark, str(delivery), out)
+    live = files.converted_files(spark, str(delivery), out)
     for query in live.start(every="1 second"):
         query.processAllAvailable()
         query.stop()
     assert tuples(live.read(), "point", "value") == [("A", 1.5), ("B", 2.5)]
-    assert tuples(spark.read.parquet(f"{out}/quarantine")) == [("A_2019.csv", "A", "2,2019-06")]
+    assert tuples(files.streamed_quarantine(spark, out).read()) == [("A_2019.csv", "A", "2,2019-06")]
+
+
+def test_files_that_spark_does_not_see_are_taken_once_too(spark, tmp_path, out, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("stopped")
+
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+    (delivery / "_AUX_2019.csv").write_text("1,2019-06-01 00:00:00,1.5,Good\nheader\n")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SeriesStore, "append", stop)
+        files.converted_files(spark, str(delivery), out).catch_up()
+    for name in (".B_2019.csv", "C_2019.csv"):
+        (delivery / name).write_text("1,2019-06-01 00:00:00,2.5,Good\n")
+        files.converted_files(spark, str(delivery), out).catch_up()
+    assert tuples(readings_store(spark, out).read(), "point", "value") == [(".B", 2.5), ("C", 2.5), ("_AUX", 1.5)]
+    assert tuples(files.streamed_quarantine(spark, out).read()) == [("_AUX_2019.csv", "_AUX", "header")]
