@@ -25,12 +25,19 @@ from plantseries.llm.common.skew import attach, into_tiles
 from plantseries.llm.common.tasks import Columns, map_batches, map_groups
 from plantseries.llm.minhash import SIGNATURE_TYPE, MinHash
 
+TILE_SHINGLES = 1 << 19
+
 _SKETCHES = "doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, digest BINARY, signature BINARY"
+_CANDIDATES = "node BIGINT, copies BIGINT, signature BINARY, n_shingles BIGINT, shingles ARRAY<BIGINT>"
 # What a document weighs in a tile besides its shingles. This bounds the rows of a tile of short texts.
 _ROW_WEIGHT = 512
+# A leader is copied once for this many followers.
+_FOLLOWERS_PER_COPY = 256
 
 
-def near_duplicate_documents(documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = 1 << 19) -> DataFrame:
+def near_duplicate_documents(
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
     """Link documents whose word shingles reach ``minhash.threshold``, and follow the links to components.
 
     Returns for every row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and
@@ -46,7 +53,9 @@ def near_duplicate_documents(documents: DataFrame, minhash: MinHash = MinHash(),
     return _verdicts(documents, minhash, tile_shingles).drop("text_hash")
 
 
-def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = 1 << 19) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
     """The rows that :func:`near_duplicate_documents` keeps, with all their columns."""
     dropped = _verdicts(documents, minhash, tile_shingles).where(~F.col("kept"))
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
@@ -87,14 +96,18 @@ def _sketch(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
 
 
 def _followers(classes: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
-    """Each ``bucket`` of several classes with its smallest node as ``leader``, once for every other ``node``."""
+    """Each ``bucket`` of several classes with its smallest node as ``leader``, once for every other ``node``.
+
+    ``copies`` is the number of tasks over which the checks against that leader are spread.
+    """
     width = minhash.band_rows * SIGNATURE_TYPE.itemsize
     bands = classes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))).alias("band"))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     members = bands.select(bucket.alias("bucket"), "node")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
     led = attach(members, scratch.keep(buckets.where("size > 1")), "bucket", "node")
-    return scratch.keep(led.where("node != leader").drop("size"))
+    copies = F.ceil(F.col("size") / _FOLLOWERS_PER_COPY)
+    return scratch.keep(led.where("node != leader").select("bucket", "node", "leader", copies.alias("copies")))
 
 
 def _with_shingles(followers: DataFrame, classes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -102,28 +115,29 @@ def _with_shingles(followers: DataFrame, classes: DataFrame, texts: DataFrame, m
 
     def shingled(batch: pa.RecordBatch) -> Columns:
         sets = minhash.shingle_sets(batch["text"])
-        return batch["node"], batch["signature"], [len(shingles) for shingles in sets], sets
+        return batch["node"], batch["copies"], batch["signature"], [len(shingles) for shingles in sets], sets
 
-    nodes = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    wanted = classes.join(nodes, "node").select("node", "signature", F.col("first_id").alias("doc_id"), "text_hash")
+    roles = followers.selectExpr("stack(2, node, 0L, leader, copies) AS (node, copies)")
+    nodes = roles.groupBy("node").agg(F.max("copies").alias("copies"))
+    wanted = classes.select("node", "signature", F.col("first_id").alias("doc_id"), "text_hash").join(nodes, "node")
     found = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
-    return map_batches(found, shingled, "node BIGINT, signature BINARY, n_shingles BIGINT, shingles ARRAY<BIGINT>")
+    return map_batches(found, shingled, _CANDIDATES)
 
 
 def _links_to_leaders(followers: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """The confirmed links between classes and their leaders. Only pairs that survive pruning fetch their sets."""
 
     def with_both(pairs: DataFrame, name: str) -> DataFrame:
-        values = candidates.select("node", name)
-        # A leader may have any number of followers, so it is joined while their rows are still narrow.
-        return pairs.join(values.toDF("leader", "theirs"), "leader").join(values.toDF("node", "ours"), "node")
+        each_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+        theirs = candidates.where("copies > 0").select("node", name, each_copy).toDF("leader", "theirs", "copy")
+        return pairs.join(theirs, ["leader", "copy"]).join(candidates.select("node", F.col(name).alias("ours")), "node")
 
     def pruned(batch: pa.RecordBatch) -> Columns:
         alive = minhash.survivors(minhash.unpack(batch["ours"]), minhash.unpack(batch["theirs"]))
-        return batch["node"].take(alive), batch["leader"].take(alive)
+        return batch.select(["node", "leader", "copy"]).take(alive).columns
 
-    pairs = followers.select("node", "leader").distinct()
-    survivors = map_batches(with_both(pairs, "signature"), pruned, "node BIGINT, leader BIGINT")
+    pairs = followers.groupBy("node", "leader").agg(F.pmod(F.xxhash64("node"), F.max("copies")).alias("copy"))
+    survivors = map_batches(with_both(pairs, "signature"), pruned, "node BIGINT, leader BIGINT, copy BIGINT")
     shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
     confirmed = with_both(survivors, "shingles").where(minhash.is_similar(shared, F.size("ours") + F.size("theirs")))
     return confirmed.select("node", "leader")
