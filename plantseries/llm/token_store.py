@@ -35,7 +35,7 @@ from plantseries.llm.common.tokens import TOKEN_TYPE, DocumentEncoder
 from plantseries.llm.common.words import text_or_empty
 from plantseries.llm.elias_fano import EliasFano
 from plantseries.sources.versions import Versions
-from plantseries.workspace import hadoop_path
+from plantseries.workspace import arrow_uri
 
 _MAGIC = b"EFTOKEN1"
 # The format's name and the bytes per id.
@@ -99,7 +99,7 @@ def write_token_store(documents: DataFrame, path: str, encoder: DocumentEncoder,
     id_bytes = 2 if encoder.largest_id < 1 << 16 else 4
 
     with Versions(spark, path).writing() as folder, Scratch(spark) as scratch:
-        write = partial(_write_shards, _shards_uri(spark, folder), encoder, id_bytes, shard_tokens)
+        write = partial(_write_shards, arrow_uri(spark, f"{folder}/shards"), encoder, id_bytes, shard_tokens)
         shards = scratch.keep(map_partitions(ordered, write, _SHARDS))
         # This window sees one row per task.
         totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("total"))
@@ -121,14 +121,10 @@ def read_token_store(spark: SparkSession, path: str, id_range: tuple[int, int] |
     if id_range is not None:
         manifest = manifest.where((F.col("last_id") >= id_range[0]) & (F.col("first_id") <= id_range[1]))
     shards = manifest.select("name", "start").repartitionByRange(max(manifest.count(), 1), "start")
-    read = partial(_read_shards, _shards_uri(spark, version.folder), id_range)
+    read = partial(_read_shards, arrow_uri(spark, f"{version.folder}/shards"), id_range)
     return map_partitions(shards, read, "doc_id BIGINT, start BIGINT, token_ids BINARY")
 
 
-def _shards_uri(spark: SparkSession, folder: str) -> str:
-    return hadoop_path(spark, f"{folder}/shards")[1].toUri().toASCIIString()
-
-
 def _write_shards(
     uri: str, encoder: DocumentEncoder, id_bytes: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
