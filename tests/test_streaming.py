@@ -3,14 +3,16 @@
 import os
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from plantseries import schemas
+from plantseries.plans import profiles
 from plantseries.sources.stores import SeriesStore, UpsertTable, readings_store
 from plantseries.streaming import features, files, frames, latest, readings, replay, replay_sql
-from tests.support import assert_same_rows, at, feature, frame, newest, reading, sql, tuples, write_tables
+from tests.support import assert_same_rows, at, csv_lines, feature, frame, newest, reading, sql, tuples, write_tables
 
 HOUR, DAY = 3_600, 86_400
 
@@ -195,3 +197,16 @@ def test_files_that_spark_does_not_see_are_taken_once_too(spark, tmp_path, out,
         files.converted_files(spark, str(delivery), out).catch_up()
     assert tuples(readings_store(spark, out).read(), "point", "value") == [(".B", 2.5), ("C", 2.5), ("_AUX", 1.5)]
     assert tuples(files.streamed_quarantine(spark, out).read()) == [("_AUX_2019.csv", "_AUX", "header")]
+
+
+def test_batch_and_stream_fill_one_store_that_the_other_jobs_read(spark, tmp_path, out):
+    rows = [reading(f"p{n % 20}", n, 1.0) for n in range(200)]
+    archive = [(f"p{n}_2019.csv", 1, f"1,{at(0)},12,ok", at(n)) for n in range(20)]
+    for count in (150, 200):
+        data = write_tables(tmp_path / str(count), readings=rows[:count], split_lines=archive)
+        assert replay.compact_readings_store(spark, data, output_dir=out, waves=2).count() == count + 20
+
+    _, batch, stream = csv_lines(f"{out}/compaction/000001")
+    assert int(batch[1]) > int(batch[2]) and int(stream[1]) > int(stream[2])
+    assert len(list(Path(out, "readings").rglob("part-*.parquet"))) == int(csv_lines(f"{out}/compaction/000002")[2][2])
+    assert set(tuples(profiles.profile_points(spark, data, output_dir=out), "avg")) == {(2.0,)}
