@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plantseries.errors import DataError
 from plantseries.functions.times import DAY
 from plantseries.sources.journal import Journal
 from plantseries.sources.versions import Versions
@@ -52,7 +53,7 @@ class LayeredTable(ABC):
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return self._journal.newest() is not None
+        return bool(self._layers())
 
     def has(self, label: str) -> bool:
         """Whether an update with this label has been applied."""
@@ -81,7 +82,11 @@ class LayeredTable(ABC):
         """Write one layer that can stand in for some successive ones."""
 
     def _layers(self) -> list[Layer]:
-        return [Layer(**layer) for layer in (self._journal.newest() or {"layers": []})["layers"]]
+        if newest := self._journal.newest():
+            return [Layer(**layer) for layer in newest["layers"]]
+        if Versions(self.spark, self.path).latest():
+            raise DataError(f"{self.path} was written without a journal, as by version 0.1; load it into a new folder")
+        return []
 
     def _write(self, writer: DataFrameWriter, **facts: Any) -> Layer:
         """Write a new layer, which does not count yet."""

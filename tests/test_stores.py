@@ -11,6 +11,7 @@ from plantseries.operators.increments import merge_increment, mergeable_series
 from plantseries.sources import layers
 from plantseries.sources.stores import AppendTable, SeriesStore, UpsertTable, readings_store
 from plantseries.sources.tables import current_readings, read_arrivals
+from plantseries.sources.versions import Versions
 from tests.support import at, frame, physical_plan, rows_scanned, tuples
 
 DAY = 86_400
@@ -214,3 +215,10 @@ def test_a_batch_costs_as_many_file_system_calls_after_thousands_as_after_fifty(
 
     calls = calls_of_a_batch(50)
     assert calls == calls_of_a_batch(5_000) and "listStatus" not in calls
+
+
+def test_a_table_without_a_journal_is_not_taken_for_an_empty_one(spark, series, out):
+    with Versions(spark, out).writing() as folder:
+        series(("a", 0, 1)).write.parquet(folder)
+    with pytest.raises(DataError, match="without a journal"):
+        AppendTable(spark, out, schemas.SERIES).read()
