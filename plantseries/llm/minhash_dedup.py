@@ -27,6 +27,7 @@ from plantseries.llm.minhash import SIGNATURE_TYPE, MinHash
 
 TILE_SHINGLES = 1 << 19
 
+_IDENTITY = ["doc_id", "text_hash"]
 _SKETCHES = "doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, digest BINARY, signature BINARY"
 _CANDIDATES = "node BIGINT, copies BIGINT, signature BINARY, n_shingles BIGINT, shingles ARRAY<BIGINT>"
 # What a document weighs in a tile besides its shingles. This bounds the rows of a tile of short texts.
@@ -44,25 +45,28 @@ def near_duplicate_documents(
     ``kept`` (whether that is its own). Each link is confirmed on the full sets of the whole texts.
 
     A text that is null or has no words links with nothing. Neither does a row without an id, which is
-    kept, with a null component. Rows that share an id are judged one by one, so repeated rows get the
+    kept, with a null component. Rows that share an id are compared one by one, so repeated rows get the
     same result. Other columns are ignored, and an empty table gives an empty result.
 
     Args:
         tile_shingles: About how many shingles each side of a tile holds. The result does not depend on it.
     """
-    return _verdicts(documents, minhash, tile_shingles).drop("text_hash")
+    return _grouped(documents, minhash, tile_shingles).drop("text_hash")
 
 
 def drop_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """The rows that :func:`near_duplicate_documents` keeps, with all their columns."""
-    dropped = _verdicts(documents, minhash, tile_shingles).where(~F.col("kept"))
+    """The rows that :func:`near_duplicate_documents` keeps, with all their columns.
+
+    Of rows that are equal in both id and text, any one stays.
+    """
+    dropped = _grouped(documents, minhash, tile_shingles).where(~F.col("kept"))
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    return rows.join(dropped, ["doc_id", "text_hash"], "left_anti").select("row.*")
+    return rows.join(dropped, _IDENTITY, "left_anti").dropDuplicates(_IDENTITY).select("row.*")
 
 
-def _verdicts(documents: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
+def _grouped(documents: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     with Scratch(documents.sparkSession) as scratch:
         sketches = scratch.keep(map_batches(texts, partial(_sketch, minhash), _SKETCHES))
@@ -120,7 +124,7 @@ def _with_shingles(followers: DataFrame, classes: DataFrame, texts: DataFrame, m
     roles = followers.selectExpr("stack(2, node, 0L, leader, copies) AS (node, copies)")
     nodes = roles.groupBy("node").agg(F.max("copies").alias("copies"))
     wanted = classes.select("node", "signature", F.col("first_id").alias("doc_id"), "text_hash").join(nodes, "node")
-    found = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    found = texts.join(wanted, _IDENTITY).dropDuplicates(_IDENTITY)
     return map_batches(found, shingled, _CANDIDATES)
 
 

@@ -29,7 +29,7 @@ _SIGNIFICANCE = 2.5
 _PRIOR_WEIGHT = 0.5
 
 _EVIDENCE = pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.bool_())])
-_VERDICT = "STRUCT<score: DOUBLE, evidence: ARRAY<STRUCT<doc_id: BIGINT, similarity: DOUBLE, toxic: BOOLEAN>>>"
+_RESULT = "STRUCT<score: DOUBLE, evidence: ARRAY<STRUCT<doc_id: BIGINT, similarity: DOUBLE, toxic: BOOLEAN>>>"
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class ToxicityModel:
         weights = similarities**2
         return weights @ self.toxic[examples] / (weights.sum() + _PRIOR_WEIGHT)
 
-    def judge(self, texts: pa.Array, n_evidence: int) -> pa.StructArray:
+    def assess(self, texts: pa.Array, n_evidence: int) -> pa.StructArray:
         """The ``score`` of each text, and its nearest examples as ``evidence``."""
         terms, weights = self.space.vectors(texts)
         votes, evidence = np.zeros(len(texts)), [[]] * len(texts)
@@ -121,9 +121,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, n_evidence: int =
     Equally similar examples count in the order of the index. All rows and columns pass through, and
     existing columns with the two new names are replaced.
     """
-    judge = partial(model.judge, n_evidence=n_evidence)
-    judged = documents.withColumn("score", map_column(documents.sparkSession, text_or_empty(), judge, _VERDICT))
-    return judged.withColumns({"score": F.col("score.score"), "evidence": F.col("score.evidence")})
+    assess = partial(model.assess, n_evidence=n_evidence)
+    assessed = documents.withColumn("score", map_column(documents.sparkSession, text_or_empty(), assess, _RESULT))
+    return assessed.withColumns({"score": F.col("score.score"), "evidence": F.col("score.evidence")})
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -31,7 +31,7 @@ def test_each_stage_does_its_part(spark, tmp_path, write_corpus, plain_ids):
     expected = {
         "toxicity": [*clean, *planted],
         "line_dedup": [*clean, (1_002, "second\nthird"), planted[2]],
-        "minhash_near_dedup": [*clean, (1_002, "second\nthird")],
+        "minhash_near_dedup": [*set(clean), (1_002, "second\nthird")],
     }
 
     docs = source = spark.read.parquet(f"{data_dir}/documents.parquet")
