@@ -1,11 +1,20 @@
 """From links between classes of identical rows to a component id for every row."""
 
+import math
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.llm.common.scratch import Scratch
 from plantseries.llm.common.skew import attach
+from plantseries.llm.common.tasks import Columns, map_partitions
+
+# About how many links a task reduces to a forest at a time.
+FOREST_LINKS = 1 << 20
 
 
 def copy_classes(rows: DataFrame, id_column: str, *facts: Column) -> DataFrame:
@@ -36,11 +45,14 @@ def with_component_ids(classes: DataFrame, roots: DataFrame, scratch: Scratch) -
 def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """The smallest node of its component as ``root`` for each other ``node`` in the two columns of ``links``.
 
-    In each pass a node takes its smallest neighbour as parent. The link to the parent moves on to the
-    grandparent, and every other link moves to the parents of its ends. The links never grow in number,
-    and chains halve (Liu and Tarjan, "Simple concurrent labeling algorithms for connected components").
+    Bounded lots of links are first reduced to their spanning forests. Then passes follow until only stars
+    are left, in each of which a node takes its smallest neighbour as parent. The link to the parent
+    moves on to the grandparent, and every other link moves to the parents of its ends. The links never
+    grow in number, and chains halve (Liu and Tarjan, "Simple concurrent labeling algorithms", 2019).
     """
     links = scratch.keep(_downwards(links))
+    lots = links.coalesce(max(math.ceil(links.count() / FOREST_LINKS), 1))
+    links = scratch.keep(map_partitions(lots, _forests, "node BIGINT, root BIGINT"))
     while True:
         as_child, as_parent = F.struct("node", "root"), F.struct(F.col("root").alias("node"), "root")
         nodes = scratch.keep(
@@ -61,8 +73,20 @@ def _downwards(links: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")).distinct()
 
 
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for first in batches:
+        lot, n_links = [], 0
+        for batch in chain([first], batches):
+            lot.append(batch)
+            if (n_links := n_links + len(batch)) >= FOREST_LINKS:
+                break
+        nodes, ends = np.unique([column.to_numpy() for column in pa.concat_batches(lot).columns], return_inverse=True)
+        roots = nodes[local_roots(len(nodes), *ends.reshape(2, -1))]
+        yield nodes[nodes != roots], roots[nodes != roots]
+
+
 def local_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The smallest row that each of ``count`` rows in a tile reaches by the links ``one[i] - other[i]``."""
+    """The smallest row that each of ``count`` rows reaches by the links ``one[i] - other[i]``."""
     roots = np.arange(count)
     while len(one):
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))

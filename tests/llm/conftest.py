@@ -3,7 +3,7 @@
 import pytest
 from tokenizers import Tokenizer
 
-from plantseries.llm.common import skew
+from plantseries.llm.common import components, skew
 from plantseries.llm.common.tokens import vocabulary_file
 from plantseries.llm.jobs import WORD_VOCABULARY
 
@@ -12,6 +12,15 @@ from plantseries.llm.jobs import WORD_VOCABULARY
 def as_if_huge(monkeypatch, without_broadcasts):
     """Makes every join take the way that it would take on a very large corpus."""
     monkeypatch.setattr(skew, "HOT_GROUPS", 4)
+    monkeypatch.setattr(components, "FOREST_LINKS", 4)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from uniting small partitions, so that results have to be put together across tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.fixture(scope="session")
