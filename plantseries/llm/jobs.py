@@ -139,5 +139,19 @@ def encode_and_decode(spark: SparkSession, data_dir: str, *, tokenizer_dir: str
     )
 
 
+JOBS = (
+    classify_toxicity,
+    deduplicate_lines,
+    deduplicate_documents,
+    deduplicate_embeddings,
+    search_embeddings,
+    score_fluency,
+    pack_documents,
+    shard_documents,
+    store_tokens,
+    encode_and_decode,
+)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

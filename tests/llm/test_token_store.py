@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plantseries.llm import jobs
+from plantseries.llm.__main__ import main
 from plantseries.llm.common.tokens import DocumentEncoder, vocabulary_file
 from plantseries.llm.elias_fano import EliasFano
 from plantseries.llm.token_store import read_token_store, write_token_store
@@ -46,15 +47,13 @@ def test_boundaries_take_nearly_the_least_space_and_are_selected_anywhere():
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(1, "<u2"), (70_000, "<u4")])
-def test_odd_rows_are_stored_as_one_array_in_order_of_id(spark, tmp_path, plain_ids, end_id, id_type):
+def test_odd_rows_are_stored_as_one_array_in_order_of_id(spark, many_tasks, tmp_path, plain_ids, end_id, id_type):
     rows = [*odd_documents(), *((7 * n, prose(n, n % 40)) for n in range(600))]
     path = str(tmp_path / "a store")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     try:
         folder = write_token_store(documents(spark, rows), path, encoder(end_id), shard_tokens=3_000)
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
     starts, doc_ids, ids = zip(*tuples(read_token_store(spark, path), "start", "doc_id", "token_ids"))
@@ -93,3 +92,9 @@ def test_the_job_lists_every_document_as_read_back(spark, sample_dir, plain_ids)
         expected.append((doc_id, start, len(ids), zlib.crc32(packed(ids))))
         start += len(ids)
     assert tuples(jobs.store_tokens(spark, sample_dir)) == expected
+
+
+def test_the_job_can_be_run_by_name(spark, sample_dir, out, capsys):
+    main(["store_tokens", sample_dir, out])
+    listed = spark.read.parquet(capsys.readouterr().out.strip())
+    assert tuples(listed, "doc_id", "start") == tuples(read_token_store(spark, f"{out}/tokens"), "doc_id", "start")
