@@ -9,7 +9,7 @@ which it collides, and only link counts and a spanning forest leave a tile, neve
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ from plantseries.operators.lookup import lookup
 
 # The quantisation step, as a multiple of the largest distance that still links.
 _WIDTH_PER_RADIUS = 4
+# Most pairs have met in one of the first tables, so the earlier ones are looked at a few at a time.
+_TABLES_PER_LOOK = 8
+_TILE = ("table", "bucket", "low", "high")
 _FINDINGS = "node BIGINT, root BIGINT, links BIGINT"
 
 
@@ -52,13 +55,13 @@ class StableHash:
         tables = math.ceil(math.log(miss_probability) / math.log1p(-(near**projections)))
         return cls(width, projections, tables, seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """For each row of a matrix of unit vectors, its key in every table."""
-        directions, shifts = _random_lines(self, units.shape[1])
+    def buckets(self, units: np.ndarray, tables: range) -> np.ndarray:
+        """For each row of a matrix of unit vectors, its key in each of some tables."""
+        directions, shifts = map(np.hstack, zip(*(_random_lines(self, units.shape[1], table) for table in tables)))
         steps = np.floor(units @ directions / self.width + shifts).astype(np.int64).view(np.uint64)
-        keys = np.full((len(units), self.tables), units.shape[1], np.uint64)
-        for step in np.split(steps, self.projections, axis=1):
-            keys = extended(keys, step)
+        keys = np.full((len(units), len(tables)), units.shape[1], np.uint64)
+        for projection in range(self.projections):
+            keys = extended(keys, steps[:, projection :: self.projections])
         return keys.view(np.int64)
 
 
@@ -69,6 +72,7 @@ def near_duplicate_vectors(
     miss_probability: float = 1e-4,
     bucket_rows: int = 1024,
     tile_rows: int = 1024,
+    wave_tables: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors whose cosine in double precision is at least ``min_cosine``, and follow the links to components.
@@ -88,6 +92,7 @@ def near_duplicate_vectors(
         miss_probability: The chance of missing a pair right at the bound; closer pairs are missed far less.
         bucket_rows: Trades the number of tables against the cosines computed in each.
         tile_rows: About how many vectors each side of a tile holds. The result does not depend on it.
+        wave_tables: How many tables are shuffled at a time, which bounds the disk in use.
     """
     if not (0 < min_cosine < 1 and 0 < miss_probability < 1):
         raise ValueError("min_cosine and miss_probability must lie between 0 and 1")
@@ -97,13 +102,12 @@ def near_duplicate_vectors(
     with Scratch(spark) as scratch:
         rows = scratch.keep(rows.withColumn("digest", map_column(spark, F.col("vector"), _digests, "binary")))
         hasher = StableHash.tuned(rows.count(), min_cosine, miss_probability, bucket_rows, seed)
-        buckets = map_column(spark, F.col("vector"), partial(_buckets, hasher), "array<bigint>")
-        classes = copy_classes(rows, "vec_id", F.first("vector").alias("vector"))
-        classes = scratch.keep(classes.withColumn("buckets", buckets))
+        classes = scratch.keep(copy_classes(rows, "vec_id", F.first("vector").alias("vector")))
 
         check = partial(_links_in_tile, hasher, min_cosine)
-        tile = ["table", "bucket", "low", "high"]
-        found = scratch.keep(map_groups(_tiles(classes, tile_rows), tile, check, _FINDINGS, order=["node"]))
+        waves = (_tiles(classes, hasher, tables, tile_rows) for tables in _waves(hasher.tables, wave_tables))
+        checked = (map_groups(tiles, _TILE, check, _FINDINGS, order=["node"]) for tiles in waves)
+        found = reduce(DataFrame.union, map(scratch.keep, checked))
         roots = component_roots(found.select("node", "root"), scratch)
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -127,10 +131,14 @@ def _collision_probability(width_per_distance: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-(ratio**2) / 2)
 
 
-@lru_cache(maxsize=4)
-def _random_lines(hasher: StableHash, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    random, count = np.random.default_rng([hasher.seed, dimensions]), hasher.projections * hasher.tables
-    return random.standard_normal((dimensions, count)), random.random(count)
+@lru_cache(maxsize=256)
+def _random_lines(hasher: StableHash, dimensions: int, table: int) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng([hasher.seed, dimensions, table])
+    return random.standard_normal((dimensions, hasher.projections)), random.random(hasher.projections)
+
+
+def _waves(tables: int, size: int) -> list[range]:
+    return [range(start, min(start + size, tables)) for start in range(0, tables, size)]
 
 
 def _digests(vectors: pa.ListArray) -> pa.Array:
@@ -138,18 +146,23 @@ def _digests(vectors: pa.ListArray) -> pa.Array:
     return pa.array(digests, pa.binary())
 
 
-def _buckets(hasher: StableHash, vectors: pa.ListArray) -> pa.ListArray:
+def _buckets(hasher: StableHash, tables: range, vectors: pa.ListArray) -> pa.ListArray:
     lengths = vectors.value_lengths().to_numpy()
-    keys = np.empty((len(vectors), hasher.tables), np.int64)
+    keys = np.empty((len(vectors), len(tables)), np.int64)
     for length in np.unique(lengths):
-        keys[lengths == length] = hasher.buckets(unit_rows(as_matrix(vectors.filter(lengths == length))))
-    return Ragged.of_lengths(keys.ravel(), np.full(len(keys), hasher.tables)).to_lists()
+        keys[lengths == length] = hasher.buckets(unit_rows(as_matrix(vectors.filter(lengths == length))), tables)
+    return Ragged.of_lengths(keys.ravel(), np.full(len(keys), len(tables))).to_lists()
 
 
-def _tiles(classes: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles(classes: DataFrame, hasher: StableHash, tables: range, tile_rows: int) -> DataFrame:
     """Each class once per table, or, in a crowded bucket, once for every part of that bucket."""
     bucket = ["table", "bucket"]
-    members = classes.select("node", "size", "vector", F.posexplode("buckets").alias(*bucket))
+    keys = map_column(classes.sparkSession, F.col("vector"), partial(_buckets, hasher, tables), "array<bigint>")
+    members = (
+        classes.withColumn("keys", keys)
+        .select("node", "size", "vector", F.posexplode("keys").alias(*bucket))
+        .withColumn("table", F.col("table") + tables.start)
+    )
     crowded = members.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
     return into_tiles(lookup(members, crowded, bucket, "left", spread="node"), F.pmod(F.xxhash64("node"), parts), parts)
@@ -169,9 +182,14 @@ def _links_in_tile(
     one, other = left[one], right[other]
     if low == high:
         one, other = one[one < other], other[one < other]
-    if len(one):
-        for keys in hasher.buckets(units).T[:table]:
-            is_new = keys[one] != keys[other]
+    for earlier in _waves(table, _TABLES_PER_LOOK):
+        if not len(one):
+            return
+        in_a_pair = np.bincount(np.concatenate([one, other]), minlength=len(rows)) > 0
+        keys = np.zeros((len(earlier), len(rows)), np.int64)
+        keys[:, in_a_pair] = hasher.buckets(units[in_a_pair], earlier).T
+        for key in keys:
+            is_new = key[one] != key[other]
             one, other = one[is_new], other[is_new]
     if len(one):
         nodes, sizes = rows["node"].to_numpy(), rows["size"].to_numpy()
