@@ -22,13 +22,14 @@ from tokenizers import AddedToken, Tokenizer
 
 from plantseries.llm.common.ragged import Ragged
 from plantseries.llm.common.tasks import map_column
-from plantseries.llm.common.words import text_or_empty
+from plantseries.llm.common.words import extended, text_or_empty
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# A worker remembers up to this many words, in about 200 MB.
-_REMEMBERED_WORDS = 1_300_000
-_LONGEST_REMEMBERED = 32
+# A worker remembers words of up to 16 bytes and 7 ids in a table of 96 MB.
+_WORD_BYTES, _WORD_IDS = 16, 7
+_ENTRY = np.dtype([("word", np.uint64, 2), ("count", np.uint32), ("ids", TOKEN_TYPE, _WORD_IDS)])
+_ENTRIES = 1 << 21
 _WORDS_PER_CALL = 24
 
 # The steps of a tokenizer that neither keep white space nor look across it.
@@ -109,31 +110,48 @@ def _batch_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
 
 
 class _WordEncoder:
-    """Encodes each distinct word once and remembers it, for a tokenizer that gives a word the same ids anywhere."""
+    """Encodes each distinct word once and remembers it, for a tokenizer that gives a word the same ids anywhere.
+
+    A word's hash names its one place in the table, from which the next word with that place displaces it.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         # No word holds a line feed, so one can mark the end of each word in a call that encodes many.
         tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._tokenizer, self._mark = tokenizer, tokenizer.token_to_id("\n")
-        self._known: dict[str, bytes] = {}
+        self._table = np.zeros(_ENTRIES, _ENTRY)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
-        ids = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False)).take(distinct.indices.to_numpy())
+        ids = self._look_up(distinct.dictionary).take(distinct.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
-    def _look_up(self, words: np.ndarray) -> Ragged:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words that came first include all the common ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        packed = pa.array(list(map(self._known.get, words)), pa.binary())
-        is_new = packed.is_null()
-        new_words = words[np.asarray(is_new)].tolist()
-        encoded = self._encode(new_words).to_binary()
-        pairs = zip(new_words, encoded.to_numpy(zero_copy_only=False))
-        self._known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
-        return Ragged.of_binary(pc.replace_with_mask(packed, is_new, encoded), TOKEN_TYPE)
+    def _look_up(self, words: pa.Array) -> Ragged:
+        is_short = pc.binary_length(words).to_numpy() <= _WORD_BYTES
+        padded = pc.binary_slice(pc.ascii_rpad(words, _WORD_BYTES).cast(pa.binary()), 0, _WORD_BYTES)
+        keys = Ragged.of_binary(padded, np.uint64).values.reshape(-1, 2)
+        places = (extended(extended(keys[:, 0], 0), keys[:, 1]) % _ENTRIES).view(np.int64)
+        entries = self._table.take(places)
+        known = is_short & (entries["word"] == keys).all(axis=1)
+        fresh = self._encode(words.filter(~known).to_pylist())
+
+        fits = np.flatnonzero(is_short[~known] & (fresh.lengths <= _WORD_IDS))
+        self._table[places[~known][fits]] = self._entries(keys[~known][fits], fresh.take(fits))
+
+        lengths = entries["count"].astype(np.int64) * known
+        remembered = entries["ids"][np.arange(_WORD_IDS) < lengths[:, None]]
+        lengths[~known] = fresh.lengths
+        ids, is_remembered = np.empty(lengths.sum(), TOKEN_TYPE), np.repeat(known, lengths)
+        ids[is_remembered], ids[~is_remembered] = remembered, fresh.values
+        return Ragged.of_lengths(ids, lengths)
+
+    @staticmethod
+    def _entries(keys: np.ndarray, ids: Ragged) -> np.ndarray:
+        entries = np.zeros(len(keys), _ENTRY)
+        entries["word"], entries["count"] = keys, ids.lengths
+        entries["ids"][np.arange(_WORD_IDS) < ids.lengths[:, None]] = ids.values
+        return entries
 
     def _encode(self, words: list[str]) -> Ragged:
         calls = (["\n".join(some) + "\n"] for some in batched(words, _WORDS_PER_CALL))
