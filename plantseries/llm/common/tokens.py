@@ -10,7 +10,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
