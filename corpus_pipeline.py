@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop toxic texts, repeated runs of lines and near copies.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names. Texts of any length are read
+whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,10 @@ from plantseries.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of the folder's labelled examples scores as clean."""
+    """Keep the documents that a model of the folder's labelled examples scores as clean.
+
+    Only the text decides, so repeated rows stay or go together. Null and empty texts get the lowest score.
+    """
     scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), jobs.toxicity_model(spark, sf_dir))
     return scored.where(F.col("score") < jobs.TOXIC_FROM).select("row.*")
 
@@ -24,7 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later repeats of long runs of lines, and the documents that consist of nothing else.
 
-    A text that was null or blank to begin with stays. ``n_chars`` follows a shortened text.
+    A text that was null or blank to begin with stays. ``n_chars`` follows a shortened text. Rows equal
+    in id and text count as one document, and rows without an id count as the latest.
     """
     cleaned = remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     changed = F.size("removed_lines") > 0
@@ -36,12 +41,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and all that are in no group."""
+    """Keep the document with the smallest id of each group of near duplicates, and all that are in no group.
+
+    Null and blank texts and rows without an id are in no group. Of rows equal in id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return their pieces, each with its ids and its place in a sequence."""
+    """Tokenize the documents and return their pieces, each with its ids and its place in a sequence.
+
+    Every row is packed, with or without an id. A null or empty text is one piece, of the end id alone.
+    """
     pieces = pack_pieces(jobs.checked_pieces(docs))
     return pieces.select(*pieces.drop("token_ids").columns, "token_ids")
 
