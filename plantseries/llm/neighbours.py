@@ -24,6 +24,10 @@ from plantseries.llm.common.vectors import as_matrix, is_comparable
 # Half a window's width as a multiple of the radius, and the least factor by which the radius grows.
 _REACH = 1.35
 _GROWTH = 1.15
+# Each running search holds a counter for every vector of the segment, so only this many run at a time.
+_RUNNING_SEARCHES = 256
+# Counting one entry of a window costs about as much as testing this many places against their windows.
+_TESTS_PER_ENTRY = 16
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ def nearest_neighbours(
     *,
     search: CollisionCounting = CollisionCounting(),
     segment_rows: int = 8192,
-    batch_rows: int = 1024,
+    batch_rows: int = 8192,
 ) -> DataFrame:
     """The ``k`` vectors found nearest to each query by Euclidean distance, or all if there are fewer.
 
@@ -72,7 +76,8 @@ def nearest_neighbours(
     table is empty, so is the result.
 
     Args:
-        segment_rows, batch_rows: About how many vectors and queries one task holds at a time.
+        segment_rows, batch_rows: About how many vectors and queries one task holds at a time. Every
+            vector is shuffled and indexed once per batch, and every query is shuffled once per segment.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -101,26 +106,44 @@ class _Segment:
     """Vectors, and their order along each projection."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, directions: np.ndarray) -> None:
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors, self.directions = ids, vectors, directions
         projected = directions @ vectors.T
         order = np.argsort(projected, axis=1)
         self.arrays = np.take_along_axis(projected, order, axis=1)
         self.entries = order.ravel()
+        self.places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self.places, order, np.arange(len(ids)), axis=1)
+        # The first windows hold about one entry, or are as narrow as rounding allows.
+        spacing = np.median(np.diff(self.arrays[0], prepend=self.arrays[0, 0]))
+        self.first_radius = max(spacing, 1e-12 * np.abs(vectors).max(), np.finfo(float).tiny)
 
     def windows(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """For each query and array, where the window begins and ends among ``entries``."""
+        """For each query and array, the places at which the window begins and ends."""
         edges = [
             (array.searchsorted(centre - reach), array.searchsorted(centre + reach, "right"))
             for array, centre in zip(self.arrays, centres.T)
         ]
-        return np.transpose(edges, (2, 1, 0)) + len(self.ids) * np.arange(len(self.arrays))
+        return np.transpose(edges, (2, 1, 0))
+
+    def count_added(self, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """For each vector, in how many arrays it lies in the new window but not in the old one within it."""
+        (old_low, old_high), (low, high) = (ends + len(self.ids) * np.arange(len(self.arrays)) for ends in (old, new))
+        spans = zip(np.concatenate([low, old_high]).tolist(), np.concatenate([old_low, high]).tolist())
+        return np.bincount(np.concatenate([self.entries[start:end] for start, end in spans]), minlength=len(self.ids))
+
+    def count_within(self, window: np.ndarray) -> np.ndarray:
+        """For each vector, in how many arrays it lies in the window. The cost does not depend on the width."""
+        low, high = window.astype(self.places.dtype)[:, :, None]
+        # Places are unsigned, so those before the window wrap round to beyond its width.
+        inside = self.places - low < high - low
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside))).astype(np.int16)
 
 
 class _Search:
     """The collision counts of one query in one segment, and the best vectors verified so far."""
 
-    def __init__(self, segment: _Segment, query_id: int, query: np.ndarray, k: int, radius: float) -> None:
-        self.segment, self.query, self.radius = segment, query, radius
+    def __init__(self, segment: _Segment, query_id: int, query: np.ndarray, k: int) -> None:
+        self.segment, self.query, self.radius = segment, query, segment.first_radius
         self.unverified = segment.ids != query_id
         self.k = min(k, int(self.unverified.sum()))
         self.collisions = np.zeros(len(segment.ids), np.int16)
@@ -128,12 +151,13 @@ class _Search:
         self.window = None
 
     def widen(self, window: np.ndarray) -> None:
-        """Count the entries that the new windows add at either end."""
-        low, high = window
-        old_low, old_high = (low, low) if self.window is None else self.window
-        spans = zip(np.concatenate([low, old_high]).tolist(), np.concatenate([old_low, high]).tolist())
-        entries = np.concatenate([self.segment.entries[start:end] for start, end in spans])
-        self.collisions += np.bincount(entries, minlength=len(self.collisions))
+        """Count the entries that the new windows add at either end, or count afresh if those are very many."""
+        old = window[[0, 0]] if self.window is None else self.window
+        added = (old[0] - window[0] + window[1] - old[1]).sum()
+        if added * _TESTS_PER_ENTRY < self.segment.places.size:
+            self.collisions += self.segment.count_added(old, window)
+        else:
+            self.collisions = self.segment.count_within(window)
         self.window = window
 
     def verify(self, threshold: int) -> None:
@@ -159,28 +183,32 @@ class _Search:
 def _search_tile(
     search: CollisionCounting, k: int, tile: tuple[int, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
+    """Index a segment once, and search it for all queries of a batch."""
     rows = pa.concat_batches(list(batches))
-    is_query, ids, matrix = np.asarray(rows["is_query"]), rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
-    if is_query.all() or not is_query.any():
+    is_query = np.asarray(rows["is_query"])
+    vectors, queries = rows.filter(~is_query), rows.filter(is_query)
+    if not (len(vectors) and len(queries)):
         return
-    directions = search.directions(tile[0])
-    segment = _Segment(ids[~is_query], matrix[~is_query], directions)
-    centres = matrix[is_query] @ directions.T
-    # The first windows hold about one entry, or are as narrow as rounding allows.
-    spacing = np.median(np.diff(segment.arrays[0], prepend=segment.arrays[0, 0]))
-    radius = max(spacing, 1e-12 * np.abs(matrix).max(), np.finfo(float).tiny)
-    searches = [_Search(segment, *query, k, radius) for query in zip(ids[is_query], matrix[is_query])]
+    segment = _Segment(vectors["vec_id"].to_numpy(), as_matrix(vectors["embedding"]), search.directions(tile[0]))
+    for start in range(0, len(queries), _RUNNING_SEARCHES):
+        yield _search_segment(segment, queries[start : start + _RUNNING_SEARCHES], k, search.threshold)
+
+
+def _search_segment(segment: _Segment, queries: pa.RecordBatch, k: int, threshold: int) -> Columns:
+    ids, matrix = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
+    centres = matrix @ segment.directions.T
+    searches = [_Search(segment, *query, k) for query in zip(ids, matrix)]
 
     running = list(range(len(searches)))
     while running:
         reach = _REACH * np.array([searches[number].radius for number in running])
         for number, window in zip(running, segment.windows(centres[running], reach)):
             searches[number].widen(window)
-            searches[number].verify(search.threshold)
-        running = [number for number in running if searches[number].grow(search.threshold)]
+            searches[number].verify(threshold)
+        running = [number for number in running if searches[number].grow(threshold)]
 
-    yield (
-        np.repeat(ids[is_query], [len(ended.best) for ended in searches]),
+    return (
+        np.repeat(ids, [len(ended.best) for ended in searches]),
         np.concatenate([ended.best for ended in searches]),
         np.concatenate([ended.distances for ended in searches]),
     )

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from plantseries.llm import jobs
-from plantseries.llm.neighbours import nearest_neighbours
+from plantseries.llm.neighbours import CollisionCounting, _Segment, nearest_neighbours
 from tests.llm.support import embeddings, odd_vectors, stored_rows
 from tests.support import tuples
 
@@ -39,6 +39,27 @@ def test_recall_does_not_depend_on_the_shape_of_the_data(spark, shape):
     assert recall(found, rows) > 0.97
 
 
+@pytest.mark.parametrize(("n_vectors", "projections"), [(1, 8), (255, 255), (256, 256), (3_000, 128)])
+def test_both_ways_of_counting_give_the_true_collisions(n_vectors, projections):
+    rng = np.random.default_rng(n_vectors)
+    vectors, directions = rng.normal(size=(n_vectors, 6)), CollisionCounting(projections).directions(6)
+    segment, centres = _Segment(np.arange(n_vectors), vectors, directions), rng.normal(size=(1, 6)) @ directions.T
+    counted, old = 0, segment.windows(centres, np.zeros(1))[0]
+    for reach in (0.1, 1, 4, 1e9):
+        window = segment.windows(centres, np.array([reach]))[0]
+        counted, old = counted + segment.count_added(old, window), window
+        expected = (np.abs(vectors @ directions.T - centres) <= reach).sum(axis=1)
+        assert counted.tolist() == segment.count_within(window).tolist() == expected.tolist()
+
+
+def test_a_query_finds_the_same_whatever_its_batch_holds(spark):
+    vectors = np.random.default_rng(0).normal(size=(700, 16))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    queries = table.unionByName(embeddings(spark, [(1_000, (1e30 * vectors[0]).tolist())]))
+    together, apart = (tuples(nearest_neighbours(table, queries, batch_rows=size)) for size in (1_000, 50))
+    assert together == apart and len(together) == 7_010
+
+
 def test_ties_odd_rows_and_too_few_candidates(spark):
     copies = [(vec_id, [1.0, 1.0, 1.0]) for vec_id in range(20, 300)]
     pairs = [(1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [0.0, 4.0]), (3, [7.0])]
