@@ -178,19 +178,20 @@ def _links_in_tile(
         return
     units, parts = unit_rows(as_matrix(rows["vector"])), rows["part"].to_numpy()
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-    one, other = np.nonzero(units[left] @ units[right].T >= min_cosine)
-    one, other = left[one], right[other]
+    linked = units[left] @ units[right].T >= min_cosine
     if low == high:
-        one, other = one[one < other], other[one < other]
+        linked = np.triu(linked, 1)
+    # Among near copies nearly all pairs have met before, so they are struck out before any is listed.
     for earlier in _waves(table, _TABLES_PER_LOOK):
-        if not len(one):
+        in_left, in_right = linked.any(axis=1), linked.any(axis=0)
+        if not in_left.any():
             return
-        in_a_pair = np.bincount(np.concatenate([one, other]), minlength=len(rows)) > 0
-        keys = np.zeros((len(earlier), len(rows)), np.int64)
-        keys[:, in_a_pair] = hasher.buckets(units[in_a_pair], earlier).T
-        for key in keys:
-            is_new = key[one] != key[other]
-            one, other = one[is_new], other[is_new]
+        left, right, linked = left[in_left], right[in_right], linked[in_left].compress(in_right, axis=1)
+        for keys in hasher.buckets(units[np.concatenate([left, right])], earlier).T:
+            codes = np.unique(keys, return_inverse=True)[1].astype(np.min_scalar_type(len(keys)))
+            linked &= codes[: len(left), None] != codes[len(left) :]
+    one, other = np.divmod(np.flatnonzero(linked), max(len(right), 1))
+    one, other = left[one], right[other]
     if len(one):
         nodes, sizes = rows["node"].to_numpy(), rows["size"].to_numpy()
         links = np.bincount(one, sizes[other], len(rows)) + np.bincount(other, sizes[one], len(rows))
