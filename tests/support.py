@@ -122,3 +122,18 @@ def assert_same_rows(actual, expected):
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert got.to_pylist() == wanted.to_pylist(), name
+
+
+def metrics_of(rows, name):
+    """Run a query, and return a metric of each step of its plan that has it, from the last step to the first."""
+    rows.collect()
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply(name).value()] if node.metrics().contains(name) else []
+        return own + [value for n in range(node.children().size()) for value in below(node.children().apply(n))]
+
+    return below(rows._jdf.queryExecution().executedPlan())
