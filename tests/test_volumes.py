@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plantseries.operators.align import align
 from plantseries.plans import stages
 from plantseries.plans.config import Config
+from plantseries.sources import split_files
 from plantseries.workspace import checkpoint, shared_folder
 from tests.support import at, feature, frame, metrics_of, tuples
 
@@ -50,3 +51,19 @@ def test_a_finished_stage_gives_its_intermediate_files_back(spark, out, monkeypa
         time.sleep(2)
         stages.run_stages(spark, Config(out, {}), ["profile"], redo=True)
     assert first and not any(path.exists() for path in first)
+
+
+def counting(spark, monkeypatch, name):
+    """Count the rows for which an expression of ``split_files`` is evaluated."""
+    calls, expression = spark.sparkContext.accumulator(0), getattr(split_files, name)
+    counted = F.udf(lambda text: calls.add(1) or text)
+    monkeypatch.setattr(split_files, name, lambda argument: counted(expression(argument)))
+    return calls
+
+
+def test_a_merged_text_has_its_folder_name_encoded_once(spark, out, monkeypatch):
+    calls = counting(spark, monkeypatch, "_tag")
+    lines = [("a b", seq, f"line {seq}") for seq in range(1, 501)]
+    split_files.write_merged_text(frame(spark, "point STRING, seq BIGINT, line STRING", lines), out)
+    assert calls.value == 1
+    assert tuples(split_files.read_merged_text(spark, out), "point", "line") == sorted(line[::2] for line in lines)
