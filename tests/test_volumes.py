@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -10,8 +11,11 @@ from plantseries.operators.align import align
 from plantseries.plans import stages
 from plantseries.plans.config import Config
 from plantseries.sources import split_files
+from plantseries.sources.stores import UpsertTable
+from plantseries.streaming.features import fused_features
+from plantseries.streaming.replay import replay
 from plantseries.workspace import checkpoint, shared_folder
-from tests.support import at, feature, frame, metrics_of, tuples
+from tests.support import at, feature, frame, metrics_of, reading, tuples
 
 
 def grid(spark, n_series, n_steps, value):
@@ -67,3 +71,20 @@ def test_a_merged_text_has_its_folder_name_encoded_once(spark, out, monkeypatch)
     split_files.write_merged_text(frame(spark, "point STRING, seq BIGINT, line STRING", lines), out)
     assert calls.value == 1
     assert tuples(split_files.read_merged_text(spark, out), "point", "line") == sorted(line[::2] for line in lines)
+
+
+def test_live_fusion_does_not_shuffle_a_row_per_member_and_date(spark, out, monkeypatch):
+    shuffled, upsert = [], UpsertTable.upsert
+
+    def noted(table, rows, label):
+        if table.path.endswith("/features"):
+            shuffled.append(rows_shuffled(rows))
+        upsert(table, rows, label)
+
+    monkeypatch.setattr(UpsertTable, "upsert", noted)
+    catalog = frame(spark, "feature_catalog", [feature(1, "x", " ".join(f"p{n}" for n in range(40)))])
+    build = partial(fused_features, point_bounds=frame(spark, "point_bounds", []), catalog=catalog)
+    readings = frame(spark, "readings", [reading(f"p{step % 40}", 60 * step, step) for step in range(2_000)])
+    fused = tuples(replay(readings, "arrived_at", build, out, waves=1), "date", "n_members", "value")
+    assert fused == [(at(60 * step), min(step + 1, 40), (max(step - 39, 0) + step) / 2) for step in range(2_000)]
+    assert sum(shuffled) < 3_000
