@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite, with_finite
-from plantseries.functions.times import DAY, bucket_start, calendar_day, duration, seconds_between
-from plantseries.operators.lookup import lookup
+from plantseries.functions.times import DAY, HOUR, bucket_start, calendar_day, duration, epoch_seconds, seconds_between
 from plantseries.operators.ordered import MAX_BLOCK_ROWS, in_bounded_blocks, position, previous, with_running
 from plantseries.operators.runs import RUN_ORDER, find_runs
 from plantseries.workspace import checkpoint
@@ -73,14 +72,16 @@ def silences(readings: DataFrame, max_gap_seconds: int) -> DataFrame:
 def repeated_moments(readings: DataFrame) -> DataFrame:
     """The moments at which a point has several readings, and how much those differ.
 
-    Such moments are rare, so they are found with a plain count before anything is counted distinctly.
+    The readings are shuffled once, by point and hour. Such moments are rare, so they are found by
+    comparing neighbours before anything is counted distinctly.
     """
-    key = ["point", "date"]
-    dated = with_finite(readings.where(F.col("date").isNotNull()), ["value"])
-    repeated = dated.groupBy(key).count().where(F.col("count") > 1).select(key)
+    date, in_hour = F.col("date"), Window.partitionBy("point", "hour").orderBy("date")
     return (
-        lookup(dated, repeated, key, "left_semi", spread="row_number")
-        .groupBy(key)
+        with_finite(readings.where(date.isNotNull()), ["value"])
+        .withColumn("hour", F.floor(epoch_seconds(date) / HOUR))
+        .withColumn("repeated", (date == F.lag(date).over(in_hour)) | (date == F.lead(date).over(in_hour)))
+        .where(F.col("repeated") & F.col("point").isNotNull())
+        .groupBy("point", "date")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("value").alias("n_values"),

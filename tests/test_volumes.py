@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from plantseries.operators.align import align
+from plantseries.operators.health import repeated_moments
 from plantseries.plans import stages
 from plantseries.plans.config import Config
 from plantseries.sources import split_files
@@ -88,3 +89,11 @@ def test_live_fusion_does_not_shuffle_a_row_per_member_and_date(spark, out, monk
     fused = tuples(replay(readings, "arrived_at", build, out, waves=1), "date", "n_members", "value")
     assert fused == [(at(60 * step), min(step + 1, 40), (max(step - 39, 0) + step) / 2) for step in range(2_000)]
     assert sum(shuffled) < 3_000
+
+
+def test_repeated_moments_shuffle_the_readings_once(spark, without_broadcasts):
+    repeats = [reading("a", 3_600, 1), reading("a", 3_600, 2, arrived=9_000), reading("a", 3_600, None)]
+    readings = [*(reading("a", 10 * n, 1) for n in range(2_000)), *repeats, reading("b", 3_600, 5)]
+    moments = repeated_moments(frame(spark, "readings", readings))
+    assert rows_shuffled(moments) < len(readings) + 10
+    assert tuples(moments) == [("a", at(3_600), 4, 2, 1, 2, 2)]
