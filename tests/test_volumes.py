@@ -7,7 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from plantseries import Settings, schemas
 from plantseries.operators.align import align
+from plantseries.operators.derive import derive
 from plantseries.operators.health import repeated_moments
 from plantseries.plans import stages
 from plantseries.plans.config import Config
@@ -97,3 +99,14 @@ def test_repeated_moments_shuffle_the_readings_once(spark, without_broadcasts):
     moments = repeated_moments(frame(spark, "readings", readings))
     assert rows_shuffled(moments) < len(readings) + 10
     assert tuples(moments) == [("a", at(3_600), 4, 2, 1, 2, 2)]
+
+
+def test_frames_derived_in_ranges_need_no_further_shuffle_to_be_in_order(spark):
+    session, settings = spark.newSession(), Settings(window_rows=10)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    measurements = [f"value AS {name}" for name in schemas.MEASUREMENTS]
+    frames = grid(session, 3, 100, "20 + step").selectExpr("n AS unit_id", "date", *measurements)
+    derived = derive(frames, settings, in_ranges=True).withColumn("partition", F.spark_partition_id())
+    partitions = [partition for *_, partition in tuples(derived, "unit_id", "date", "ratio_a", "partition")]
+    assert len(partitions) == 300 and len(set(partitions)) > 1
+    assert partitions == sorted(partitions)
