@@ -29,6 +29,7 @@ from plantseries.operators.resample import (
     usable,
 )
 from plantseries.operators.rules import filter_by_rules, rule_impact, rule_per_point
+from plantseries.operators.shuffles import partitions_for
 from plantseries.settings import DEFAULTS, Settings
 from plantseries.sources.outputs import new_output, write_parquet
 from plantseries.sources.stores import resampled_store, ruled_store
@@ -146,7 +147,7 @@ def exclude_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _series(spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None = None) -> DataFrame:
     readings = current_readings(spark, data_dir, output_dir, settings.days)
-    return clean_series(readings, read_table(spark, data_dir, "point_bounds"), settings)
+    return clean_series(readings, read_table(spark, data_dir, "point_bounds"), settings, partitions_for(readings))
 
 
 def _series_of_ruled_points(

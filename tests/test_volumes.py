@@ -8,16 +8,18 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from plantseries import Settings, schemas
+from plantseries.operators import shuffles
 from plantseries.operators.align import align
 from plantseries.operators.derive import derive
 from plantseries.operators.health import repeated_moments
+from plantseries.operators.resample import clean_series, roll_up
 from plantseries.plans import stages
 from plantseries.plans.config import Config
 from plantseries.sources import split_files
 from plantseries.sources.stores import UpsertTable
 from plantseries.streaming.features import fused_features
 from plantseries.streaming.replay import replay
-from plantseries.workspace import checkpoint, shared_folder
+from plantseries.workspace import checkpoint, shared_folder, stash
 from tests.support import at, feature, frame, metrics_of, reading, tuples
 
 
@@ -110,3 +112,16 @@ def test_frames_derived_in_ranges_need_no_further_shuffle_to_be_in_order(spark):
     partitions = [partition for *_, partition in tuples(derived, "unit_id", "date", "ratio_a", "partition")]
     assert len(partitions) == 300 and len(set(partitions)) > 1
     assert partitions == sorted(partitions)
+
+
+def test_means_and_rollups_get_more_tasks_as_their_input_grows(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "FILE_BYTES_PER_PARTITION", 16_000 // spark.sparkContext.defaultParallelism)
+
+    def tasks(n_points):
+        readings = stash(grid(spark, n_points, 300, "rand(0)").select("point", "date", "value"))
+        series = clean_series(readings, frame(spark, "point_bounds", []), Settings(), shuffles.partitions_for(readings))
+        rollups = roll_up(series)
+        assert tuples(rollups.groupBy("step_seconds").sum("n_buckets"), "sum(n_buckets)") == [(300 * n_points,)] * 3
+        return series.rdd.getNumPartitions(), rollups.rdd.getNumPartitions()
+
+    assert all(large > 2 * small for small, large in zip(tasks(10), tasks(30)))
