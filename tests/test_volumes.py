@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plantseries import Settings, schemas
 from plantseries.operators import shuffles
 from plantseries.operators.align import align
+from plantseries.operators.audit import value_ages
 from plantseries.operators.derive import derive
 from plantseries.operators.health import repeated_moments
 from plantseries.operators.resample import clean_series, roll_up
@@ -125,3 +126,16 @@ def test_means_and_rollups_get_more_tasks_as_their_input_grows(spark, monkeypatc
         return series.rdd.getNumPartitions(), rollups.rdd.getNumPartitions()
 
     assert all(large > 2 * small for small, large in zip(tasks(10), tasks(30)))
+
+
+def test_value_ages_do_not_shuffle_a_row_per_feature_and_date(spark):
+    catalog = frame(spark, "feature_catalog", [feature(n, f"x{n}", "a b" if n else "none") for n in range(10)])
+    series = frame(spark, schemas.SERIES, [("a", at(0), None), ("a", at(40), 1), ("b", at(40), 2)])
+    ages = value_ages(grid(spark, 1, 4_322, "0"), series, catalog)
+    assert rows_shuffled(ages) < 500
+    assert tuples(ages.where("feature_id < 2").drop("unit_id", "feature", "day")) == [
+        (0, 2, 0, 0, 2, None, None),
+        (0, 4_320, 0, 0, 4_320, None, None),
+        (1, 2, 0, 2, 0, 86_370, 86_380),
+        (1, 4_320, 1, 4_317, 2, 43_170, 86_340),
+    ]
