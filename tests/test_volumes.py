@@ -12,6 +12,7 @@ from plantseries.operators import shuffles
 from plantseries.operators.align import align
 from plantseries.operators.audit import value_ages
 from plantseries.operators.derive import derive
+from plantseries.operators.fusion import fuse
 from plantseries.operators.health import repeated_moments
 from plantseries.operators.resample import clean_series, roll_up
 from plantseries.plans import stages
@@ -139,3 +140,10 @@ def test_value_ages_do_not_shuffle_a_row_per_feature_and_date(spark):
         (1, 2, 0, 2, 0, 86_370, 86_380),
         (1, 4_320, 1, 4_317, 2, 43_170, 86_340),
     ]
+
+
+def test_fusion_shuffles_bundles_instead_of_rows(spark, without_broadcasts):
+    series = grid(spark, 3, 3_000, "n * n + step").select("point", "date", "value")
+    fused = fuse(series, frame(spark, "feature_catalog", [feature(1, "x", "p0 p1 p2")]), 20)
+    assert rows_shuffled(fused) < 300
+    assert tuples(fused, "date", "value") == [(at(20 * step), step + 1) for step in range(3_000)]
