@@ -21,7 +21,7 @@ from plantseries.errors import DataError
 from plantseries.functions.times import DAY
 from plantseries.sources.journal import Journal
 from plantseries.sources.versions import Versions
-from plantseries.workspace import hadoop_path
+from plantseries.workspace import COMPACT_PARQUET, hadoop_path
 
 MAX_LAYERS = 32
 # How long a merged layer stays for the queries that were already reading it.
@@ -93,7 +93,7 @@ class LayeredTable(ABC):
         number = max((layer.number for layer in self._layers()), default=0) + 1
         while self._files.exists(folder := self._root.suffix(f"/{number:06d}")):
             number += 1
-        writer.parquet(self._folder(number))
+        writer.options(**COMPACT_PARQUET).parquet(self._folder(number))
         _own_layers[self.path][number] = math.inf
         return Layer(number, self._files.getContentSummary(folder).getLength(), facts)
 

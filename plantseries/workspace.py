@@ -7,6 +7,9 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# For the library's own Parquet files. Dates are stored as differences, which on a time grid are all equal.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary#date": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -45,7 +48,7 @@ def stash(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stash")
-    rows.write.parquet(folder)
+    rows.write.options(**COMPACT_PARQUET).parquet(folder)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

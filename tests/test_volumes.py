@@ -18,7 +18,7 @@ from plantseries.operators.resample import clean_series, roll_up
 from plantseries.plans import stages
 from plantseries.plans.config import Config
 from plantseries.sources import split_files
-from plantseries.sources.stores import UpsertTable
+from plantseries.sources.stores import UpsertTable, feature_store
 from plantseries.streaming.features import fused_features
 from plantseries.streaming.replay import replay
 from plantseries.workspace import checkpoint, shared_folder, stash
@@ -147,3 +147,10 @@ def test_fusion_shuffles_bundles_instead_of_rows(spark, without_broadcasts):
     fused = fuse(series, frame(spark, "feature_catalog", [feature(1, "x", "p0 p1 p2")]), 20)
     assert rows_shuffled(fused) < 300
     assert tuples(fused, "date", "value") == [(at(20 * step), step + 1) for step in range(3_000)]
+
+
+def test_a_stored_grid_spends_next_to_nothing_on_its_dates(spark, out):
+    rows, store = grid(spark, 2, 100_000, "step DIV 1000"), feature_store(spark, out)
+    store.replace(rows)
+    assert sum(path.stat().st_size for path in Path(out).rglob("part-*.parquet")) < 100_000
+    assert store.read().count() == 200_000 and rows.select(store.schema.names).exceptAll(store.read()).isEmpty()
