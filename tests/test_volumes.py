@@ -154,3 +154,11 @@ def test_a_stored_grid_spends_next_to_nothing_on_its_dates(spark, out):
     store.replace(rows)
     assert sum(path.stat().st_size for path in Path(out).rglob("part-*.parquet")) < 100_000
     assert store.read().count() == 200_000 and rows.select(store.schema.names).exceptAll(store.read()).isEmpty()
+
+
+def test_a_restored_file_does_not_have_its_name_encoded_for_every_line(spark, out, monkeypatch):
+    calls = counting(spark, monkeypatch, "_restored_path")
+    lines = [("a_2019.csv", number, f"line {number}", at(0)) for number in range(1_000)]
+    split_files.unpack_split_files(frame(spark, "split_lines", lines[::-1]), out)
+    assert calls.value <= 10
+    assert next(Path(out).rglob("a_2019.csv")).read_text().splitlines() == [line[2] for line in lines]
